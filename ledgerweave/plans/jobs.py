@@ -19,7 +19,9 @@ from ..operators.filters import filter_in, filter_where
 from ..operators.joins import join_on
 from ..session import work_folder
 from ..sources.csv import read_csv, write_csv
+from ..sources.landed import header_report, malformed_report, read_landed_files
 from . import collation as C
+from .landed_job import collate_landed
 from .spec import MARKETING_COUNTRIES, STANDARD_SPEC, load_spec
 from .validation import validate_specs
 
@@ -251,3 +253,43 @@ def export_profiles_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_folder(spark, "export_profiles_csv")
     write_csv(clients, out)
     return read_csv(spark, out, schema=CLIENT_SCHEMA, multi_line=True)
+
+
+# -- landed CSV files ----------------------------------------------------------
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table(spark, tables_dir, "landing_lines")
+
+
+def read_client_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed client file parsed into typed client records."""
+    return read_landed_files(_lines(spark, tables_dir), "clients")
+
+
+def read_client_files_selected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed client records with only id, email and country extracted."""
+    return read_landed_files(_lines(spark, tables_dir), "clients",
+                             columns=list(STANDARD_SPEC.clients_columns))
+
+
+def read_financial_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed financial file parsed into typed financial records."""
+    return read_landed_files(_lines(spark, tables_dir), "financials")
+
+
+def check_landed_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: its header, whether it is complete and in order."""
+    return header_report(_lines(spark, tables_dir))
+
+
+def malformed_landed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine report of ragged landed records and unusable ids."""
+    return malformed_report(_lines(spark, tables_dir))
+
+
+def collate_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The file-to-file job over the landed files: parse, collate for the
+    Netherlands and the United Kingdom, write CSV, and read it back."""
+    out = work_folder(spark, "collate_landed_files")
+    collate_landed(_lines(spark, tables_dir), out, MARKETING_COUNTRIES)
+    return read_csv(spark, out, schema=COLLATED_SCHEMA, multi_line=True)
