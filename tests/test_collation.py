@@ -104,3 +104,22 @@ def test_campaign_counts_and_reach(clients, financials, campaigns):
     reach = {r.campaign_id: r.approx_clients
              for r in campaign_reach(clients, financials, campaigns).collect()}
     assert reach == {10: 2, 11: 1, 12: 0, 13: 0, 14: 0, 15: 1}
+
+
+def test_campaign_folders_and_single_campaign_rerun(spark, clients, financials, campaigns, scratch):
+    from ledgerweave.plans.collation import write_campaign_extracts
+
+    out = os.path.join(scratch, "campaigns")
+    write_campaign_extracts(clients, financials, campaigns, out)
+    schema = ("client_identifier long, email string, country string, bitcoin_address string, "
+              "credit_card_type string")
+    for cid, n in [(10, 3), (11, 1), (12, 0), (13, 0), (14, 0), (15, 1)]:
+        folder = os.path.join(out, f"campaign_id={cid}")
+        assert read_csv(spark, folder, schema=schema, multi_line=True).count() == n
+        assert any(open(os.path.join(folder, f), encoding="utf-8").readline().startswith(
+            "client_identifier,") for f in os.listdir(folder) if f.startswith("part-"))
+    before = sorted(os.listdir(os.path.join(out, "campaign_id=10")))
+    fewer = financials.where(F.col("id") != 2)
+    write_campaign_extracts(clients, fewer, campaigns, out, campaign_ids=[11, 14])
+    assert sorted(os.listdir(os.path.join(out, "campaign_id=10"))) == before
+    assert read_csv(spark, os.path.join(out, "campaign_id=11"), schema=schema).count() == 1
