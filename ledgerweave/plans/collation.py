@@ -150,14 +150,16 @@ def campaign_counts(clients: DataFrame, financials: DataFrame, campaigns: DataFr
 
 
 def campaign_reach(clients: DataFrame, financials: DataFrame, campaigns: DataFrame,
-                   spec: CollationSpec = STANDARD_SPEC, rsd: float = 0.01) -> DataFrame:
+                   spec: CollationSpec = STANDARD_SPEC, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct clients each campaign's extract reaches.
 
     A client is reached when its key matches at least one financial record,
     so the extract itself is not built: matching client keys are semi-joined
-    to the financial keys and counted with HyperLogLog++ sketches, merged
-    across partitions.  ``rsd`` is the sketch's relative standard deviation.
-    Campaigns that reach nobody get exactly 0.
+    to the distinct financial keys (deduplicated on the map side first, so a
+    key with millions of records ships once per task) and counted with
+    HyperLogLog sketches merged across partitions.  ``lg_config_k=14`` gives
+    a relative standard error near 0.8%; small counts are exact.  Campaigns
+    that reach nobody get exactly 0.
     """
     fcol = require(clients, spec.filter_column, "filter column")
     ckey = require(clients, spec.join_key, "join key")
@@ -166,38 +168,10 @@ def campaign_reach(clients: DataFrame, financials: DataFrame, campaigns: DataFra
     audience = (clients.where(col(ckey).isNotNull())
                 .select(col(fcol).alias("__value"), col(ckey).alias("__key"))
                 .join(pairs, "__value", "inner"))
-    fin_keys = financials.where(col(fkey).isNotNull()).select(col(fkey).alias("__key"))
+    fin_keys = financials.where(col(fkey).isNotNull()).select(col(fkey).alias("__key")).distinct()
     reached = audience.join(fin_keys, "__key", "left_semi")
     estimate = reached.groupBy("campaign_id").agg(
-        F.approx_count_distinct("__key", rsd).alias("approx_clients"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("__key", lg_config_k)).alias("approx_clients"))
     ids = campaigns.select(F.col("campaign_id")).distinct()
     return ids.join(estimate, "campaign_id", "left").select(
         "campaign_id", F.coalesce("approx_clients", F.lit(0)).cast("bigint").alias("approx_clients"))
-
-
-def write_campaign_extracts(clients: DataFrame, financials: DataFrame, campaigns: DataFrame,
-                            out_root: str, spec: CollationSpec = STANDARD_SPEC,
-                            campaign_ids: Sequence | None = None) -> None:
-    """Write every campaign's extract as CSV into ``out_root/campaign_id=ID``.
-
-    All campaigns are computed and written in one job, partitioned by
-    campaign.  Dynamic partition overwrite replaces only the folders of the
-    campaigns being written, so ``campaign_ids=[...]`` reruns just those
-    campaigns and leaves the others' folders untouched.  A campaign without
-    rows still gets a folder holding a header-only file.
-    """
-    if campaign_ids is not None:
-        campaigns = campaigns.where(F.col("campaign_id").isin(list(campaign_ids)))
-    check_output_path(out_root, [clients, financials, campaigns])
-    rows = collate_campaigns(clients, financials, campaigns, spec)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("campaign_id").options(**WRITE_OPTIONS).csv(out_root))
-    # Campaign requests are configuration (one row per request), so their
-    # zero-row ids are few; each gets a header-only file of its own.
-    counts = campaign_counts(clients, financials, campaigns, spec)
-    empty = [row["campaign_id"] for row in
-             counts.where((F.col("stage") == "joined") & (F.col("row_count") == 0))
-             .select("campaign_id").collect()]
-    header_only = rows.drop("campaign_id").limit(0)
-    for campaign_id in empty:
-        write_csv(header_only, f"{out_root.rstrip('/')}/campaign_id={campaign_id}", single_file=True)
