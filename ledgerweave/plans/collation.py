@@ -132,13 +132,15 @@ def campaign_counts(clients: DataFrame, financials: DataFrame, campaigns: DataFr
     ckey = require(clients, spec.join_key, "join key")
     fkey = require(financials, spec.join_key, "join key")
     pairs = campaign_pairs(campaigns)
-    per_value = clients.groupBy(col(fcol).alias("__value"), col(ckey).alias("__key")).agg(
-        F.count(F.lit(1)).alias("m"))
+    # The pairs (as small as the campaign requests) select the clients first,
+    # so only clients some campaign asks for are aggregated.
+    per_campaign_key = (clients.select(col(fcol).alias("__value"), col(ckey).alias("__key"))
+                        .join(pairs, "__value", "inner")
+                        .groupBy("campaign_id", "__key").agg(F.count(F.lit(1)).alias("m")))
     per_key = financials.where(col(fkey).isNotNull()).groupBy(col(fkey).alias("__key")).agg(
         F.count(F.lit(1)).alias("n"))
-    matched = pairs.join(per_value, "__value", "inner")
-    filtered = matched.groupBy("campaign_id").agg(F.sum("m").alias("filtered"))
-    joined = (matched.join(per_key, "__key", "inner")
+    filtered = per_campaign_key.groupBy("campaign_id").agg(F.sum("m").alias("filtered"))
+    joined = (per_campaign_key.join(per_key, "__key", "inner")
               .groupBy("campaign_id").agg(F.sum(F.col("m") * F.col("n")).alias("joined")))
     ids = campaigns.select(F.col("campaign_id")).distinct()
     wide = (ids.join(filtered, "campaign_id", "left").join(joined, "campaign_id", "left")
@@ -175,3 +177,31 @@ def campaign_reach(clients: DataFrame, financials: DataFrame, campaigns: DataFra
     ids = campaigns.select(F.col("campaign_id")).distinct()
     return ids.join(estimate, "campaign_id", "left").select(
         "campaign_id", F.coalesce("approx_clients", F.lit(0)).cast("bigint").alias("approx_clients"))
+
+
+def write_campaign_extracts(clients: DataFrame, financials: DataFrame, campaigns: DataFrame,
+                            out_root: str, spec: CollationSpec = STANDARD_SPEC,
+                            campaign_ids: Sequence | None = None) -> None:
+    """Write every campaign's extract as CSV into ``out_root/campaign_id=ID``.
+
+    All campaigns are computed and written in one job, partitioned by
+    campaign.  Dynamic partition overwrite replaces only the folders of the
+    campaigns being written, so ``campaign_ids=[...]`` reruns just those
+    campaigns and leaves the others' folders untouched.  A campaign without
+    rows still gets a folder holding a header-only file.
+    """
+    if campaign_ids is not None:
+        campaigns = campaigns.where(F.col("campaign_id").isin(list(campaign_ids)))
+    check_output_path(out_root, [clients, financials, campaigns])
+    rows = collate_campaigns(clients, financials, campaigns, spec)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("campaign_id").options(**WRITE_OPTIONS).csv(out_root))
+    # Campaign requests are configuration (one row per request), so their
+    # zero-row ids are few; each gets a header-only file of its own.
+    counts = campaign_counts(clients, financials, campaigns, spec)
+    empty = [row["campaign_id"] for row in
+             counts.where((F.col("stage") == "joined") & (F.col("row_count") == 0))
+             .select("campaign_id").collect()]
+    header_only = rows.drop("campaign_id").limit(0)
+    for campaign_id in empty:
+        write_csv(header_only, f"{out_root.rstrip('/')}/campaign_id={campaign_id}", single_file=True)

@@ -17,7 +17,9 @@ a whole file into one task:
    before it.  This table is ``chunk_lines`` times smaller than the lines.
 3. Joining the two fixes every line's state.  A record that starts and ends
    on one line -- nearly all -- is complete as it is.  Only the lines of
-   multi-line records are grouped by their first line and joined.
+   multi-line records are grouped by their first line and joined.  Each
+   file's header (its first record) is found in the chunk table too, so it
+   reaches every line through the same join.
 
 Records are then split into fields with built-in expressions
 (``functions.csvtext``) and mapped to columns by the names in the file's
@@ -51,8 +53,15 @@ def _kind(file_name: Column) -> Column:
 
 
 def line_states(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
-    """Each line with ``inside`` (starts inside a quoted field), ``ends_inside``
-    and ``record_line`` (line number of the first line of its record)."""
+    """Each line with its parse state.
+
+    Adds ``inside`` (the line starts inside a quoted field), ``ends_inside``,
+    ``record_line`` (line number of the first line of its record),
+    ``header_line`` and ``header_text`` (first line of the file's first
+    record, which is its header).  The file's header travels with the small
+    per-chunk table, so records never need a join by file name -- which would
+    put a whole file into one task.
+    """
     base = lines.select("file_name", "line_no", "line").withColumns({
         "q": quote_count(F.col("line")),
         "chunk": F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("bigint"),
@@ -70,71 +79,87 @@ def line_states(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Dat
         "run_even": F.max("start_even").over(upto),
         "run_odd": F.max("start_odd").over(upto),
     })
+    # One row per chunk: its quote parity, and its first and last record
+    # start under either parity at the chunk's first line.
     chunks = local.groupBy("file_name", "chunk").agg(
         (F.sum("q") % 2).alias("chunk_q"),
         F.max("start_even").alias("last_even"),
-        F.max("start_odd").alias("last_odd"))
+        F.max("start_odd").alias("last_odd"),
+        F.min("start_even").alias("first_even"),
+        F.min("start_odd").alias("first_odd"),
+        F.min_by("line", "start_even").alias("first_even_text"),
+        F.min_by("line", "start_odd").alias("first_odd_text"))
     by_file = Window.partitionBy("file_name").orderBy("chunk")
     chunks = chunks.withColumn(
         "entry", F.coalesce(F.sum("chunk_q").over(by_file.rowsBetween(_BEFORE, -1)), F.lit(0)) % 2)
-    chunks = chunks.withColumn(
-        "own_last", F.when(F.col("entry") == 0, F.col("last_even")).otherwise(F.col("last_odd")))
-    chunks = chunks.withColumn(
-        "carry", F.max("own_last").over(by_file.rowsBetween(_BEFORE, -1)))
-    joined = local.join(chunks.select("file_name", "chunk", "entry", "carry"),
-                        ["file_name", "chunk"], "inner")
+    even_entry = F.col("entry") == 0
+    chunks = chunks.withColumns({
+        "own_last": F.when(even_entry, F.col("last_even")).otherwise(F.col("last_odd")),
+        "own_first": F.when(even_entry, F.col("first_even")).otherwise(F.col("first_odd")),
+        "own_first_text": F.when(even_entry, F.col("first_even_text"))
+        .otherwise(F.col("first_odd_text")),
+    })
+    whole_file = Window.partitionBy("file_name")
+    chunks = chunks.withColumns({
+        "carry": F.max("own_last").over(by_file.rowsBetween(_BEFORE, -1)),
+        "header_line": F.min("own_first").over(whole_file),
+        "header_text": F.min_by("own_first_text", "own_first").over(whole_file),
+    })
+    joined = local.join(
+        chunks.select("file_name", "chunk", "entry", "carry", "header_line", "header_text"),
+        ["file_name", "chunk"], "inner")
     before = (F.col("local_before") + F.col("entry")) % 2
     own_start = F.when(F.col("entry") == 0, F.col("run_even")).otherwise(F.col("run_odd"))
     return joined.select(
         "file_name", "line_no", "line",
         (before == 1).alias("inside"),
         (((before + F.col("q")) % 2) == 1).alias("ends_inside"),
-        F.coalesce(own_start, F.col("carry")).alias("record_line"))
+        F.coalesce(own_start, F.col("carry")).alias("record_line"),
+        "header_line", "header_text")
 
 
 def landed_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
-    """``(file_name, record_line, record)``: one row per CSV record.
+    """``(file_name, record_line, record, header_line, header_text)``: one row per record.
 
     Empty lines outside quotes are skipped; a line break inside quotes stays
-    in the record's text as ``\\n``.
+    in the record's text as ``\\n``.  A record that starts and ends on one
+    line -- nearly all -- needs no grouping; only the lines of multi-line
+    records are grouped by their first line.
     """
     states = line_states(lines, chunk_lines)
     starts = ~F.col("inside") & (F.col("line") != "")
     single = (states.where(starts & ~F.col("ends_inside"))
-              .select("file_name", "record_line", F.col("line").alias("record")))
+              .select("file_name", "record_line", F.col("line").alias("record"),
+                      "header_line", "header_text"))
     parts = (states.where((starts & F.col("ends_inside")) | F.col("inside"))
              .groupBy("file_name", "record_line")
-             .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts")))
+             .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"),
+                  F.first("header_line").alias("header_line"),
+                  F.first("header_text").alias("header_text")))
     multi = parts.select("file_name", "record_line",
-                         F.array_join(F.transform("parts", lambda p: p["line"]), "\n").alias("record"))
+                         F.array_join(F.transform("parts", lambda p: p["line"]), "\n").alias("record"),
+                         "header_line", "header_text")
     return single.unionByName(multi)
 
 
-def header_records(records: DataFrame) -> DataFrame:
-    """The first record of every file, with its field names (byte order mark removed)."""
-    first = records.groupBy("file_name").agg(
-        F.min("record_line").alias("header_line"),
-        F.min_by("record", "record_line").alias("header"))
-    return first.select("file_name", "header_line",
-                        fields(strip_bom(F.col("header"))).alias("header_names"))
-
-
 def parsed_records(lines: DataFrame, prefix: str | None = None,
                    chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Data records of the files (header records excluded) with their fields.
 
     Columns: ``file_name``, ``line_no`` (first line of the record),
     ``values`` (field values), ``header_names``.  ``prefix`` keeps only files
-    whose name starts with it; the filter reaches the table scan.
+    whose name starts with it; the filter reaches the table scan.  A header
+    must fit on one line (a header name holding a line break leaves its file
+    without a usable header).
     """
     if prefix:
         lines = lines.where(F.col("file_name").startswith(prefix))
     records = landed_records(lines, chunk_lines)
-    headers = header_records(records)
-    data = records.join(headers, "file_name", "inner").where(
-        F.col("record_line") != F.col("header_line"))
-    return data.select("file_name", F.col("record_line").alias("line_no"),
-                       fields(F.col("record")).alias("values"), "header_names")
+    header_whole = (quote_count(F.col("header_text")) % 2) == 0
+    header_names = F.when(header_whole, fields(strip_bom(F.col("header_text"))))
+    return (records.where(F.col("record_line") != F.col("header_line"))
+            .select("file_name", F.col("record_line").alias("line_no"),
+                    fields(F.col("record")).alias("values"), header_names.alias("header_names")))
 
 
 def _field(name: str) -> Column:

@@ -123,3 +123,14 @@ def test_campaign_folders_and_single_campaign_rerun(spark, clients, financials,
     write_campaign_extracts(clients, fewer, campaigns, out, campaign_ids=[11, 14])
     assert sorted(os.listdir(os.path.join(out, "campaign_id=10"))) == before
     assert read_csv(spark, os.path.join(out, "campaign_id=11"), schema=schema).count() == 1
+
+
+def test_preview_any_is_a_sub_multiset(spark, sf001):
+    from collections import Counter
+
+    from ledgerweave.plans import jobs
+
+    whole = Counter(tuple(r) for r in jobs.collate_marketing_export(spark, sf001).collect())
+    glance = Counter(tuple(r) for r in jobs.preview_any(spark, sf001).collect())
+    assert sum(glance.values()) == min(20, sum(whole.values()))
+    assert not glance - whole

@@ -140,3 +140,27 @@ def test_parser_on_landed_tables(spark, data_root, folder):
         got = Counter(tuple(r) for r in read_landed_files(lines, kind).collect())
         assert got == typed[kind]
     assert Counter(tuple(r) for r in malformed_report(lines).collect()) == malformed
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_landed_collation_matches_brute_force(spark, data_root, folder):
+    from ledgerweave.plans import jobs
+
+    path = os.path.join(data_root, folder, "landing_lines.parquet")
+    files = defaultdict(list)
+    for name, _, line in duckdb.sql(
+            f"SELECT file_name, line_no, line FROM read_parquet('{path}') ORDER BY 1, 2").fetchall():
+        files[name].append(line)
+    typed, _ = brute_force(files)
+    financial_by_id = defaultdict(list)
+    for (_, fid, btc, cct, _), n in typed["financials"].items():
+        if fid is not None:
+            financial_by_id[fid] += [(btc, cct)] * n
+    expected = Counter()
+    for (_, cid, _, _, email, country), n in typed["clients"].items():
+        if cid is not None and country in ("Netherlands", "United Kingdom"):
+            for btc, cct in financial_by_id[cid]:
+                expected[(cid, email, country, btc, cct)] += n
+    got = Counter(tuple(r) for r in jobs.collate_landed_files(spark, os.path.join(data_root, folder))
+                  .collect())
+    assert got == expected
