@@ -71,13 +71,13 @@ def collate_standard_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The marketing collation driven by stored spec 1, exported as CSV.
 
     The spec is read and checked against the input schemas before any data
-    is read; the result is written to a fresh folder and read back.
+    is read; the result is written as CSV to a fresh folder, and returned as
+    the exact rows (a CSV read-back would turn empty strings into nulls).
     """
     clients, financials = _inputs(spark, tables_dir)
     spec = load_spec(table(spark, tables_dir, "collation_specs"), 1)
     out = work_folder(spark, "collate_standard_spec")
-    C.collate_to_csv(clients, financials, out, MARKETING_COUNTRIES, spec)
-    return read_csv(spark, out, schema=COLLATED_SCHEMA, multi_line=True)
+    return C.collate_to_csv(clients, financials, out, MARKETING_COUNTRIES, spec)
 
 
 def collate_by_spec(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -148,6 +148,56 @@ SELECT id, nullif(first_name, '') AS first_name, nullif(last_name, '') AS last_n
 FROM client_profiles
 """
 
+SPEC_CHECK_SQL = """
+WITH RECURSIVE
+cc AS (SELECT list(lower(column_name)) AS names, list(column_name) AS raw FROM (DESCRIBE client_profiles)),
+fc AS (SELECT list(lower(column_name)) AS names, list(column_name) AS raw FROM (DESCRIBE client_financials)),
+kept AS (
+  SELECT s.spec_id, lower(s.filter_column) AS filter_column, lower(s.join_key) AS join_key,
+         coalesce(s.renames, []) AS renames,
+         CASE WHEN s.clients_columns IS NULL OR len(s.clients_columns) = 0
+              THEN cc.raw ELSE s.clients_columns END AS kept_c,
+         CASE WHEN s.financials_columns IS NULL OR len(s.financials_columns) = 0
+              THEN fc.raw ELSE s.financials_columns END AS kept_f,
+         cc.names AS all_c, fc.names AS all_f
+  FROM collation_specs s, cc, fc),
+renamed AS (
+  SELECT spec_id, 1 AS step, renames,
+         list_concat(kept_c, list_filter(kept_f, lambda n: lower(n) <> join_key)) AS names
+  FROM kept
+  UNION ALL
+  SELECT spec_id, step + 1, renames,
+         CASE WHEN coalesce(renames[step].original_name, '') = ''
+                OR coalesce(renames[step].new_name, '') = '' THEN names
+              ELSE list_transform(names, lambda n: CASE WHEN lower(n) = lower(renames[step].original_name)
+                                                   THEN renames[step].new_name ELSE n END) END
+  FROM renamed WHERE step <= len(renames)),
+final_names AS (
+  SELECT spec_id, list_transform(names, lambda n: lower(n)) AS names
+  FROM renamed WHERE step = len(renames) + 1),
+checks AS (
+  SELECT k.spec_id, [
+    CASE WHEN len(list_filter(k.kept_c, lambda n: NOT list_contains(k.all_c, lower(n)))) > 0
+         THEN 'unknown_client_column' END,
+    CASE WHEN len(list_filter(k.kept_f, lambda n: NOT list_contains(k.all_f, lower(n)))) > 0
+         THEN 'unknown_financial_column' END,
+    CASE WHEN NOT list_contains(list_transform(k.kept_c, lambda n: lower(n)), k.filter_column)
+         THEN 'filter_not_kept' END,
+    CASE WHEN NOT (list_contains(list_transform(k.kept_c, lambda n: lower(n)), k.join_key)
+                   AND list_contains(list_transform(k.kept_f, lambda n: lower(n)), k.join_key))
+         THEN 'key_not_kept' END,
+    CASE WHEN len(list_filter(list_transform(k.kept_c, lambda n: lower(n)),
+                              lambda n: n <> k.join_key
+                                   AND list_contains(list_transform(k.kept_f, lambda m: lower(m)), n))) > 0
+         THEN 'shared_column' END,
+    CASE WHEN len(list_distinct(f.names)) < len(f.names) THEN 'name_collision' END
+  ] AS flags
+  FROM kept k JOIN final_names f USING (spec_id))
+SELECT spec_id, len(list_filter(flags, lambda p: p IS NOT NULL)) = 0 AS is_valid,
+       list_filter(flags, lambda p: p IS NOT NULL) AS problems
+FROM checks
+"""
+
 ORACLES = {
     "collate_marketing_export": MARKETING_EXPORT_SQL,
     "collation_stage_counts": STAGE_COUNTS_SQL,
@@ -172,4 +222,5 @@ ORACLES = {
     "export_collated_csv": EXPORT_READ_BACK_SQL,
     "export_collated_single_file": EXPORT_READ_BACK_SQL,
     "export_profiles_csv": PROFILES_READ_BACK_SQL,
+    "validate_collation_specs": SPEC_CHECK_SQL,
 }
