@@ -30,6 +30,9 @@ MAX_BROADCAST_ROWS = 2_000_000
 # Number of tasks a hot key is spread over when its small side is too big
 # to broadcast.
 DEFAULT_SALT_BUCKETS = 64
+# Largest measured size, in bytes, of a side that ``broadcast_if_small``
+# broadcasts.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def _kind(data_type: T.DataType) -> str:
@@ -133,3 +136,43 @@ def find_hot_keys(df: DataFrame, key: str, min_share: float = 0.05) -> list:
     counts = (df.where(col(actual).isNotNull()).groupBy(col(actual).alias("k")).count()
               .where(F.col("count") >= threshold))
     return [row["k"] for row in counts.select("k").collect()]
+
+
+def _value_bytes(field: T.StructField):
+    """An upper-bound expression for the bytes one value of ``field`` takes."""
+    c = col(field.name)
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(c), F.lit(0)) + F.lit(8)
+    if isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType,
+                                                                 T.StringType):
+        return F.coalesce(F.aggregate(c, F.lit(0).cast("bigint"),
+                                      lambda acc, x: acc + F.coalesce(F.octet_length(x), F.lit(0))
+                                      + F.lit(8)), F.lit(0)) + F.lit(16)
+    return F.lit(16)
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """Rows and string contents of ``df`` in bytes, measured by one aggregate job.
+
+    Meant for small dimension tables (campaign requests and the like); the
+    figure bounds the table's broadcast size up to per-row overheads.
+    """
+    per_row = F.lit(16)
+    for field in df.schema.fields:
+        per_row = per_row + _value_bytes(field)
+    total = df.agg(F.sum(per_row).alias("bytes")).first()["bytes"]
+    return int(total or 0)
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES,
+                       bound: DataFrame | None = None) -> DataFrame:
+    """``df`` marked for broadcast when its measured size is at most ``max_bytes``.
+
+    The size is measured, not estimated, so the broadcast side is bounded
+    whatever the session's broadcast settings; larger inputs are returned
+    unmarked and joined by shuffling.  ``bound`` is an optional cheaper
+    DataFrame at least as large as ``df`` (for example ``df`` before a
+    ``distinct``) to measure instead.
+    """
+    measured = measured_bytes(df if bound is None else bound)
+    return F.broadcast(df) if measured <= max_bytes else df

@@ -22,7 +22,7 @@ from ..functions.columns import drop_columns, rename_columns, select_columns
 from ..functions.names import col, require
 from ..operators.audit import collation_counts
 from ..operators.filters import filter_in
-from ..operators.joins import join_on
+from ..operators.joins import broadcast_if_small, join_on
 from ..sources.csv import WRITE_OPTIONS, check_output_path, write_csv
 from .spec import STANDARD_SPEC, CollationSpec
 
@@ -86,17 +86,27 @@ def collate_to_csv(clients: DataFrame, financials: DataFrame, out_path: str,
 
 
 def campaign_pairs(campaigns: DataFrame, id_column: str = "campaign_id",
-                   list_column: str = "countries") -> DataFrame:
+                   list_column: str = "countries", distinct: bool = True) -> DataFrame:
     """Distinct ``(campaign_id, country)`` pairs of the requested lists.
 
     Null lists, empty lists and null elements give no pair; a value listed
     twice gives one pair.
     """
-    return (campaigns
-            .select(col(id_column).alias("campaign_id"),
-                    F.explode(col(list_column)).alias("__value"))
-            .where(F.col("__value").isNotNull())
-            .distinct())
+    pairs = (campaigns
+             .select(col(id_column).alias("campaign_id"),
+                     F.explode(col(list_column)).alias("__value"))
+             .where(F.col("__value").isNotNull()))
+    return pairs.distinct() if distinct else pairs
+
+
+def small_campaign_pairs(campaigns: DataFrame) -> DataFrame:
+    """Campaign pairs, broadcast when their measured size allows.
+
+    The undeduplicated pairs bound the distinct ones and are measured in a
+    single map-only pass over the campaign requests.
+    """
+    return broadcast_if_small(campaign_pairs(campaigns),
+                              bound=campaign_pairs(campaigns, distinct=False))
 
 
 def collate_campaigns(clients: DataFrame, financials: DataFrame, campaigns: DataFrame,
@@ -105,14 +115,14 @@ def collate_campaigns(clients: DataFrame, financials: DataFrame, campaigns: Data
 
     Each output row carries its ``campaign_id`` first.  Matching stays exact;
     a client row selected by two campaigns appears once under each.  The
-    pairs table is as small as the campaign requests, so Spark broadcasts it
-    when its estimated size is under the broadcast threshold.
+    pairs table is as small as the campaign requests; it is broadcast after
+    its size is measured, so the clients are never shuffled to meet it.
     """
     check_spec(spec, clients, financials)
     kept_clients = select_columns(clients, spec.clients_columns)
     kept_financials = select_columns(financials, spec.financials_columns)
     filter_col = require(kept_clients, spec.filter_column, "filter column")
-    pairs = campaign_pairs(campaigns)
+    pairs = small_campaign_pairs(campaigns)
     audience = (kept_clients
                 .join(pairs, col(filter_col) == F.col("__value"), "inner")
                 .select("campaign_id", *[col(c) for c in kept_clients.columns]))
@@ -131,7 +141,7 @@ def campaign_counts(clients: DataFrame, financials: DataFrame, campaigns: DataFr
     fcol = require(clients, spec.filter_column, "filter column")
     ckey = require(clients, spec.join_key, "join key")
     fkey = require(financials, spec.join_key, "join key")
-    pairs = campaign_pairs(campaigns)
+    pairs = small_campaign_pairs(campaigns)
     # The pairs (as small as the campaign requests) select the clients first,
     # so only clients some campaign asks for are aggregated.
     per_campaign_key = (clients.select(col(fcol).alias("__value"), col(ckey).alias("__key"))
@@ -166,7 +176,7 @@ def campaign_reach(clients: DataFrame, financials: DataFrame, campaigns: DataFra
     fcol = require(clients, spec.filter_column, "filter column")
     ckey = require(clients, spec.join_key, "join key")
     fkey = require(financials, spec.join_key, "join key")
-    pairs = campaign_pairs(campaigns)
+    pairs = small_campaign_pairs(campaigns)
     audience = (clients.where(col(ckey).isNotNull())
                 .select(col(fcol).alias("__value"), col(ckey).alias("__key"))
                 .join(pairs, "__value", "inner"))
