@@ -2,9 +2,9 @@
 
 Reads a client CSV and a financial CSV with header names, keeps the spec's
 columns, filters, joins, renames, drops and writes the result -- the whole
-original job as one Spark plan with one write.  By default types come from
-a declared schema (no inference pass); ``infer_schema=True`` reproduces the
-original behaviour of inferring types from the data, at the cost of an extra
+file-to-file collation as one Spark plan with one write.  By default columns
+are read as text or with a declared schema (no inference pass);
+``infer_schema=True`` infers types from the data, at the cost of an extra
 pass over each input.
 
 Inference can give the two inputs different key types (one non-numeric id
@@ -51,8 +51,8 @@ def collate_csv_files(spark: SparkSession, clients_path: str, financials_path: s
     """Collate two CSV inputs into a CSV output folder and return the result.
 
     Without a schema and without inference every column is read as text.
-    ``single_file=True`` (the original job's one export file) writes one
-    part file; set it to False for large results.
+    ``single_file=True`` writes one part file, a single hand-off file; set
+    it to False for large results.
     """
     clients = read_csv(spark, clients_path, schema=clients_schema,
                        infer_schema=infer_schema, multi_line=True)
