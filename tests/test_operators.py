@@ -103,3 +103,37 @@ def test_hot_key_paths_equal_the_plain_join(spark):
     assert find_hot_keys(right, "id", 0.2) == [1]
     assertDataFrameEqual(join_on(left, right, "id", hot_keys=[1]), plain)
     assertDataFrameEqual(salted_join(left, right, "id", "id", 5), plain)
+
+
+def test_hot_key_join_is_split_by_adaptive_execution(spark):
+    from pyspark.sql import functions as F
+
+    # One key holds a third of the right side's rows.
+    left = spark.range(0, 300).select(F.col("id"), F.lit("x").alias("name"))
+    right = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 300).alias("id"),
+        F.col("id").alias("v"))
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    saved = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        out = join_on(left, right, "id")
+        assert len(out.collect()) == 30000
+        final = out._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin(skew=true)" in final
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
