@@ -3,9 +3,9 @@
 Client and financial files are parsed with declared column names and types
 (no inference pass), files whose header lacks an expected column contribute
 no rows, and the standard collation runs on the parsed records.  The parsed
-records are persisted once so that the stage counts and the write reuse
-them instead of parsing twice; lost cached blocks are recomputed from
-lineage, so the job survives losing executors.
+records -- only the kept columns -- are checkpointed once into the cluster's
+checkpoint folder, so the stage counts and the write read them instead of
+parsing twice, and losing an executor afterwards loses no parsing work.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from ..session import checkpoint_root
 from ..sources.csv import write_csv
 from ..sources.landed import read_landed_files
 from .collation import collate, log_stage_counts
@@ -41,15 +41,11 @@ def collate_landed(clients_lines: DataFrame, out_path: str, countries: Iterable
                                                                        ("id", "email", "country")))
     financials = read_landed_files(financials_lines, "financials",
                                    columns=list(spec.financials_columns or ("id", "btc_a", "cc_t")))
-    clients = clients.persist(StorageLevel.MEMORY_AND_DISK)
-    financials = financials.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        countries = list(countries or [])
-        log_stage_counts(clients, financials, countries, spec)
-        result = collate(clients, financials, countries, spec)
-        write_csv(result, out_path, single_file=False,
-                  guard_inputs=[clients_lines, financials_lines])
-    finally:
-        clients.unpersist()
-        financials.unpersist()
+    checkpoint_root(clients_lines.sparkSession)
+    clients = clients.checkpoint(eager=True)
+    financials = financials.checkpoint(eager=True)
+    countries = list(countries or [])
+    log_stage_counts(clients, financials, countries, spec)
+    result = collate(clients, financials, countries, spec)
+    write_csv(result, out_path, single_file=False, guard_inputs=[clients_lines, financials_lines])
     return result

@@ -30,7 +30,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.csvtext import (empty_to_null, fields, is_long, parse_long, quote_count,
@@ -45,101 +45,118 @@ EXPECTED_COLUMNS = {"clients": CLIENT_FILE_COLUMNS, "financials": FINANCIAL_FILE
 
 DEFAULT_CHUNK_LINES = 1 << 16
 
-_BEFORE = Window.unboundedPreceding
-
-
 def _kind(file_name: Column) -> Column:
     return F.substring_index(file_name, "/", 1)
 
 
-def line_states(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
-    """Each line with its parse state.
-
-    Adds ``inside`` (the line starts inside a quoted field), ``ends_inside``,
-    ``record_line`` (line number of the first line of its record),
-    ``header_line`` and ``header_text`` (first line of the file's first
-    record, which is its header).  The file's header travels with the small
-    per-chunk table, so records never need a join by file name -- which would
-    put a whole file into one task.
-    """
-    base = lines.select("file_name", "line_no", "line").withColumns({
-        "q": quote_count(F.col("line")),
-        "chunk": F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("bigint"),
-    })
-    in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no")
-    nonempty = F.col("line") != ""
-    local = base.withColumn(
-        "local_before", F.coalesce(F.sum("q").over(in_chunk.rowsBetween(_BEFORE, -1)), F.lit(0)) % 2)
-    local = local.withColumns({
-        "start_even": F.when(nonempty & (F.col("local_before") == 0), F.col("line_no")),
-        "start_odd": F.when(nonempty & (F.col("local_before") == 1), F.col("line_no")),
-    })
-    upto = in_chunk.rowsBetween(_BEFORE, Window.currentRow)
-    local = local.withColumns({
-        "run_even": F.max("start_even").over(upto),
-        "run_odd": F.max("start_odd").over(upto),
-    })
-    # One row per chunk: its quote parity, and its first and last record
-    # start under either parity at the chunk's first line.
-    chunks = local.groupBy("file_name", "chunk").agg(
-        (F.sum("q") % 2).alias("chunk_q"),
-        F.max("start_even").alias("last_even"),
-        F.max("start_odd").alias("last_odd"),
-        F.min("start_even").alias("first_even"),
-        F.min("start_odd").alias("first_odd"),
-        F.min_by("line", "start_even").alias("first_even_text"),
-        F.min_by("line", "start_odd").alias("first_odd_text"))
-    by_file = Window.partitionBy("file_name").orderBy("chunk")
-    chunks = chunks.withColumn(
-        "entry", F.coalesce(F.sum("chunk_q").over(by_file.rowsBetween(_BEFORE, -1)), F.lit(0)) % 2)
-    even_entry = F.col("entry") == 0
-    chunks = chunks.withColumns({
-        "own_last": F.when(even_entry, F.col("last_even")).otherwise(F.col("last_odd")),
-        "own_first": F.when(even_entry, F.col("first_even")).otherwise(F.col("first_odd")),
-        "own_first_text": F.when(even_entry, F.col("first_even_text"))
-        .otherwise(F.col("first_odd_text")),
-    })
-    whole_file = Window.partitionBy("file_name")
-    chunks = chunks.withColumns({
-        "carry": F.max("own_last").over(by_file.rowsBetween(_BEFORE, -1)),
-        "header_line": F.min("own_first").over(whole_file),
-        "header_text": F.min_by("own_first_text", "own_first").over(whole_file),
-    })
-    joined = local.join(
-        chunks.select("file_name", "chunk", "entry", "carry", "header_line", "header_text"),
-        ["file_name", "chunk"], "inner")
-    before = (F.col("local_before") + F.col("entry")) % 2
-    own_start = F.when(F.col("entry") == 0, F.col("run_even")).otherwise(F.col("run_odd"))
-    return joined.select(
-        "file_name", "line_no", "line",
-        (before == 1).alias("inside"),
-        (((before + F.col("q")) % 2) == 1).alias("ends_inside"),
-        F.coalesce(own_start, F.col("carry")).alias("record_line"),
-        "header_line", "header_text")
+# Records of landed files, as one statement over the lines (``{lines}``).
+# ``base`` and ``local`` scan each chunk of each file in line order: the quote
+# parity before every line and the last and first record start seen so far,
+# for either parity at the chunk's first line.  ``chunks`` summarises every
+# chunk; ``chunk_states`` scans the chunks of each file to learn each chunk's
+# real starting parity, the last record start before it, and the file's first
+# record (its header).  ``states`` joins the two; ``single`` keeps the records
+# that start and end on one line and ``multi`` groups the lines of the rest.
+RECORDS_SQL = r"""
+WITH base AS (
+  SELECT file_name, line_no, line,
+         length(line) - length(translate(line, '"', '')) AS q,
+         CAST(floor(line_no / :chunk_lines) AS BIGINT) AS chunk
+  FROM {lines}
+),
+parity AS (
+  SELECT *,
+         coalesce(sum(q) OVER (PARTITION BY file_name, chunk ORDER BY line_no
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) % 2
+           AS local_before
+  FROM base
+),
+starts AS (
+  SELECT *,
+         CASE WHEN line <> '' AND local_before = 0 THEN line_no END AS start_even,
+         CASE WHEN line <> '' AND local_before = 1 THEN line_no END AS start_odd
+  FROM parity
+),
+local AS (
+  SELECT *,
+         max(start_even) OVER upto AS run_even,
+         max(start_odd) OVER upto AS run_odd
+  FROM starts
+  WINDOW upto AS (PARTITION BY file_name, chunk ORDER BY line_no
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+chunks AS (
+  SELECT file_name, chunk, sum(q) % 2 AS chunk_q,
+         max(start_even) AS last_even, max(start_odd) AS last_odd,
+         min(start_even) AS first_even, min(start_odd) AS first_odd,
+         min_by(line, start_even) AS first_even_text, min_by(line, start_odd) AS first_odd_text
+  FROM local
+  GROUP BY file_name, chunk
+),
+entries AS (
+  SELECT *,
+         coalesce(sum(chunk_q) OVER (PARTITION BY file_name ORDER BY chunk
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) % 2
+           AS entry
+  FROM chunks
+),
+owned AS (
+  SELECT file_name, chunk, entry,
+         CASE WHEN entry = 0 THEN last_even ELSE last_odd END AS own_last,
+         CASE WHEN entry = 0 THEN first_even ELSE first_odd END AS own_first,
+         CASE WHEN entry = 0 THEN first_even_text ELSE first_odd_text END AS own_first_text
+  FROM entries
+),
+chunk_states AS (
+  SELECT file_name, chunk, entry,
+         max(own_last) OVER (PARTITION BY file_name ORDER BY chunk
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS carry,
+         min(own_first) OVER (PARTITION BY file_name) AS header_line,
+         min_by(own_first_text, own_first) OVER (PARTITION BY file_name) AS header_text
+  FROM owned
+),
+states AS (
+  SELECT l.file_name, l.line_no, l.line,
+         (l.local_before + c.entry) % 2 = 1 AS inside,
+         (l.local_before + c.entry + l.q) % 2 = 1 AS ends_inside,
+         coalesce(CASE WHEN c.entry = 0 THEN l.run_even ELSE l.run_odd END, c.carry) AS record_line,
+         c.header_line, c.header_text
+  FROM local l JOIN chunk_states c ON l.file_name = c.file_name AND l.chunk = c.chunk
+),
+single AS (
+  SELECT file_name, record_line, line AS record, header_line, header_text
+  FROM states
+  WHERE NOT inside AND line <> '' AND NOT ends_inside
+),
+multi AS (
+  SELECT file_name, record_line,
+         array_join(transform(array_sort(collect_list(struct(line_no, line))), p -> p.line),
+                    '
+') AS record,
+         min(header_line) AS header_line, min(header_text) AS header_text
+  FROM states
+  WHERE (NOT inside AND line <> '' AND ends_inside) OR inside
+  GROUP BY file_name, record_line
+)
+SELECT * FROM single
+UNION ALL
+SELECT * FROM multi
+"""
 
 
 def landed_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """``(file_name, record_line, record, header_line, header_text)``: one row per record.
 
-    Empty lines outside quotes are skipped; a line break inside quotes stays
-    in the record's text as ``\\n``.  A record that starts and ends on one
-    line -- nearly all -- needs no grouping; only the lines of multi-line
-    records are grouped by their first line.
+    ``record_line`` is the line number of the record's first line;
+    ``header_line`` and ``header_text`` give the first line of the file's
+    first record, its header.  Empty lines outside quotes are skipped; a line
+    break inside quotes stays in the record's text as ``\\n``.  A record that
+    starts and ends on one line -- nearly all -- needs no grouping; only the
+    lines of multi-line records are grouped by their first line.
     """
-    states = line_states(lines, chunk_lines)
-    starts = ~F.col("inside") & (F.col("line") != "")
-    single = (states.where(starts & ~F.col("ends_inside"))
-              .select("file_name", "record_line", F.col("line").alias("record"),
-                      "header_line", "header_text"))
-    parts = (states.where((starts & F.col("ends_inside")) | F.col("inside"))
-             .groupBy("file_name", "record_line")
-             .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"),
-                  F.first("header_line").alias("header_line"),
-                  F.first("header_text").alias("header_text")))
-    multi = parts.select("file_name", "record_line",
-                         F.array_join(F.transform("parts", lambda p: p["line"]), "\n").alias("record"),
-                         "header_line", "header_text")
-    return single.unionByName(multi)
+    return lines.sparkSession.sql(
+        RECORDS_SQL, args={"chunk_lines": int(chunk_lines)},
+        lines=lines.select("file_name", "line_no", "line"))
 
 
 def parsed_records(lines: DataFrame, prefix: str | None = None,
