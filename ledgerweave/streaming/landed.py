@@ -21,14 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..operators.joins import broadcast_if_small
 from ..plans.collation import collate
 from ..plans.spec import STANDARD_SPEC, CollationSpec
 from ..sources.csv import WRITE_OPTIONS, read_csv
 from ..sources.landed import EXPECTED_COLUMNS, read_landed_files
 
 LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
-CLIENT_RECORD_SCHEMA = ("file_name STRING, id BIGINT, first_name STRING, last_name STRING, "
-                        "email STRING, country STRING")
 COLLATED_SCHEMA = ("client_identifier BIGINT, email STRING, country STRING, "
                    "bitcoin_address STRING, credit_card_type STRING")
 
@@ -113,9 +112,13 @@ def start_landed_collation(spark: SparkSession, source_dir: str, state_dir: str,
         new_financials.write.mode("overwrite").parquet(_batch_folder(financials_state, batch_id))
         clients_so_far = session.read.parquet(clients_state)
         financials_so_far = session.read.parquet(financials_state)
-        new_c = clients_so_far.where(F.col("batch_id") == batch_id).drop("batch_id")
+        # A batch's own records are few: broadcast them (after measuring) so
+        # the stored state is scanned but never shuffled.
+        new_c = broadcast_if_small(
+            clients_so_far.where(F.col("batch_id") == batch_id).drop("batch_id"))
         old_c = clients_so_far.where(F.col("batch_id") < batch_id).drop("batch_id")
-        new_f = financials_so_far.where(F.col("batch_id") == batch_id).drop("batch_id")
+        new_f = broadcast_if_small(
+            financials_so_far.where(F.col("batch_id") == batch_id).drop("batch_id"))
         upto_f = financials_so_far.where(F.col("batch_id") <= batch_id).drop("batch_id")
         delta = collate(new_c, upto_f, countries, spec).unionByName(
             collate(old_c, new_f, countries, spec))
