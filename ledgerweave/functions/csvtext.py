@@ -5,6 +5,12 @@ built-in Spark expressions (regular expressions and higher-order array
 functions), so parsing stays in the JVM and inside whole-stage code
 generation; no Python runs per row.
 
+Each function exists in two forms: ``*_sql`` returns Spark SQL expression
+text over another expression's text, and the plain form returns a
+``Column`` over a column name.  Building an expression from text costs one
+call into the JVM, where nesting ``pyspark.sql.functions`` calls costs one
+per node, which matters when plans are built per micro-batch.
+
 Dialect: comma separator; a field may be quoted with ``"``, a doubled quote
 inside quotes stands for one quote, and a quoted field may hold commas and
 line breaks.  Spaces around fields are kept.
@@ -15,57 +21,60 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .names import quote
+
 # One field preceded by its separator: a quoted field (any run of non-quote
 # characters and doubled quotes between quotes, plus whatever follows up to
 # the next separator) or a plain field.  The record is prefixed with a comma,
 # so every match consumes its separator and empty fields are never skipped.
 FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*"[^,]*|[^,]*)'
-# One or more ASCII digits and nothing else.
-DIGITS_PATTERN = r"^[0-9]+\z"
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def quote_count(text: Column) -> Column:
+def quote_count_sql(text: str) -> str:
     """Number of ``"`` characters in the text."""
-    return F.length(text) - F.length(F.translate(text, '"', ""))
+    return f"(length({text}) - length(translate({text}, '\"', '')))"
+
+
+def fields_sql(record: str) -> str:
+    """The record's field values: quotes removed, doubled quotes undone."""
+    return (f"transform(regexp_extract_all(concat(',', {record}), '{FIELD_PATTERN}', 1), "
+            "f -> CASE WHEN startswith(f, '\"') AND endswith(f, '\"') AND length(f) >= 2 "
+            "THEN replace(substr(f, 2, length(f) - 2), '\"\"', '\"') ELSE f END)")
+
 
+def strip_bom_sql(text: str) -> str:
+    """The text without a leading byte order mark."""
+    return (f"CASE WHEN startswith({text}, '{BYTE_ORDER_MARK}') "
+            f"THEN substr({text}, 2) ELSE {text} END")
 
-def raw_fields(record: Column) -> Column:
-    """The record's fields as written, quotes included (array of strings)."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
+def is_long_sql(value: str) -> str:
+    """True when the value is one or more ASCII digits fitting 64 bits."""
+    return (f"({value} <> '' AND translate({value}, '0123456789', '') = '' "
+            f"AND try_cast({value} AS BIGINT) IS NOT NULL)")
 
-def unquote(field: Column) -> Column:
-    """A field's value: surrounding quotes removed and doubled quotes undone."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
+def parse_long_sql(value: str) -> str:
+    """ASCII digits as a 64-bit integer (``00712`` is 712); anything else is null."""
+    return f"CASE WHEN {is_long_sql(value)} THEN try_cast({value} AS BIGINT) END"
 
-def fields(record: Column) -> Column:
-    """The record's field values (array of strings; empty values kept as '')."""
-    return F.transform(raw_fields(record), unquote)
 
+def quote_count(name: str) -> Column:
+    return F.expr(quote_count_sql(quote(name)))
 
-def strip_bom(text: Column) -> Column:
-    """Remove a leading byte order mark."""
-    return F.regexp_replace(text, "^" + BYTE_ORDER_MARK, "")
 
+def fields(name: str) -> Column:
+    return F.expr(fields_sql(quote(name)))
 
-def empty_to_null(value: Column) -> Column:
-    """Null for an empty value, the value otherwise."""
-    return F.when(value != "", value)
 
+def strip_bom(name: str) -> Column:
+    return F.expr(strip_bom_sql(quote(name)))
 
-def parse_long(value: Column) -> Column:
-    """ASCII digits as a 64-bit integer; anything else (or overflow) is null.
 
-    Leading zeros are allowed (``00712`` is 712); signs, spaces and other
-    characters make the value null.
-    """
-    return F.when(value.rlike(DIGITS_PATTERN), value.try_cast("bigint"))
+def is_long(name: str) -> Column:
+    return F.expr(is_long_sql(quote(name)))
 
 
-def is_long(value: Column) -> Column:
-    """True when ``parse_long`` gives a number for a non-null value."""
-    return value.rlike(DIGITS_PATTERN) & value.try_cast("bigint").isNotNull()
+def parse_long(name: str) -> Column:
+    return F.expr(parse_long_sql(quote(name)))

@@ -19,7 +19,8 @@ from ..operators.filters import filter_in, filter_where
 from ..operators.joins import join_on
 from ..session import work_folder
 from ..sources.csv import read_csv, write_csv
-from ..sources.landed import header_report, malformed_report, read_landed_files
+from ..sources.landed import (header_report, load_reconciliation, malformed_report,
+                               read_landed_files)
 from . import collation as C
 from .landed_job import collate_landed
 from .spec import MARKETING_COUNTRIES, STANDARD_SPEC, load_spec
@@ -293,3 +294,17 @@ def collate_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_folder(spark, "collate_landed_files")
     collate_landed(_lines(spark, tables_dir), out, MARKETING_COUNTRIES)
     return read_csv(spark, out, schema=COLLATED_SCHEMA, multi_line=True)
+
+
+def landed_collation_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts at each stage of the landed-file collation: parsed client
+    records, parsed financial records, the country filter and the join."""
+    lines = _lines(spark, tables_dir)
+    return collation_counts(read_landed_files(lines, "clients", ["id", "email", "country"]),
+                            read_landed_files(lines, "financials", ["id", "btc_a", "cc_t"]),
+                            MARKETING_COUNTRIES)
+
+
+def landed_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: data records, quarantined records and loaded records."""
+    return load_reconciliation(_lines(spark, tables_dir))

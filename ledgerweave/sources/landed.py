@@ -33,8 +33,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.csvtext import (empty_to_null, fields, is_long, parse_long, quote_count,
-                                 strip_bom)
+from ..functions.csvtext import (fields_sql, is_long_sql, parse_long_sql, quote_count_sql,
+                                 strip_bom_sql)
 
 # Columns of a landed-lines table.
 LINE_COLUMNS = ("file_name", "line_no", "line")
@@ -171,19 +171,28 @@ def parsed_records(lines: DataFrame, prefix: str | None = None,
     """
     if prefix:
         lines = lines.where(F.col("file_name").startswith(prefix))
-    records = landed_records(lines, chunk_lines)
-    header_whole = (quote_count(F.col("header_text")) % 2) == 0
-    header_names = F.when(header_whole, fields(strip_bom(F.col("header_text"))))
-    return (records.where(F.col("record_line") != F.col("header_line"))
+    header_names = (f"CASE WHEN {quote_count_sql('header_text')} % 2 = 0 "
+                    f"THEN {fields_sql(strip_bom_sql('header_text'))} END")
+    return (landed_records(lines, chunk_lines)
+            .where(F.col("record_line") != F.col("header_line"))
             .select("file_name", F.col("record_line").alias("line_no"),
-                    fields(F.col("record")).alias("values"), header_names.alias("header_names")))
+                    F.expr(fields_sql("record")).alias("values"),
+                    F.expr(header_names).alias("header_names")))
 
 
-def _field(name: str) -> Column:
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _field_sql(name: str) -> str:
     """The raw value under header ``name`` (null when the header lacks it or
     the record is too short)."""
-    position = F.array_position(F.col("header_names"), F.lit(name))
-    return F.when(position > 0, F.get(F.col("values"), (position - 1).cast("int")))
+    position = f"array_position(header_names, {_literal(name)})"
+    return f"CASE WHEN {position} > 0 THEN get(values, CAST({position} - 1 AS INT)) END"
+
+
+def _has_all_sql(names: Sequence[str], header: str = "header_names") -> str:
+    return " AND ".join(f"array_contains({header}, {_literal(n)})" for n in names)
 
 
 def typed_records(records: DataFrame, columns: Sequence[str],
@@ -194,14 +203,13 @@ def typed_records(records: DataFrame, columns: Sequence[str],
     Empty values become null; ``integer_columns`` are read as 64-bit
     integers, null when not plain digits.
     """
-    header_ok = F.lit(True)
-    for name in columns:
-        header_ok = header_ok & F.array_contains(F.col("header_names"), F.lit(name))
     out = []
     for name in columns:
-        value = empty_to_null(_field(name))
-        out.append((parse_long(value) if name in integer_columns else value).alias(name))
-    return records.where(header_ok).select("file_name", "line_no", *out)
+        value = f"nullif({_field_sql(name)}, '')"
+        text = parse_long_sql(value) if name in integer_columns else value
+        out.append(F.expr(text).alias(name))
+    return (records.where(F.expr(f"coalesce({_has_all_sql(columns)}, false)"))
+            .select("file_name", "line_no", *out))
 
 
 def read_landed_files(lines: DataFrame, kind: str, columns: Sequence[str] | None = None,
@@ -217,24 +225,39 @@ def read_landed_files(lines: DataFrame, kind: str, columns: Sequence[str] | None
     return typed.select(*keep)
 
 
+def _expected_sql(kind: str) -> str:
+    """The expected header names of the file kind in ``kind``, as an array."""
+    arrays = {k: "array(" + ", ".join(_literal(c) for c in cols) + ")"
+              for k, cols in EXPECTED_COLUMNS.items()}
+    return ("CASE " + " ".join(f"WHEN {kind} = {_literal(k)} THEN {a}" for k, a in arrays.items())
+            + " END")
+
+
 def header_report(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Per file: kind, header names of line 1, whether all expected names are
     there and in the expected order, and the number of data records."""
     first_lines = lines.where(F.col("line_no") == 1).select(
-        "file_name", F.split(strip_bom(F.col("line")), ",").alias("header_columns"))
+        "file_name", F.expr(f"split({strip_bom_sql('line')}, ',')").alias("header_columns"))
     counts = (parsed_records(lines, None, chunk_lines)
               .groupBy("file_name").agg(F.count(F.lit(1)).alias("data_records")))
     files = lines.select("file_name").distinct()
-    kind = _kind(F.col("file_name"))
-    expected = F.when(kind == "clients", F.array(*[F.lit(c) for c in CLIENT_FILE_COLUMNS])) \
-        .when(kind == "financials", F.array(*[F.lit(c) for c in FINANCIAL_FILE_COLUMNS]))
-    has_all = F.coalesce(F.forall(expected, lambda c: F.array_contains(F.col("header_columns"), c)),
-                         F.lit(False))
-    in_order = F.coalesce(F.col("header_columns") == expected, F.lit(False))
+    kind = "substring_index(file_name, '/', 1)"
+    expected = _expected_sql(kind)
+    has_all = f"coalesce(forall({expected}, c -> array_contains(header_columns, c)), false)"
+    in_order = f"coalesce(header_columns = {expected}, false)"
     return (files.join(first_lines, "file_name", "left").join(counts, "file_name", "left")
-            .select("file_name", kind.alias("kind"), "header_columns",
-                    has_all.alias("has_all"), in_order.alias("in_order"),
-                    F.coalesce("data_records", F.lit(0)).cast("bigint").alias("data_records")))
+            .selectExpr("file_name", f"{kind} AS kind", "header_columns",
+                        f"{has_all} AS has_all", f"{in_order} AS in_order",
+                        "CAST(coalesce(data_records, 0) AS BIGINT) AS data_records"))
+
+
+def _problems_sql() -> str:
+    id_raw = _field_sql("id")
+    return ("array("
+            "CASE WHEN size(values) < size(header_names) THEN 'too_few_fields' END, "
+            "CASE WHEN size(values) > size(header_names) THEN 'too_many_fields' END, "
+            f"CASE WHEN coalesce({id_raw}, '') = '' THEN 'missing_id' END, "
+            f"CASE WHEN {id_raw} <> '' AND NOT {is_long_sql(id_raw)} THEN 'bad_id' END)")
 
 
 def malformed_report(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
@@ -247,13 +270,30 @@ def malformed_report(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -
     """
     records = parsed_records(lines.where(_kind(F.col("file_name")).isin(*EXPECTED_COLUMNS)),
                              None, chunk_lines)
-    id_raw = _field("id")
-    n_values, n_header = F.size("values"), F.size("header_names")
-    problems = F.array(
-        F.when(n_values < n_header, F.lit("too_few_fields")),
-        F.when(n_values > n_header, F.lit("too_many_fields")),
-        F.when(id_raw.isNull() | (id_raw == ""), F.lit("missing_id")),
-        F.when((id_raw != "") & ~is_long(id_raw), F.lit("bad_id")),
-    )
-    return (records.select("file_name", "line_no", F.explode(problems).alias("problem"))
+    return (records.select("file_name", "line_no", F.explode(F.expr(_problems_sql())).alias("problem"))
             .where(F.col("problem").isNotNull()))
+
+
+def load_reconciliation(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Per landed client or financial file: data records, records with at
+    least one quarantine problem, and records loaded by the typed reader.
+
+    ``loaded`` is every data record when the file's header holds all
+    expected names and 0 otherwise; records with problems still load (with
+    a null id when the id is unusable), so ``quarantined`` and ``loaded``
+    overlap.  One pass over the parsed records.
+    """
+    kinds = lines.where(_kind(F.col("file_name")).isin(*EXPECTED_COLUMNS))
+    kind = "substring_index(file_name, '/', 1)"
+    expected = _expected_sql(kind)
+    problem = f"size(filter({_problems_sql()}, p -> p IS NOT NULL)) > 0"
+    header_ok = f"coalesce(forall({expected}, c -> array_contains(header_names, c)), false)"
+    per_file = parsed_records(kinds, None, chunk_lines).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("data_records"),
+        F.expr(f"count_if({problem})").alias("quarantined"),
+        F.expr(f"count_if({header_ok})").alias("loaded"))
+    files = kinds.select("file_name").distinct()
+    return files.join(per_file, "file_name", "left").selectExpr(
+        "file_name", f"{kind} AS kind",
+        *[f"CAST(coalesce({c}, 0) AS BIGINT) AS {c}"
+          for c in ("data_records", "quarantined", "loaded")])

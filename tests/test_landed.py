@@ -164,3 +164,16 @@ def test_landed_collation_matches_brute_force(spark, data_root, folder):
     got = Counter(tuple(r) for r in jobs.collate_landed_files(spark, os.path.join(data_root, folder))
                   .collect())
     assert got == expected
+
+
+def test_load_reconciliation(spark):
+    from ledgerweave.sources.landed import load_reconciliation
+
+    _, malformed = brute_force(FILES)
+    report = {r.file_name: r for r in load_reconciliation(_lines_frame(spark, FILES)).collect()}
+    for name in FILES:
+        quarantined = len({(f, n) for f, n, _ in malformed if f == name})
+        assert report[name].quarantined == quarantined
+    assert report["clients/a.csv"].data_records == report["clients/a.csv"].loaded == 6
+    assert report["clients/c.csv"].data_records == 1 and report["clients/c.csv"].loaded == 0
+    assert report["financials/x.csv"].kind == "financials"
