@@ -28,6 +28,10 @@ def main(argv: list[str] | None = None) -> None:
     files.add_argument("--financials", required=True, help="financial CSV file or folder")
     files.add_argument("--infer-schema", action="store_true",
                        help="infer column types from the data (extra pass)")
+    files.add_argument("--hot-key-share", type=float, default=None,
+                       help="join keys holding at least this share of the financial "
+                            "records apart from the rest (for sessions without adaptive "
+                            "skew handling)")
     landed = commands.add_parser("collate-landed", help="collate landed files kept as lines")
     landed.add_argument("--lines", required=True, help="Parquet table of client landed lines")
     landed.add_argument("--financial-lines", help="Parquet table of financial landed lines "
@@ -40,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     if args.command == "collate":
         collate_csv_files(spark, args.clients, args.financials, args.out, args.countries,
-                          infer_schema=args.infer_schema)
+                          infer_schema=args.infer_schema, hot_key_share=args.hot_key_share)
     else:
         lines = spark.read.parquet(args.lines)
         fin = spark.read.parquet(args.financial_lines) if args.financial_lines else None

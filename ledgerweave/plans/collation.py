@@ -22,7 +22,7 @@ from ..functions.columns import drop_columns, rename_columns, select_columns
 from ..functions.names import col, require
 from ..operators.audit import collation_counts
 from ..operators.filters import filter_in
-from ..operators.joins import broadcast_if_small, join_on
+from ..operators.joins import broadcast_if_small, find_hot_keys, join_on
 from ..sources.csv import WRITE_OPTIONS, check_output_path, write_csv
 from .spec import STANDARD_SPEC, CollationSpec
 
@@ -69,16 +69,24 @@ def log_stage_counts(clients: DataFrame, financials: DataFrame, countries: Itera
 
 def collate_to_csv(clients: DataFrame, financials: DataFrame, out_path: str,
                    countries: Iterable | None, spec: CollationSpec = STANDARD_SPEC,
-                   single_file: bool = False, log_counts: bool = True) -> DataFrame:
+                   single_file: bool = False, log_counts: bool = True,
+                   hot_key_share: float | None = None) -> DataFrame:
     """Run the collation and write it as CSV with a header into ``out_path``.
 
     Earlier content of ``out_path`` is replaced; an ``out_path`` that is or
     holds an input file is refused before anything runs.  The rows are
     written by the executors; Spark's commit protocol publishes the files
     only when the whole job succeeds, so a rerun after a failure leaves one
-    complete output.  Returns the collated DataFrame.
+    complete output.  ``hot_key_share`` (for example 0.05) first finds the
+    keys holding at least that share of the financial records and joins them
+    apart (see ``operators.joins``); leave it unset when adaptive execution
+    splits skewed joins.  Returns the collated DataFrame.
     """
-    result = collate(clients, financials, countries, spec)
+    hot = None
+    if hot_key_share:
+        hot = find_hot_keys(select_columns(financials, spec.financials_columns),
+                            spec.join_key, hot_key_share)
+    result = collate(clients, financials, countries, spec, hot_keys=hot)
     if log_counts:
         log_stage_counts(clients, financials, countries, spec)
     write_csv(result, out_path, single_file=single_file, guard_inputs=[clients, financials])

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ..functions.names import col, require
-from ..sources.csv import read_csv, write_csv
-from .collation import collate, log_stage_counts
+from ..sources.csv import read_csv
+from .collation import collate_to_csv
 from .spec import STANDARD_SPEC, CollationSpec
 
 
@@ -47,10 +47,12 @@ def collate_csv_files(spark: SparkSession, clients_path: str, financials_path: s
                       out_path: str, countries: Iterable | None,
                       spec: CollationSpec = STANDARD_SPEC, infer_schema: bool = False,
                       clients_schema: str | None = None, financials_schema: str | None = None,
-                      single_file: bool = True) -> DataFrame:
+                      single_file: bool = True, hot_key_share: float | None = None) -> DataFrame:
     """Collate two CSV inputs into a CSV output folder and return the result.
 
     Without a schema and without inference every column is read as text.
+    ``hot_key_share`` joins the keys holding at least that share of the
+    financial records apart from the rest (see ``collate_to_csv``).
     ``single_file=True`` writes one part file, a single hand-off file; set
     it to False for large results.
     """
@@ -59,8 +61,5 @@ def collate_csv_files(spark: SparkSession, clients_path: str, financials_path: s
     financials = read_csv(spark, financials_path, schema=financials_schema,
                           infer_schema=infer_schema, multi_line=True)
     clients, financials = _align_keys(clients, financials, spec.join_key)
-    countries = list(countries or [])
-    log_stage_counts(clients, financials, countries, spec)
-    result = collate(clients, financials, countries, spec)
-    write_csv(result, out_path, single_file=single_file, guard_inputs=[clients, financials])
-    return result
+    return collate_to_csv(clients, financials, out_path, list(countries or []), spec,
+                          single_file=single_file, hot_key_share=hot_key_share)

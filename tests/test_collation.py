@@ -134,3 +134,16 @@ def test_preview_any_is_a_sub_multiset(spark, sf001):
     glance = Counter(tuple(r) for r in jobs.preview_any(spark, sf001).collect())
     assert sum(glance.values()) == min(20, sum(whole.values()))
     assert not glance - whole
+
+
+def test_hot_key_split_gives_the_same_rows(spark, clients, financials, scratch):
+    from ledgerweave.sources.csv import read_csv as read
+
+    out = os.path.join(scratch, "hot")
+    plain = collate(clients, financials, COUNTRIES)
+    split = collate_to_csv(clients, financials, out, COUNTRIES, hot_key_share=0.2)
+    assertDataFrameEqual(split, plain)
+    back = read(spark, out, multi_line=True,
+                schema="client_identifier long, email string, country string, "
+                       "bitcoin_address string, credit_card_type string")
+    assert sorted(tuple(r) for r in back.collect()) == EXPECTED
