@@ -44,13 +44,23 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 # -- the marketing collation -------------------------------------------------
 
-def collate_marketing_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def marketing_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """E-mails and countries of Dutch and British clients with their wallet
-    addresses and card types: the standard collation."""
+    addresses and card types: the standard collation, as a lazy plan."""
     clients, financials = _inputs(spark, tables_dir)
     return C.collate(clients, financials, MARKETING_COUNTRIES)
 
 
+def collate_marketing_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The marketing extract as a job: reads only the kept columns, logs the
+    four stage counts, writes the rows as CSV into a fresh folder under the
+    shared checkpoint folder (refusing a folder that holds an input), and
+    returns the rows themselves."""
+    clients, financials = _inputs(spark, tables_dir)
+    out = work_folder(spark, "collate_marketing_export")
+    return C.collate_to_csv(clients, financials, out, MARKETING_COUNTRIES)
+
+
 def collation_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows at each stage of the marketing collation, in one aggregate job."""
     clients, financials = _inputs(spark, tables_dir)
@@ -59,13 +69,12 @@ def collation_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_collated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first twenty rows of the extract in a repeatable order."""
-    return preview(collate_marketing_export(spark, tables_dir), 20,
-                   order_by=list(C.COLLATED_COLUMNS))
+    return preview(marketing_extract(spark, tables_dir), 20, order_by=list(C.COLLATED_COLUMNS))
 
 
 def preview_any(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Any twenty rows of the extract, cheaply, without printing them."""
-    return preview(collate_marketing_export(spark, tables_dir), 20)
+    return preview(marketing_extract(spark, tables_dir), 20)
 
 
 def collate_standard_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,9 +120,18 @@ def collate_by_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- campaigns ----------------------------------------------------------------
 
 def collate_all_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The marketing collation for every campaign request, in one plan."""
+    """The marketing collation for every campaign request, in one plan.
+
+    Each campaign's rows are also written as CSV into its own folder
+    (``campaign_id=ID``; header-only for a campaign without rows) under a
+    fresh folder in the shared checkpoint folder; the rows are returned with
+    their campaign id.
+    """
     clients, financials = _inputs(spark, tables_dir)
-    return C.collate_campaigns(clients, financials, table(spark, tables_dir, "campaign_targets"))
+    campaigns = table(spark, tables_dir, "campaign_targets")
+    C.write_campaign_extracts(clients, financials, campaigns,
+                              work_folder(spark, "collate_all_campaigns"))
+    return C.collate_campaigns(clients, financials, campaigns)
 
 
 def campaign_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -147,3 +147,13 @@ def test_hot_key_split_gives_the_same_rows(spark, clients, financials, scratch):
                 schema="client_identifier long, email string, country string, "
                        "bitcoin_address string, credit_card_type string")
     assert sorted(tuple(r) for r in back.collect()) == EXPECTED
+
+
+def test_collation_job_logs_its_stage_counts(spark, clients, financials, scratch, caplog):
+    import logging
+
+    with caplog.at_level(logging.INFO, logger="ledgerweave.collation"):
+        collate_to_csv(clients, financials, os.path.join(scratch, "logged"), COUNTRIES)
+    logged = " ".join(r.getMessage() for r in caplog.records)
+    for stage, n in [("clients", 7), ("financials", 8), ("filtered", 4), ("joined", 3)]:
+        assert f"collation stage {stage}: {n} rows" in logged

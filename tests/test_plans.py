@@ -14,7 +14,7 @@ def _plan(df):
 
 
 def test_filter_and_key_check_reach_the_scan(spark, sf001):
-    plan = _plan(jobs.collate_marketing_export(spark, sf001))
+    plan = _plan(jobs.marketing_extract(spark, sf001))
     assert "PushedFilters: [In(country, [Netherlands,United Kingdom]), IsNotNull(id)]" in plan
     assert "ReadSchema: struct<id:bigint,email:string,country:string>" in plan
     assert "ReadSchema: struct<id:bigint,btc_a:string,cc_t:string>" in plan
