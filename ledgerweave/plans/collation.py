@@ -15,7 +15,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..functions.columns import drop_columns, rename_columns, select_columns
@@ -199,27 +199,37 @@ def campaign_reach(clients: DataFrame, financials: DataFrame, campaigns: DataFra
 
 def write_campaign_extracts(clients: DataFrame, financials: DataFrame, campaigns: DataFrame,
                             out_root: str, spec: CollationSpec = STANDARD_SPEC,
-                            campaign_ids: Sequence | None = None) -> None:
+                            campaign_ids: Sequence | None = None) -> DataFrame:
     """Write every campaign's extract as CSV into ``out_root/campaign_id=ID``.
 
     All campaigns are computed and written in one job, partitioned by
     campaign.  Dynamic partition overwrite replaces only the folders of the
     campaigns being written, so ``campaign_ids=[...]`` reruns just those
     campaigns and leaves the others' folders untouched.  A campaign without
-    rows still gets a folder holding a header-only file.
+    rows still gets a folder holding a header-only file.  The write itself
+    observes which campaigns had rows (a set, so retried tasks cannot skew
+    it); only if that observation is unavailable are the campaigns counted
+    in a separate aggregate job.  Returns the campaigns' rows (lazy).
     """
     if campaign_ids is not None:
         campaigns = campaigns.where(F.col("campaign_id").isin(list(campaign_ids)))
     check_output_path(out_root, [clients, financials, campaigns])
     rows = collate_campaigns(clients, financials, campaigns, spec)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    seen = Observation("campaigns_written")
+    (rows.observe(seen, F.collect_set("campaign_id").alias("ids"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("campaign_id").options(**WRITE_OPTIONS).csv(out_root))
     # Campaign requests are configuration (one row per request), so their
-    # zero-row ids are few; each gets a header-only file of its own.
-    counts = campaign_counts(clients, financials, campaigns, spec)
-    empty = [row["campaign_id"] for row in
-             counts.where((F.col("stage") == "joined") & (F.col("row_count") == 0))
-             .select("campaign_id").collect()]
+    # ids are few; each campaign without rows gets a header-only file.
+    requested = {row["campaign_id"] for row in campaigns.select("campaign_id").collect()}
+    try:
+        written = set(seen.get["ids"])
+    except Exception:
+        counts = campaign_counts(clients, financials, campaigns, spec)
+        written = {row["campaign_id"] for row in
+                   counts.where((F.col("stage") == "joined") & (F.col("row_count") > 0))
+                   .select("campaign_id").collect()}
     header_only = rows.drop("campaign_id").limit(0)
-    for campaign_id in empty:
+    for campaign_id in sorted(requested - written):
         write_csv(header_only, f"{out_root.rstrip('/')}/campaign_id={campaign_id}", single_file=True)
+    return rows

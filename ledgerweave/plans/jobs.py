@@ -129,9 +129,8 @@ def collate_all_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     clients, financials = _inputs(spark, tables_dir)
     campaigns = table(spark, tables_dir, "campaign_targets")
-    C.write_campaign_extracts(clients, financials, campaigns,
-                              work_folder(spark, "collate_all_campaigns"))
-    return C.collate_campaigns(clients, financials, campaigns)
+    return C.write_campaign_extracts(clients, financials, campaigns,
+                                     work_folder(spark, "collate_all_campaigns"))
 
 
 def campaign_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
