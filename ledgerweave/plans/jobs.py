@@ -3,9 +3,10 @@
 Each job takes a ``SparkSession`` and the folder holding the tables
 (``client_profiles``, ``client_financials``, ``campaign_targets``,
 ``collation_specs``, ``landing_lines``; one ``NAME.parquet`` each) and
-returns a lazy DataFrame.  Jobs that export write into a fresh folder under
-the cluster's shared checkpoint folder and return the export read back, which
-proves the files hold the rows.
+returns a DataFrame.  Jobs that write CSV use a fresh folder under the
+cluster's shared checkpoint folder.  The export jobs return their files read
+back, which proves the files hold the rows; the collation jobs return the
+rows themselves, since reading CSV back turns empty strings into nulls.
 """
 
 from __future__ import annotations
