@@ -177,3 +177,52 @@ def test_load_reconciliation(spark):
     assert report["clients/a.csv"].data_records == report["clients/a.csv"].loaded == 6
     assert report["clients/c.csv"].data_records == 1 and report["clients/c.csv"].loaded == 0
     assert report["financials/x.csv"].kind == "financials"
+
+
+def _tables_files(data_root, folder):
+    path = os.path.join(data_root, folder, "landing_lines.parquet")
+    files = defaultdict(list)
+    for name, _, line in duckdb.sql(
+            f"SELECT file_name, line_no, line FROM read_parquet('{path}') ORDER BY 1, 2").fetchall():
+        files[name].append(line)
+    return path, files
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_header_report_matches_brute_force(spark, data_root, folder):
+    from ledgerweave.plans import jobs
+
+    _, files = _tables_files(data_root, folder)
+    got = {r.file_name: r for r in jobs.check_landed_headers(spark, os.path.join(data_root, folder))
+           .collect()}
+    assert set(got) == set(files)
+    for name, lines in files.items():
+        kind = name.split("/")[0]
+        header = lines[0].lstrip("\ufeff").split(",")
+        records = [r for r in csv.reader(io.StringIO("\n".join(lines), newline="")) if r]
+        row = got[name]
+        assert row.kind == kind and row.header_columns == header
+        assert row.has_all == all(c in header for c in EXPECTED[kind])
+        assert row.in_order == (header == EXPECTED[kind])
+        assert row.data_records == len(records) - 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_landed_stage_counts_match_brute_force(spark, data_root, folder):
+    from ledgerweave.plans import jobs
+
+    _, files = _tables_files(data_root, folder)
+    typed, _ = brute_force(files)
+    clients = typed["clients"]
+    financial_ids = Counter()
+    for (_, fid, _, _, _), n in typed["financials"].items():
+        if fid is not None:
+            financial_ids[fid] += n
+    countries = ("Netherlands", "United Kingdom")
+    filtered = sum(n for (_, _, _, _, _, country), n in clients.items() if country in countries)
+    joined = sum(n * financial_ids[cid] for (_, cid, _, _, _, country), n in clients.items()
+                 if country in countries and cid is not None)
+    got = {r.stage: r.row_count for r in
+           jobs.landed_collation_stage_counts(spark, os.path.join(data_root, folder)).collect()}
+    assert got == {"clients": sum(clients.values()), "financials": sum(typed["financials"].values()),
+                   "filtered": filtered, "joined": joined}

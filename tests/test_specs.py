@@ -59,3 +59,37 @@ def test_bad_spec_fails_before_reading(spark):
         collate(clients, financials, ["Netherlands"], bad)
     with pytest.raises(ValueError):
         collate(clients, financials, ["Netherlands"], STANDARD_SPEC)
+
+
+def test_spec_runs_match_sql(spark, sf001):
+    import json
+    import os
+    from collections import Counter
+
+    import duckdb
+
+    from ledgerweave.plans import jobs
+
+    con = duckdb.connect()
+    for name in ("client_profiles", "client_financials"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM "
+                    f"read_parquet('{os.path.join(sf001, name + '.parquet')}')")
+    rows = jobs.collate_by_spec(spark, sf001).collect()
+    by_spec = {}
+    for row in rows:
+        by_spec.setdefault(row.spec_id, Counter())[tuple(json.loads(row.row).items())] += 1
+    countries = "('Netherlands', 'United Kingdom')"
+    # Spec 1: the standard collation; spec 7: first names with card types and amounts.
+    wanted = {
+        1: f"SELECT c.id AS client_identifier, c.email, c.country, f.btc_a AS bitcoin_address, "
+           f"f.cc_t AS credit_card_type FROM client_profiles c JOIN client_financials f "
+           f"ON c.id = f.id WHERE c.country IN {countries}",
+        7: f"SELECT c.id, c.first_name, c.country, f.cc_t, f.amount FROM client_profiles c "
+           f"JOIN client_financials f ON c.id = f.id WHERE c.country IN {countries}",
+    }
+    for spec_id, sql in wanted.items():
+        rel = con.sql(sql)
+        expected = Counter(
+            tuple((k, v) for k, v in zip(rel.columns, r) if v is not None) for r in rel.fetchall())
+        assert by_spec[spec_id] == expected
+    assert set(by_spec) == {1, 2, 3, 4, 7}
