@@ -28,6 +28,8 @@ def main(argv: list[str] | None = None) -> None:
     files.add_argument("--financials", required=True, help="financial CSV file or folder")
     files.add_argument("--infer-schema", action="store_true",
                        help="infer column types from the data (extra pass)")
+    files.add_argument("--multi-line", action="store_true",
+                       help="values may hold line breaks (each input file becomes one task)")
     files.add_argument("--hot-key-share", type=float, default=None,
                        help="join keys holding at least this share of the financial "
                             "records apart from the rest (for sessions without adaptive "
@@ -44,7 +46,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     if args.command == "collate":
         collate_csv_files(spark, args.clients, args.financials, args.out, args.countries,
-                          infer_schema=args.infer_schema, hot_key_share=args.hot_key_share)
+                          infer_schema=args.infer_schema, hot_key_share=args.hot_key_share,
+                          multi_line=args.multi_line)
     else:
         lines = spark.read.parquet(args.lines)
         fin = spark.read.parquet(args.financial_lines) if args.financial_lines else None

@@ -47,19 +47,24 @@ def collate_csv_files(spark: SparkSession, clients_path: str, financials_path: s
                       out_path: str, countries: Iterable | None,
                       spec: CollationSpec = STANDARD_SPEC, infer_schema: bool = False,
                       clients_schema: str | None = None, financials_schema: str | None = None,
-                      single_file: bool = True, hot_key_share: float | None = None) -> DataFrame:
+                      single_file: bool = True, hot_key_share: float | None = None,
+                      multi_line: bool = False) -> DataFrame:
     """Collate two CSV inputs into a CSV output folder and return the result.
 
     Without a schema and without inference every column is read as text.
+    ``multi_line=True`` reads quoted values holding line breaks correctly
+    but makes every input file one task; keep the default for large inputs
+    whose values have no line breaks (landed files with line breaks are
+    better parsed from their lines, see ``sources.landed``).
     ``hot_key_share`` joins the keys holding at least that share of the
     financial records apart from the rest (see ``collate_to_csv``).
     ``single_file=True`` writes one part file, a single hand-off file; set
     it to False for large results.
     """
     clients = read_csv(spark, clients_path, schema=clients_schema,
-                       infer_schema=infer_schema, multi_line=True)
+                       infer_schema=infer_schema, multi_line=multi_line)
     financials = read_csv(spark, financials_path, schema=financials_schema,
-                          infer_schema=infer_schema, multi_line=True)
+                          infer_schema=infer_schema, multi_line=multi_line)
     clients, financials = _align_keys(clients, financials, spec.join_key)
     return collate_to_csv(clients, financials, out_path, list(countries or []), spec,
                           single_file=single_file, hot_key_share=hot_key_share)
