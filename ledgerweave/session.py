@@ -27,6 +27,10 @@ TUNED_SETTINGS = {
     # adaptive execution sees the actual shuffle output size.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
+    # Scan splits and post-shuffle partitions of a few hundred MB keep tasks
+    # few enough to schedule and small enough to sort without spilling.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -49,6 +53,19 @@ def build_session(master: str | None = None, app_name: str = "ledgerweave",
     return builder.getOrCreate()
 
 
+def shuffle_partitions_for(shuffle_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
+                           cores: int | None = None) -> int:
+    """A starting ``spark.sql.shuffle.partitions`` for a job's largest shuffle.
+
+    Enough partitions that each holds about ``partition_bytes`` (adaptive
+    execution coalesces smaller stages afterwards), and at least two waves
+    of ``cores`` tasks.  For example, 30 TB of shuffled financial records
+    gives about 112,000 partitions.
+    """
+    by_size = -(-int(shuffle_bytes) // int(partition_bytes))
+    return max(by_size, 2 * int(cores or 1), 1)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -137,3 +137,10 @@ def test_hot_key_join_is_split_by_adaptive_execution(spark):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def test_shuffle_partitions_for_scales_with_volume():
+    from ledgerweave.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(30 * 10 ** 12) == 111759
+    assert shuffle_partitions_for(10 ** 6, cores=8) == 16
