@@ -48,17 +48,18 @@ def read_csv(spark: SparkSession, path: str | Sequence[str],
              header: bool = True, **options) -> DataFrame:
     """Read CSV files with a header into a DataFrame.
 
-    With ``schema`` the files are read without an inference pass and every
-    file's header is checked against it (``enforceSchema`` off), so a file
-    with reordered columns fails instead of silently swapping values.  With
+    With ``schema`` the files are read without an inference pass.  With
     ``infer_schema=True`` Spark infers the types in an extra pass over the
-    data; otherwise every column is a string.  ``columns`` keeps only those
-    columns, pruned inside the scan.
+    data; otherwise every column is a string.  Either way every file's header
+    is checked against the schema (``enforceSchema`` off), so a file with
+    reordered columns fails instead of silently swapping values.
+    ``columns`` keeps only those columns, pruned inside the scan.
     """
     reader = spark.read.options(**DIALECT).option("header", str(header).lower())
     reader = reader.option("multiLine", str(multi_line).lower())
+    reader = reader.option("enforceSchema", "false")
     if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", "false")
+        reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", str(infer_schema).lower())
     reader = reader.options(**options)

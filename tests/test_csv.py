@@ -81,3 +81,14 @@ def test_inference_reads_leading_zeros_as_numbers(spark, scratch):
     inferred = read_csv(spark, path, infer_schema=True).collect()[0]
     assert inferred.code == 101
     assert read_csv(spark, path, schema="id int, code string").collect()[0].code == "00101"
+
+
+def test_reordered_headers_fail_with_inference_too(spark, scratch):
+    path = os.path.join(scratch, "two")
+    os.makedirs(path)
+    with open(os.path.join(path, "a.csv"), "w", encoding="utf-8") as handle:
+        handle.write("a,b\n1,2\n")
+    with open(os.path.join(path, "b.csv"), "w", encoding="utf-8") as handle:
+        handle.write("b,a\n3,4\n")
+    with pytest.raises(Exception):
+        read_csv(spark, path, infer_schema=True).collect()

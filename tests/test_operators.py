@@ -144,3 +144,11 @@ def test_shuffle_partitions_for_scales_with_volume():
 
     assert shuffle_partitions_for(30 * 10 ** 12) == 111759
     assert shuffle_partitions_for(10 ** 6, cores=8) == 16
+
+
+def test_join_keeps_left_order_with_key_in_the_middle(spark):
+    left = spark.createDataFrame([("x", 1)], "p string, k long")
+    right = spark.createDataFrame([(1, "y")], "k long, q string")
+    out = join_on(left, right, "k")
+    assert out.columns == ["p", "k", "q"]
+    assert [tuple(r) for r in out.collect()] == [("x", 1, "y")]
