@@ -76,6 +76,20 @@ def _scheme(path: str) -> str:
     return urlparse(path).scheme or "file"
 
 
+def _input_files(df: DataFrame) -> list[str]:
+    """The files behind ``df``, fetched from the JVM in one call.
+
+    ``DataFrame.inputFiles`` crosses into the JVM once per file, which is
+    slow for inputs of many thousands of files.
+    """
+    try:
+        jvm = df.sparkSession.sparkContext._jvm
+        joined = jvm.java.lang.String.join("\n", df._jdf.inputFiles())
+        return [name for name in joined.split("\n") if name]
+    except Exception:
+        return list(df.inputFiles())
+
+
 def check_output_path(out_path: str, inputs: Iterable[DataFrame]) -> None:
     """Refuse an output folder that is, or holds, a file of any input.
 
@@ -85,7 +99,7 @@ def check_output_path(out_path: str, inputs: Iterable[DataFrame]) -> None:
     out = _local_path(out_path)
     out_scheme = _scheme(out_path)
     for df in inputs:
-        for name in df.inputFiles():
+        for name in _input_files(df):
             if _scheme(name) != out_scheme:
                 continue
             source = _local_path(name)
