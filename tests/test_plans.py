@@ -72,3 +72,16 @@ def test_command_line_without_countries_writes_only_a_header(spark, scratch):
     with open(parts[0], encoding="utf-8") as handle:
         assert handle.read().strip() == (
             "client_identifier,email,country,bitcoin_address,credit_card_type")
+
+
+def test_no_pairwise_joins_or_python_in_job_plans(spark, data_root):
+    smallest = os.path.join(data_root, "sf0.001")
+    forbidden = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
+                 "ArrowEvalPython")
+    for job in (jobs.marketing_extract, jobs.collation_stage_counts, jobs.campaign_stage_counts,
+                jobs.approx_campaign_reach, jobs.join_fanout_by_client,
+                jobs.unmatched_financial_ids, jobs.join_key_profile, jobs.validate_collation_specs,
+                jobs.read_client_files, jobs.check_landed_headers, jobs.malformed_landed_records,
+                jobs.landed_load_reconciliation):
+        plan = _plan(job(spark, smallest))
+        assert not [name for name in forbidden if name in plan], job.__name__
