@@ -1,0 +1,28 @@
+"""Inputs stored bucketed by the join key, for collations run again and again.
+
+When the same inputs are collated many times (a campaign rerun every day),
+storing both of them bucketed and sorted by the join key with the same
+number of buckets lets every later join read matching buckets side by side:
+the sort-merge join needs no shuffle and no sort of either input.  The price
+is one shuffle when the tables are written.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ..functions.names import require
+
+
+def save_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str) -> DataFrame:
+    """Store ``df`` at ``path`` as ``table``, bucketed and sorted by ``key``.
+
+    ``buckets`` should give buckets of a few hundred MB and must be the same
+    for every table that is joined on ``key``.  The table is registered in
+    the session catalog with its files at ``path`` (replacing earlier
+    content) and returned read back.
+    """
+    actual = require(df, key, "bucket key")
+    (df.write.mode("overwrite").bucketBy(int(buckets), actual).sortBy(actual)
+     .option("path", path).saveAsTable(table))
+    return df.sparkSession.table(table)
