@@ -142,9 +142,10 @@ def campaign_counts(clients: DataFrame, financials: DataFrame, campaigns: DataFr
                     spec: CollationSpec = STANDARD_SPEC) -> DataFrame:
     """``filtered`` and ``joined`` row counts of every campaign.
 
-    Counts come from per-(country, key) and per-key partial aggregates, so
-    the campaign extracts are never materialised.  Campaigns without pairs
-    or matches get zeros.
+    Counts come from per-(campaign, key) and per-key partial aggregates, so
+    the campaign extracts are never materialised: ``joined`` is the sum over
+    keys of client rows times financial rows.  Campaigns without pairs or
+    matches get zeros.
     """
     fcol = require(clients, spec.filter_column, "filter column")
     ckey = require(clients, spec.join_key, "join key")
