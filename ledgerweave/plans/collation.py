@@ -158,11 +158,14 @@ def campaign_counts(clients: DataFrame, financials: DataFrame, campaigns: DataFr
                         .groupBy("campaign_id", "__key").agg(F.count(F.lit(1)).alias("m")))
     per_key = financials.where(col(fkey).isNotNull()).groupBy(col(fkey).alias("__key")).agg(
         F.count(F.lit(1)).alias("n"))
-    filtered = per_campaign_key.groupBy("campaign_id").agg(F.sum("m").alias("filtered"))
-    joined = (per_campaign_key.join(per_key, "__key", "inner")
-              .groupBy("campaign_id").agg(F.sum(F.col("m") * F.col("n")).alias("joined")))
+    # One left join gives both counts: null keys and keys without financial
+    # records add to ``filtered`` only.
+    totals = (per_campaign_key.join(per_key, "__key", "left")
+              .groupBy("campaign_id")
+              .agg(F.sum("m").alias("filtered"),
+                   F.sum(F.col("m") * F.coalesce(F.col("n"), F.lit(0))).alias("joined")))
     ids = campaigns.select(F.col("campaign_id")).distinct()
-    wide = (ids.join(filtered, "campaign_id", "left").join(joined, "campaign_id", "left")
+    wide = (ids.join(totals, "campaign_id", "left")
             .select("campaign_id",
                     F.coalesce("filtered", F.lit(0)).cast("bigint").alias("filtered"),
                     F.coalesce("joined", F.lit(0)).cast("bigint").alias("joined")))
