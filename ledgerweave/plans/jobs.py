@@ -33,9 +33,29 @@ COLLATED_SCHEMA = ("client_identifier BIGINT, email STRING, country STRING, "
                    "bitcoin_address STRING, credit_card_type STRING")
 
 
+# Declared schemas of the tables the jobs read.  Reading with a declared
+# schema skips the footer-reading job that schema inference starts for every
+# read.
+TABLE_SCHEMAS = {
+    "client_profiles": CLIENT_SCHEMA,
+    "client_financials": ("id BIGINT, btc_a STRING, cc_t STRING, cc_n STRING, amount DOUBLE, "
+                          "recorded_at TIMESTAMP_NTZ, ingested_at TIMESTAMP_NTZ"),
+    "landing_lines": "file_name STRING, line_no BIGINT, line STRING",
+    "campaign_targets": ("campaign_id BIGINT, campaign_name STRING, countries ARRAY<STRING>, "
+                         "requested_at TIMESTAMP_NTZ"),
+    "collation_specs": ("spec_id BIGINT, clients_columns ARRAY<STRING>, "
+                        "financials_columns ARRAY<STRING>, filter_column STRING, join_key STRING, "
+                        "renames ARRAY<STRUCT<original_name: STRING, new_name: STRING>>, "
+                        "drop_columns ARRAY<STRING>"),
+}
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One Parquet table of the folder."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """One Parquet table of the folder, read with its declared schema."""
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
