@@ -14,10 +14,12 @@ import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 from ..sources.csv import write_csv
-from ..sources.landed import read_landed_files
+from ..sources.landed import (EXPECTED_COLUMNS, parsed_records, read_landed_files,
+                               typed_records)
 from .collation import collate, log_stage_counts
 from .spec import STANDARD_SPEC, CollationSpec
 
@@ -35,15 +37,31 @@ def collate_landed(clients_lines: DataFrame, out_path: str, countries: Iterable
     mean an empty list: no rows, and a header-only output.  Earlier content
     of ``out_path`` is replaced.  Returns the collated DataFrame.
     """
-    if financials_lines is None:
-        financials_lines = clients_lines
-    clients = read_landed_files(clients_lines, "clients", columns=list(spec.clients_columns or
-                                                                       ("id", "email", "country")))
-    financials = read_landed_files(financials_lines, "financials",
-                                   columns=list(spec.financials_columns or ("id", "btc_a", "cc_t")))
+    client_cols = list(spec.clients_columns or ("id", "email", "country"))
+    financial_cols = list(spec.financials_columns or ("id", "btc_a", "cc_t"))
     checkpoint_root(clients_lines.sparkSession)
-    clients = clients.checkpoint(eager=True)
-    financials = financials.checkpoint(eager=True)
+    if financials_lines is None or financials_lines is clients_lines:
+        # One table holds both kinds: parse it once and checkpoint both
+        # typed record sets together, tagged by kind.
+        financials_lines = clients_lines
+        parsed = parsed_records(clients_lines.where(
+            F.substring_index("file_name", "/", 1).isin(*EXPECTED_COLUMNS)))
+
+        def typed(kind: str, columns: list[str]) -> DataFrame:
+            return (typed_records(parsed.where(F.col("file_name").startswith(kind + "/")),
+                                  EXPECTED_COLUMNS[kind])
+                    .select(*columns).withColumn("__kind", F.lit(kind)))
+
+        both = (typed("clients", client_cols)
+                .unionByName(typed("financials", financial_cols), allowMissingColumns=True)
+                .checkpoint(eager=True))
+        clients = both.where(F.col("__kind") == "clients").select(*client_cols)
+        financials = both.where(F.col("__kind") == "financials").select(*financial_cols)
+    else:
+        clients = read_landed_files(clients_lines, "clients", columns=client_cols) \
+            .checkpoint(eager=True)
+        financials = read_landed_files(financials_lines, "financials", columns=financial_cols) \
+            .checkpoint(eager=True)
     countries = list(countries or [])
     log_stage_counts(clients, financials, countries, spec)
     result = collate(clients, financials, countries, spec)
