@@ -21,7 +21,7 @@ from ..operators.joins import join_on
 from ..session import work_folder
 from ..sources.csv import read_csv, write_csv
 from ..sources.landed import (header_report, load_reconciliation, malformed_report,
-                               read_landed_files)
+                               read_landed_files, read_landed_kinds)
 from . import collation as C
 from .landed_job import collate_landed
 from .spec import MARKETING_COUNTRIES, STANDARD_SPEC, load_spec
@@ -337,10 +337,10 @@ def collate_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landed_collation_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts at each stage of the landed-file collation: parsed client
     records, parsed financial records, the country filter and the join."""
-    lines = _lines(spark, tables_dir)
-    return collation_counts(read_landed_files(lines, "clients", ["id", "email", "country"]),
-                            read_landed_files(lines, "financials", ["id", "btc_a", "cc_t"]),
-                            MARKETING_COUNTRIES)
+    parts = read_landed_kinds(_lines(spark, tables_dir),
+                              {"clients": ["id", "email", "country"],
+                               "financials": ["id", "btc_a", "cc_t"]})
+    return collation_counts(parts["clients"], parts["financials"], MARKETING_COUNTRIES)
 
 
 def landed_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 from ..sources.csv import write_csv
-from ..sources.landed import (EXPECTED_COLUMNS, parsed_records, read_landed_files,
-                               typed_records)
+from ..sources.landed import read_landed_files, read_landed_kinds
 from .collation import collate, log_stage_counts
 from .spec import STANDARD_SPEC, CollationSpec
 
@@ -44,16 +43,11 @@ def collate_landed(clients_lines: DataFrame, out_path: str, countries: Iterable
         # One table holds both kinds: parse it once and checkpoint both
         # typed record sets together, tagged by kind.
         financials_lines = clients_lines
-        parsed = parsed_records(clients_lines.where(
-            F.substring_index("file_name", "/", 1).isin(*EXPECTED_COLUMNS)))
-
-        def typed(kind: str, columns: list[str]) -> DataFrame:
-            return (typed_records(parsed.where(F.col("file_name").startswith(kind + "/")),
-                                  EXPECTED_COLUMNS[kind])
-                    .select(*columns).withColumn("__kind", F.lit(kind)))
-
-        both = (typed("clients", client_cols)
-                .unionByName(typed("financials", financial_cols), allowMissingColumns=True)
+        parts = read_landed_kinds(clients_lines, {"clients": client_cols,
+                                                  "financials": financial_cols})
+        both = (parts["clients"].withColumn("__kind", F.lit("clients"))
+                .unionByName(parts["financials"].withColumn("__kind", F.lit("financials")),
+                             allowMissingColumns=True)
                 .checkpoint(eager=True))
         clients = both.where(F.col("__kind") == "clients").select(*client_cols)
         financials = both.where(F.col("__kind") == "financials").select(*financial_cols)

@@ -225,6 +225,21 @@ def read_landed_files(lines: DataFrame, kind: str, columns: Sequence[str] | None
     return typed.select(*keep)
 
 
+def read_landed_kinds(lines: DataFrame, columns: dict[str, Sequence[str]],
+                      chunk_lines: int = DEFAULT_CHUNK_LINES) -> dict[str, DataFrame]:
+    """Typed records of several kinds of landed files from one parse.
+
+    ``columns`` maps each kind to the columns to return.  All kinds come from
+    the same parse plan, so a query using several of them shuffles the lines
+    once and reuses that shuffle.
+    """
+    parsed = parsed_records(lines.where(_kind(F.col("file_name")).isin(*columns)), None,
+                            chunk_lines)
+    return {kind: typed_records(parsed.where(F.col("file_name").startswith(kind + "/")),
+                                EXPECTED_COLUMNS[kind]).select(*cols)
+            for kind, cols in columns.items()}
+
+
 def _expected_sql(kind: str) -> str:
     """The expected header names of the file kind in ``kind``, as an array."""
     arrays = {k: "array(" + ", ".join(_literal(c) for c in cols) + ")"
