@@ -25,7 +25,7 @@ from ..operators.joins import broadcast_if_small
 from ..plans.collation import collate
 from ..plans.spec import STANDARD_SPEC, CollationSpec
 from ..sources.csv import WRITE_OPTIONS, read_csv
-from ..sources.landed import EXPECTED_COLUMNS, read_landed_files
+from ..sources.landed import EXPECTED_COLUMNS, read_landed_files, read_landed_kinds
 
 LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 COLLATED_SCHEMA = ("client_identifier BIGINT, email STRING, country STRING, "
@@ -103,11 +103,10 @@ def start_landed_collation(spark: SparkSession, source_dir: str, state_dir: str,
 
     def step(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        new_clients = read_landed_files(batch, "clients", columns=client_cols)
-        new_clients = new_clients.where(F.col(spec.filter_column).isin(countries)) \
-            if countries else new_clients.limit(0)
-        new_financials = read_landed_files(batch, "financials", columns=financial_cols) \
-            .where(F.col(spec.join_key).isNotNull())
+        parts = read_landed_kinds(batch, {"clients": client_cols, "financials": financial_cols})
+        new_clients = parts["clients"].where(F.col(spec.filter_column).isin(countries)) \
+            if countries else parts["clients"].limit(0)
+        new_financials = parts["financials"].where(F.col(spec.join_key).isNotNull())
         new_clients.write.mode("overwrite").parquet(_batch_folder(clients_state, batch_id))
         new_financials.write.mode("overwrite").parquet(_batch_folder(financials_state, batch_id))
         clients_so_far = session.read.parquet(clients_state)
