@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 from pyspark.testing import assertDataFrameEqual
 
 from ledgerweave.functions.columns import (drop_columns, rename_columns, renamed_names,
@@ -106,8 +107,6 @@ def test_hot_key_paths_equal_the_plain_join(spark):
 
 
 def test_hot_key_join_is_split_by_adaptive_execution(spark):
-    from pyspark.sql import functions as F
-
     # One key holds a third of the right side's rows.
     left = spark.range(0, 300).select(F.col("id"), F.lit("x").alias("name"))
     right = spark.range(0, 30000).select(
@@ -152,3 +151,41 @@ def test_join_keeps_left_order_with_key_in_the_middle(spark):
     out = join_on(left, right, "k")
     assert out.columns == ["p", "k", "q"]
     assert [tuple(r) for r in out.collect()] == [("x", 1, "y")]
+
+
+def test_broadcast_only_after_measuring(spark):
+    from ledgerweave.operators.joins import broadcast_if_small, measured_bytes
+
+    small = spark.createDataFrame([(1, "Netherlands")], "id long, country string")
+    assert 0 < measured_bytes(small) < 200
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).select(F.col("id"))
+        marked = big.join(broadcast_if_small(small), "id")
+        unmarked = big.join(broadcast_if_small(small, max_bytes=1), "id")
+        assert "BroadcastHashJoin" in marked._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in unmarked._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+
+
+def test_no_local_scratch_folder_on_a_cluster():
+    from ledgerweave.session import checkpoint_root
+
+    class Conf:
+        def get(self, key, default=None):
+            return default
+
+    class Context:
+        master = "yarn"
+
+        def getCheckpointDir(self):
+            return None
+
+    class Session:
+        conf = Conf()
+        sparkContext = Context()
+
+    with pytest.raises(RuntimeError):
+        checkpoint_root(Session())
