@@ -30,6 +30,16 @@ log = logging.getLogger("ledgerweave.collation")
 
 COLLATED_COLUMNS = ("client_identifier", "email", "country", "bitcoin_address",
                     "credit_card_type")
+# Share of the financial records from which a key is joined apart when the
+# session cannot split skewed joins itself.
+FALLBACK_HOT_KEY_SHARE = 0.05
+
+
+def adaptive_skew_join_enabled(df: DataFrame) -> bool:
+    """Whether the session splits skewed join partitions at run time."""
+    conf = df.sparkSession.conf
+    return (conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+            and conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true")
 
 
 def check_spec(spec: CollationSpec, clients: DataFrame, financials: DataFrame) -> None:
@@ -79,9 +89,13 @@ def collate_to_csv(clients: DataFrame, financials: DataFrame, out_path: str,
     only when the whole job succeeds, so a rerun after a failure leaves one
     complete output.  ``hot_key_share`` (for example 0.05) first finds the
     keys holding at least that share of the financial records and joins them
-    apart (see ``operators.joins``); leave it unset when adaptive execution
-    splits skewed joins.  Returns the collated DataFrame.
+    apart (see ``operators.joins``).  Left unset, it is used only when the
+    session cannot split skewed joins itself (adaptive execution or its skew
+    handling switched off), with ``FALLBACK_HOT_KEY_SHARE``.  Returns the
+    collated DataFrame.
     """
+    if hot_key_share is None and not adaptive_skew_join_enabled(financials):
+        hot_key_share = FALLBACK_HOT_KEY_SHARE
     hot = None
     if hot_key_share:
         hot = find_hot_keys(select_columns(financials, spec.financials_columns),

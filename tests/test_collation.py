@@ -157,3 +157,14 @@ def test_collation_job_logs_its_stage_counts(spark, clients, financials, scratch
     logged = " ".join(r.getMessage() for r in caplog.records)
     for stage, n in [("clients", 7), ("financials", 8), ("filtered", 4), ("joined", 3)]:
         assert f"collation stage {stage}: {n} rows" in logged
+
+
+def test_hot_keys_are_split_when_the_session_cannot(spark, clients, financials, scratch):
+    saved = spark.conf.get("spark.sql.adaptive.skewJoin.enabled")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    try:
+        out = collate_to_csv(clients, financials, os.path.join(scratch, "noskew"), COUNTRIES)
+        assert "Union" in out._jdf.queryExecution().analyzed().toString()
+        assert sorted(tuple(r) for r in out.collect()) == EXPECTED
+    finally:
+        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", saved)
