@@ -138,7 +138,9 @@ def collate_campaigns(clients: DataFrame, financials: DataFrame, campaigns: Data
     Each output row carries its ``campaign_id`` first.  Matching stays exact;
     a client row selected by two campaigns appears once under each.  The
     pairs table is as small as the campaign requests; it is broadcast after
-    its size is measured, so the clients are never shuffled to meet it.
+    its size is measured, so the clients are never shuffled to meet it.  As
+    in ``collate_to_csv``, hot keys are joined apart when the session cannot
+    split skewed joins itself.
     """
     check_spec(spec, clients, financials)
     kept_clients = select_columns(clients, spec.clients_columns)
@@ -148,7 +150,10 @@ def collate_campaigns(clients: DataFrame, financials: DataFrame, campaigns: Data
     audience = (kept_clients
                 .join(pairs, col(filter_col) == F.col("__value"), "inner")
                 .select("campaign_id", *[col(c) for c in kept_clients.columns]))
-    joined = join_on(audience, kept_financials, spec.join_key)
+    hot = None
+    if not adaptive_skew_join_enabled(financials):
+        hot = find_hot_keys(kept_financials, spec.join_key, FALLBACK_HOT_KEY_SHARE)
+    joined = join_on(audience, kept_financials, spec.join_key, hot_keys=hot)
     return drop_columns(rename_columns(joined, spec.renames), spec.drop_columns)
 
 

@@ -168,3 +168,14 @@ def test_hot_keys_are_split_when_the_session_cannot(spark, clients, financials,
         assert sorted(tuple(r) for r in out.collect()) == EXPECTED
     finally:
         spark.conf.set("spark.sql.adaptive.skewJoin.enabled", saved)
+
+
+def test_campaigns_without_adaptive_skew_handling(spark, clients, financials, campaigns):
+    expected = sorted(tuple(r) for r in collate_campaigns(clients, financials, campaigns).collect())
+    saved = spark.conf.get("spark.sql.adaptive.skewJoin.enabled")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    try:
+        got = sorted(tuple(r) for r in collate_campaigns(clients, financials, campaigns).collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", saved)
+    assert got == expected
