@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import drop_columns, rename_by_mapping, rename_columns, select_columns
 from ..operators.audit import collation_counts, join_fanout, key_profile, preview, unmatched_keys
 from ..operators.filters import filter_in, filter_where
-from ..operators.joins import join_on
+from ..operators.joins import find_hot_keys, join_on
 from ..session import work_folder
 from ..sources.csv import read_csv, write_csv
 from ..sources.landed import (header_report, load_reconciliation, malformed_report,
@@ -58,6 +58,14 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def _hot_keys_if_needed(financials: DataFrame) -> list | None:
+    """Hot financial ids to join apart, only when the session cannot split
+    skewed joins itself (see ``collation.collate_to_csv``)."""
+    if C.adaptive_skew_join_enabled(financials):
+        return None
+    return find_hot_keys(financials, "id", C.FALLBACK_HOT_KEY_SHARE)
+
+
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return (table(spark, tables_dir, "client_profiles"),
             table(spark, tables_dir, "client_financials"))
@@ -195,14 +203,15 @@ def filter_predicate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_clients_financials(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every kept client record paired with each of its financial records."""
     clients, financials = _inputs(spark, tables_dir)
-    return join_on(select_columns(clients, list(STANDARD_SPEC.clients_columns)),
-                   select_columns(financials, list(STANDARD_SPEC.financials_columns)), "id")
+    kept = select_columns(financials, list(STANDARD_SPEC.financials_columns))
+    return join_on(select_columns(clients, list(STANDARD_SPEC.clients_columns)), kept, "id",
+                   hot_keys=_hot_keys_if_needed(kept))
 
 
 def join_on_named_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both whole tables joined on the caller-named key ``id``."""
     clients, financials = _inputs(spark, tables_dir)
-    return join_on(clients, financials, "id")
+    return join_on(clients, financials, "id", hot_keys=_hot_keys_if_needed(financials))
 
 
 def rename_financial_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
