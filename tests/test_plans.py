@@ -104,3 +104,22 @@ def test_bucketed_inputs_join_without_a_shuffle(spark, sf001, scratch):
         assert extract.count() == jobs.marketing_extract(spark, sf001).count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+
+
+def test_command_line_collates_landed_lines(spark, scratch):
+    # Made-up landed files, one line per row; a financial id has leading zeros.
+    rows = [("clients/a.csv", 1, "id,first_name,last_name,email,country"),
+            ("clients/a.csv", 2, "7,Ann,Lee,a@x.test,Netherlands"),
+            ("clients/a.csv", 3, "8,Bo,Fox,b@x.test,France"),
+            ("financials/b.csv", 1, "id,cc_t,btc_a,cc_n"),
+            ("financials/b.csv", 2, "007,visa,w7,4111"),
+            ("financials/b.csv", 3, "8,jcb,w8,")]
+    lines_path = os.path.join(scratch, "lines")
+    spark.createDataFrame(rows, "file_name string, line_no long, line string") \
+        .write.parquet(lines_path)
+    out = os.path.join(scratch, "out")
+    cli.main(["collate-landed", "--lines", lines_path, "--out", out,
+              "--countries", "Netherlands", "United Kingdom"])
+    got = read_csv(spark, out, schema="client_identifier long, email string, country string, "
+                                      "bitcoin_address string, credit_card_type string").collect()
+    assert [tuple(r) for r in got] == [(7, "a@x.test", "Netherlands", "w7", "visa")]
