@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import neighbours, pieces, pii, secrets, simhash, toxicity, urls
+from . import decontamination, language, neighbours, pieces, pii, secrets, simhash, toxicity, urls
 
 #: A document is taken for toxic from this score on.
 TOXIC_SCORE = 0.7
@@ -82,3 +82,17 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by inner product."""
     vectors = _table(spark, tables_dir, "embeddings")
     return neighbours.search(vectors, vectors.where("vec_id % 20 = 0"), count=20)
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable every document is, by a model that never saw fold 1 of 5."""
+    docs = _table(spark, tables_dir, "documents")
+    return language.score_texts(docs, _fold(5) != 1).select(
+        "doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        "base_score", "score")
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, one row per document and item."""
+    return decontamination.find_leaks(_table(spark, tables_dir, "documents"),
+                                      _table(spark, tables_dir, "benchmark"))

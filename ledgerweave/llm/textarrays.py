@@ -21,6 +21,11 @@ SLICE_BYTES = 1 << 20
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+#: Letters and digits in lower case; every other ASCII byte separates words.
+FOLD = np.full(256, 0x20, dtype=np.uint8)
+for _byte in (*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)):
+    FOLD[_byte] = LOWER[_byte]
+
 #: Space and the control characters from tab to carriage return.
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True

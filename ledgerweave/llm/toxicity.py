@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .graph import saved
-from .textarrays import LOWER, column_types, span_hashes, text_slices, word_spans
+from .textarrays import FOLD, column_types, span_hashes, text_slices, word_spans
 
 BUCKET_BITS = 18
 GRAM_LENGTHS = (3, 4, 5)
@@ -40,11 +40,6 @@ PRIOR_DOCUMENTS = 10
 #: rest neutral; else one odd word could decide a short passage.
 LEAST_RUNS = 200
 
-#: Letters and digits in lower case; every other ASCII byte separates words.
-_FOLD = np.full(256, 0x20, dtype=np.uint8)
-for _byte in (*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)):
-    _FOLD[_byte] = LOWER[_byte]
-
 
 def passages(data: np.ndarray, offsets: np.ndarray, words: int = PASSAGE_WORDS):
     """Folded bytes with a space around every text; each passage's first byte
@@ -56,7 +51,7 @@ def passages(data: np.ndarray, offsets: np.ndarray, words: int = PASSAGE_WORDS):
     count = len(offsets) - 1
     text_of = np.repeat(np.arange(count), np.diff(offsets))
     folded = np.full(len(data) + count + 1, 0x20, dtype=np.uint8)
-    folded[np.arange(len(data)) + text_of + 1] = _FOLD[data]
+    folded[np.arange(len(data)) + text_of + 1] = FOLD[data]
     heads = offsets + np.arange(count + 1)
     opens, closes, _ = word_spans(folded, np.array([0, len(folded)]))
     codes = span_hashes(folded, opens, closes)
