@@ -209,6 +209,27 @@ def piece_digests(docs: DataFrame, model: bytes) -> DataFrame:
         + ", n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
+def _encode_batches(model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    encoder = PieceEncoder(model.value)
+    for part, texts in _slices(batches):
+        found = list(encoder.digest(texts))
+        ids = [np.array(ids.split(",") if ids else [], dtype=np.int32) for _, ids, _ in found]
+        yield pa.RecordBatch.from_arrays(
+            [part.column("doc_id"), pa.array([count for count, _, _ in found], pa.int64()),
+             pa.array(ids, pa.list_(pa.int32())),
+             pa.array([decoded == text for (_, _, decoded), text in zip(found, texts)])],
+            names=["doc_id", "n_tokens", "ids", "decoded_equal"])
+
+
+def encode(docs: DataFrame, model: bytes) -> DataFrame:
+    """``(doc_id, n_tokens, ids, decoded_equal)`` of every row of ``docs(doc_id,
+    text)``; the last tells whether decoding the ids gives the text back."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return docs.select("doc_id", "text").mapInArrow(
+        partial(_encode_batches, shared), column_types(docs, ["doc_id"])
+        + ", n_tokens long, ids array<int>, decoded_equal boolean")
+
+
 def _span_batches(model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder = PieceEncoder(model.value)
     kind = pa.list_(pa.struct([("id", pa.int32()), ("start", pa.int64()), ("end", pa.int64())]))

@@ -195,3 +195,22 @@ def redacted(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
         F.array_sort(spans), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add,
         lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.char_length(text)))))
+
+
+def redact(docs: DataFrame) -> DataFrame:
+    """``docs`` with personal data in ``text`` replaced by its kind in brackets.
+
+    ``n_chars``, where the frame has it, is counted anew for changed texts.
+    Only spans that the classifier added are looked up by id: rows that repeat
+    an id are taken for the same document, and in rows without an id only what
+    the patterns find is replaced.  Null texts stay null.
+    """
+    found = find_personal_data(docs.where("doc_id is not null"))
+    added = (found.where("size(added) > 0").groupBy("doc_id").agg(F.first("added").alias("_added")))
+    spans = F.concat(base_spans(F.coalesce("text", F.lit(""))), F.coalesce("_added", no_spans()))
+    changed = (docs.join(added, "doc_id", "left").withColumn("_spans", spans)
+               .withColumn("text", redacted(F.col("text"), F.col("_spans"))))
+    if "n_chars" in docs.columns:
+        changed = changed.withColumn("n_chars", F.when(F.size("_spans") == 0, F.col("n_chars")).otherwise(
+            F.char_length("text")).cast(docs.schema["n_chars"].dataType))
+    return changed.select(*docs.columns)

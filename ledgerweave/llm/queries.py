@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, language, neighbours, pieces, pii, secrets, simhash, toxicity, urls
+from . import decontamination, language, neighbours, pieces, pii, repeats, secrets, simhash, toxicity, urls
 
 #: A document is taken for toxic from this score on.
 TOXIC_SCORE = 0.7
@@ -96,3 +96,8 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain benchmark items, one row per document and item."""
     return decontamination.find_leaks(_table(spark, tables_dir, "documents"),
                                       _table(spark, tables_dir, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without long strings seen earlier."""
+    return repeats.without_repeats(_table(spark, tables_dir, "documents"))

@@ -232,14 +232,18 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) ->
     return ToxicityModel(weights, *fit_scale(margins, marks))
 
 
+def text_scores(data: np.ndarray, offsets: np.ndarray, model: ToxicityModel) -> np.ndarray:
+    """The score of each text's most toxic passage."""
+    folded, starts, first = passages(data, offsets)
+    margins = np.maximum.reduceat(passage_margins(folded, starts, model.weights), first[:-1])
+    return 1 / (1 + np.exp(-np.clip(model.slope * margins + model.offset, -30, 30)))
+
+
 def _score_batches(model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    weights, slope, offset = model.value
     for rows, data, offsets in text_slices(batches):
-        folded, starts, first = passages(data, offsets)
-        margins = np.maximum.reduceat(passage_margins(folded, starts, weights), first[:-1])
-        scores = 1 / (1 + np.exp(-np.clip(slope * margins + offset, -30, 30)))
-        yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(scores)],
-                                         names=["doc_id", "score"])
+        yield pa.RecordBatch.from_arrays(
+            [rows.column("doc_id"), pa.array(text_scores(data, offsets, model.value))],
+            names=["doc_id", "score"])
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -251,3 +255,14 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return docs.select("doc_id", "text").mapInArrow(
         partial(_score_batches, shared), column_types(docs, ["doc_id"]) + ", score double")
+
+
+def _keep_batches(model, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, data, offsets in text_slices(batches):
+        yield rows.filter(pa.array(text_scores(data, offsets, model.value) < threshold))
+
+
+def keep_below(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
+    """The rows of ``docs`` that score below a threshold, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return docs.mapInArrow(partial(_keep_batches, shared, threshold), docs.schema)
