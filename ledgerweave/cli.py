@@ -34,6 +34,8 @@ def main(argv: list[str] | None = None) -> None:
                        help="join keys holding at least this share of the financial "
                             "records apart from the rest (for sessions without adaptive "
                             "skew handling)")
+    files.add_argument("--single-file", action="store_true",
+                       help="write one CSV file, through one task")
     landed = commands.add_parser("collate-landed", help="collate landed files kept as lines")
     landed.add_argument("--lines", required=True, help="Parquet table of client landed lines")
     landed.add_argument("--financial-lines", help="Parquet table of financial landed lines "
@@ -47,7 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "collate":
         collate_csv_files(spark, args.clients, args.financials, args.out, args.countries,
                           infer_schema=args.infer_schema, hot_key_share=args.hot_key_share,
-                          multi_line=args.multi_line)
+                          multi_line=args.multi_line, single_file=args.single_file)
     else:
         lines = spark.read.parquet(args.lines)
         fin = spark.read.parquet(args.financial_lines) if args.financial_lines else None

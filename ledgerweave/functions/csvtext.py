@@ -5,9 +5,8 @@ built-in Spark expressions (regular expressions and higher-order array
 functions), so parsing stays in the JVM and inside whole-stage code
 generation; no Python runs per row.
 
-Each function exists in two forms: ``*_sql`` returns Spark SQL expression
-text over another expression's text, and the plain form returns a
-``Column`` over a column name.  Building an expression from text costs one
+The functions return Spark SQL expression text over another expression's
+text.  Building an expression from text costs one
 call into the JVM, where nesting ``pyspark.sql.functions`` calls costs one
 per node, which matters when plans are built per micro-batch.
 
@@ -18,16 +17,18 @@ line breaks.  Spaces around fields are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from .names import quote
-
 # One field preceded by its separator: a quoted field (any run of non-quote
 # characters and doubled quotes between quotes, plus whatever follows up to
 # the next separator) or a plain field.  The record is prefixed with a comma,
 # so every match consumes its separator and empty fields are never skipped.
-FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*"[^,]*|[^,]*)'
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
+# Whether a line ends inside a quoted field, which its line break then
+# belongs to: when it starts outside one, and when it starts inside one.  A
+# quote opens a field only at the field's start.  The quantifiers are
+# possessive, so long values cost no recursion.
+_OPEN_FIELD = r'(?:(?:"[^"]*+(?:""[^"]*+)*+"[^,]*+|[^",][^,]*+)?+,)*+"[^"]*+(?:""[^"]*+)*+'
+OPENS_PATTERN = f"^{_OPEN_FIELD}$"
+STAYS_OPEN_PATTERN = rf'^[^"]*+(?:""[^"]*+)*+(?:"[^,]*+,{_OPEN_FIELD})?+$'
 BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -58,23 +59,3 @@ def is_long_sql(value: str) -> str:
 def parse_long_sql(value: str) -> str:
     """ASCII digits as a 64-bit integer (``00712`` is 712); anything else is null."""
     return f"CASE WHEN {is_long_sql(value)} THEN try_cast({value} AS BIGINT) END"
-
-
-def quote_count(name: str) -> Column:
-    return F.expr(quote_count_sql(quote(name)))
-
-
-def fields(name: str) -> Column:
-    return F.expr(fields_sql(quote(name)))
-
-
-def strip_bom(name: str) -> Column:
-    return F.expr(strip_bom_sql(quote(name)))
-
-
-def is_long(name: str) -> Column:
-    return F.expr(is_long_sql(quote(name)))
-
-
-def parse_long(name: str) -> Column:
-    return F.expr(parse_long_sql(quote(name)))

@@ -94,6 +94,7 @@ def collate_to_csv(clients: DataFrame, financials: DataFrame, out_path: str,
     handling switched off), with ``FALLBACK_HOT_KEY_SHARE``.  Returns the
     collated DataFrame.
     """
+    check_output_path(out_path, [clients, financials])
     if hot_key_share is None and not adaptive_skew_join_enabled(financials):
         hot_key_share = FALLBACK_HOT_KEY_SHARE
     hot = None
@@ -239,7 +240,8 @@ def write_campaign_extracts(clients: DataFrame, financials: DataFrame, campaigns
     check_output_path(out_root, [clients, financials, campaigns])
     rows = collate_campaigns(clients, financials, campaigns, spec)
     seen = Observation("campaigns_written")
-    (rows.observe(seen, F.collect_set("campaign_id").alias("ids"))
+    # Rebalancing makes the file count follow each campaign's size.
+    (rows.observe(seen, F.collect_set("campaign_id").alias("ids")).hint("rebalance", "campaign_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("campaign_id").options(**WRITE_OPTIONS).csv(out_root))
     # Campaign requests are configuration (one row per request), so their

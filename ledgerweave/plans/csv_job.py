@@ -47,7 +47,7 @@ def collate_csv_files(spark: SparkSession, clients_path: str, financials_path: s
                       out_path: str, countries: Iterable | None,
                       spec: CollationSpec = STANDARD_SPEC, infer_schema: bool = False,
                       clients_schema: str | None = None, financials_schema: str | None = None,
-                      single_file: bool = True, hot_key_share: float | None = None,
+                      single_file: bool = False, hot_key_share: float | None = None,
                       multi_line: bool = False) -> DataFrame:
     """Collate two CSV inputs into a CSV output folder and return the result.
 
@@ -58,8 +58,7 @@ def collate_csv_files(spark: SparkSession, clients_path: str, financials_path: s
     better parsed from their lines, see ``sources.landed``).
     ``hot_key_share`` joins the keys holding at least that share of the
     financial records apart from the rest (see ``collate_to_csv``).
-    ``single_file=True`` writes one part file, a single hand-off file; set
-    it to False for large results.
+    ``single_file=True`` writes one part file for hand-off, through one task.
     """
     clients = read_csv(spark, clients_path, schema=clients_schema,
                        infer_schema=infer_schema, multi_line=multi_line)

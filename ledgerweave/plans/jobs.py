@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import drop_columns, rename_by_mapping, rename_columns, select_columns
+from ..functions.names import col as quoted
 from ..operators.audit import collation_counts, join_fanout, key_profile, preview, unmatched_keys
 from ..operators.filters import filter_in, filter_where
 from ..operators.joins import find_hot_keys, join_on
@@ -120,29 +121,25 @@ def collate_standard_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collate_by_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every valid stored spec run against the first campaign's countries.
+    """Every valid stored spec run for every campaign's country list.
 
     Each spec keeps, filters, joins, renames and drops differently, so the
-    results differ in columns; they are reported as one row per spec and
-    output row with the row packed into a JSON object, next to the spec id.
-    Invalid specs are skipped (``validate_collation_specs`` says why).
+    results differ in columns; they are reported as one row per spec,
+    campaign and output row, with the row packed into a JSON object that
+    keeps its nulls.  Invalid specs are skipped (``validate_collation_specs``
+    says why); without a valid one there are no rows.
     """
     clients, financials = _inputs(spark, tables_dir)
-    specs = table(spark, tables_dir, "collation_specs")
-    first = (table(spark, tables_dir, "campaign_targets").orderBy("requested_at", "campaign_id")
-             .select("countries").limit(1).collect())
-    countries = first[0]["countries"] if first else []
-    parts = []
-    for row in specs.orderBy("spec_id").collect():
+    campaigns = table(spark, tables_dir, "campaign_targets")
+    out = spark.createDataFrame([], "spec_id bigint, campaign_id bigint, row string")
+    for row in table(spark, tables_dir, "collation_specs").orderBy("spec_id").collect():
         spec = C.CollationSpec.from_dict(row.asDict(recursive=True))
         if spec.problems(clients.columns, financials.columns):
             continue
-        result = C.collate(clients, financials, countries, spec)
-        parts.append(result.select(F.lit(spec.spec_id).cast("bigint").alias("spec_id"),
-                                   F.to_json(F.struct(*result.columns)).alias("row")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
+        result = C.collate_campaigns(clients, financials, campaigns, spec)
+        packed = F.struct(*[quoted(name) for name in result.columns if name != "campaign_id"])
+        out = out.union(result.select(F.lit(spec.spec_id).cast("bigint"), "campaign_id",
+                                      F.to_json(packed, {"ignoreNullFields": "false"})))
     return out
 
 
@@ -162,6 +159,17 @@ def collate_all_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      work_folder(spark, "collate_all_campaigns"))
 
 
+def campaign_extract_folders(spark: SparkSession, tables_dir: str,
+                             out_root: str | None = None) -> DataFrame:
+    """Every campaign's extract written to a CSV folder of its own under
+    ``out_root`` (a fresh folder if omitted), and all folders read back."""
+    out_root = out_root or work_folder(spark, "campaign_extract_folders")
+    clients, financials = _inputs(spark, tables_dir)
+    C.write_campaign_extracts(clients, financials, table(spark, tables_dir, "campaign_targets"), out_root)
+    rows = read_csv(spark, out_root, schema=f"{COLLATED_SCHEMA}, campaign_id BIGINT", multi_line=True)
+    return rows.select("campaign_id", *C.COLLATED_COLUMNS)
+
+
 def campaign_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audience and extract size of every campaign before anything is written."""
     clients, financials = _inputs(spark, tables_dir)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
-from ..sources.csv import write_csv
+from ..sources.csv import check_output_path, write_csv
 from ..sources.landed import read_landed_files, read_landed_kinds
 from .collation import collate, log_stage_counts
 from .spec import STANDARD_SPEC, CollationSpec
@@ -38,6 +38,8 @@ def collate_landed(clients_lines: DataFrame, out_path: str, countries: Iterable
     """
     client_cols = list(spec.clients_columns or ("id", "email", "country"))
     financial_cols = list(spec.financials_columns or ("id", "btc_a", "cc_t"))
+    check_output_path(out_path, [clients_lines] if financials_lines is None
+                      else [clients_lines, financials_lines])
     checkpoint_root(clients_lines.sparkSession)
     if financials_lines is None or financials_lines is clients_lines:
         # One table holds both kinds: parse it once and checkpoint both

@@ -72,9 +72,10 @@ class CollationSpec:
 
     def kept(self, client_columns: Sequence[str], financial_columns: Sequence[str]
              ) -> tuple[list[str], list[str]]:
-        """The kept column names of each input (all columns for an empty list)."""
-        return (list(self.clients_columns or client_columns),
-                list(self.financials_columns or financial_columns))
+        """The kept column names of each input (all columns for an empty list).
+        A null name is an empty one, which no input has."""
+        return ([name or "" for name in self.clients_columns or client_columns],
+                [name or "" for name in self.financials_columns or financial_columns])
 
     def problems(self, client_columns: Sequence[str], financial_columns: Sequence[str]
                  ) -> list[str]:

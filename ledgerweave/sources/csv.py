@@ -16,12 +16,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Sequence
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import select_columns
+from ..functions.names import col
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -67,13 +69,21 @@ def read_csv(spark: SparkSession, path: str | Sequence[str],
     return select_columns(reader.csv(paths), columns)
 
 
-def _local_path(path: str) -> str:
-    parsed = urlparse(path)
-    return os.path.normpath(parsed.path if parsed.scheme in ("", "file") else path)
+def _place(name: str) -> tuple[str, str, str]:
+    """Scheme, host and plain path of a qualified file name."""
+    parsed = urlparse(name)
+    path = unquote(parsed.path)
+    scheme = parsed.scheme or "file"
+    return scheme, parsed.netloc, os.path.realpath(path) if scheme == "file" else os.path.normpath(path)
 
 
-def _scheme(path: str) -> str:
-    return urlparse(path).scheme or "file"
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme, host and folder that Hadoop would give it,
+    URI-encoded like the names of input files."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.makeQualified(target).toUri().toString()
 
 
 def _input_files(df: DataFrame) -> list[str]:
@@ -90,20 +100,24 @@ def _input_files(df: DataFrame) -> list[str]:
         return list(df.inputFiles())
 
 
-def check_output_path(out_path: str, inputs: Iterable[DataFrame]) -> None:
+def check_output_path(out_path: str, inputs: Iterable[DataFrame | str],
+                      spark: SparkSession | None = None) -> None:
     """Refuse an output folder that is, or holds, a file of any input.
 
-    Overwriting such a folder would delete the data being read.  Input files
-    come from each DataFrame's file listing, so no job runs.
+    Overwriting such a folder would delete the data being read.  Inputs are
+    DataFrames, whose file listing needs no job, or (with ``spark``) folders,
+    which must not lie in the output folder nor it in them.
     """
-    out = _local_path(out_path)
-    out_scheme = _scheme(out_path)
-    for df in inputs:
-        for name in _input_files(df):
-            if _scheme(name) != out_scheme:
-                continue
-            source = _local_path(name)
-            if source == out or source.startswith(out.rstrip("/") + "/"):
+    inputs = list(inputs)
+    spark = spark or next(df.sparkSession for df in inputs if isinstance(df, DataFrame))
+    out = _place(_qualified(spark, out_path))
+    for source in inputs:
+        folder = isinstance(source, str)
+        names = [_qualified(spark, source)] if folder else _input_files(source)
+        for name in names:
+            place = _place(name)
+            inside = lambda inner, outer: inner == outer or inner.startswith(outer.rstrip("/") + "/")
+            if place[:2] == out[:2] and (inside(place[2], out[2]) or folder and inside(out[2], place[2])):
                 raise ValueError(f"output folder {out_path} holds the input {name}")
 
 
@@ -123,4 +137,9 @@ def write_csv(df: DataFrame, out_path: str, single_file: bool = False,
         # repartition, not coalesce: coalesce(1) would also run the upstream
         # join in a single task.
         df = df.repartition(1)
+    if len(df.columns) == 1:
+        # A null alone on its line would be an empty line, which readers skip;
+        # a quoted empty field reads back as null.
+        df = df.select(F.coalesce(col(df.columns[0]).cast("string"), F.lit("")).alias(df.columns[0]))
+        options = {"emptyValue": '""', **options}
     df.write.mode(mode).options(**WRITE_OPTIONS).options(**options).csv(out_path)

@@ -33,7 +33,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.csvtext import (fields_sql, is_long_sql, parse_long_sql, quote_count_sql,
+from ..functions.csvtext import (OPENS_PATTERN, STAYS_OPEN_PATTERN, fields_sql, is_long_sql, parse_long_sql, quote_count_sql,
                                  strip_bom_sql)
 
 # Columns of a landed-lines table.
@@ -50,31 +50,49 @@ def _kind(file_name: Column) -> Column:
 
 
 # Records of landed files, as one statement over the lines (``{lines}``).
-# ``base`` and ``local`` scan each chunk of each file in line order: the quote
-# parity before every line and the last and first record start seen so far,
-# for either parity at the chunk's first line.  ``chunks`` summarises every
-# chunk; ``chunk_states`` scans the chunks of each file to learn each chunk's
-# real starting parity, the last record start before it, and the file's first
-# record (its header).  ``states`` joins the two; ``single`` keeps the records
-# that start and end on one line and ``multi`` groups the lines of the rest.
+# Each line maps "starts outside quotes" and "starts inside" to how it ends.
+# ``turns`` to ``parity`` chain these maps in line order within each chunk: a
+# line that ends the same way from both starts settles what follows, and lines
+# that turn one into the other are counted.  The ``_even`` columns hold for a
+# chunk that starts outside quotes, the ``_odd`` ones for one that starts
+# inside.  ``chunks`` summarises every chunk; ``chunk_states`` chains the chunks
+# of each file to learn each chunk's real start, the last record start before
+# it, and the file's first record (its header).  ``states`` joins the two;
+# ``single`` keeps the records that start and end on one line and ``multi``
+# groups the lines of the rest.
 RECORDS_SQL = r"""
 WITH base AS (
   SELECT file_name, line_no, line,
-         length(line) - length(translate(line, '"', '')) AS q,
+         CAST(instr(line, '"') > 0 AND line RLIKE '{opens}' AS INT) AS from_outside,
+         CAST(instr(line, '"') = 0 OR line RLIKE '{stays_open}' AS INT) AS from_inside,
          CAST(floor(line_no / :chunk_lines) AS BIGINT) AS chunk
   FROM {lines}
 ),
-parity AS (
+turns AS (
   SELECT *,
-         coalesce(sum(q) OVER (PARTITION BY file_name, chunk ORDER BY line_no
-                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) % 2
-           AS local_before
+         coalesce(sum(CAST(from_outside > from_inside AS INT)) OVER before, 0) % 2 AS turned
   FROM base
+  WINDOW before AS (PARTITION BY file_name, chunk ORDER BY line_no
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+settled AS (
+  SELECT *,
+         last_value(CASE WHEN from_outside = from_inside THEN (from_outside + turned) % 2 END)
+           IGNORE NULLS OVER (PARTITION BY file_name, chunk ORDER BY line_no
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS known
+  FROM turns
+),
+parity AS (
+  SELECT *, (coalesce(known, 0) + turned) % 2 AS before_even,
+         (coalesce(known, 1) + turned) % 2 AS before_odd
+  FROM settled
 ),
 starts AS (
   SELECT *,
-         CASE WHEN line <> '' AND local_before = 0 THEN line_no END AS start_even,
-         CASE WHEN line <> '' AND local_before = 1 THEN line_no END AS start_odd
+         CASE WHEN before_even = 0 THEN from_outside ELSE from_inside END AS after_even,
+         CASE WHEN before_odd = 0 THEN from_outside ELSE from_inside END AS after_odd,
+         CASE WHEN line <> '' AND before_even = 0 THEN line_no END AS start_even,
+         CASE WHEN line <> '' AND before_odd = 0 THEN line_no END AS start_odd
   FROM parity
 ),
 local AS (
@@ -86,19 +104,28 @@ local AS (
                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 ),
 chunks AS (
-  SELECT file_name, chunk, sum(q) % 2 AS chunk_q,
+  SELECT file_name, chunk, max_by(after_even, line_no) AS from_outside,
+         max_by(after_odd, line_no) AS from_inside,
          max(start_even) AS last_even, max(start_odd) AS last_odd,
          min(start_even) AS first_even, min(start_odd) AS first_odd,
          min_by(line, start_even) AS first_even_text, min_by(line, start_odd) AS first_odd_text
   FROM local
   GROUP BY file_name, chunk
 ),
+chunk_turns AS (
+  SELECT *,
+         coalesce(sum(CAST(from_outside > from_inside AS INT)) OVER before, 0) % 2 AS turned
+  FROM chunks
+  WINDOW before AS (PARTITION BY file_name ORDER BY chunk
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
 entries AS (
   SELECT *,
-         coalesce(sum(chunk_q) OVER (PARTITION BY file_name ORDER BY chunk
-                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) % 2
+         (coalesce(last_value(CASE WHEN from_outside = from_inside THEN (from_outside + turned) % 2 END)
+           IGNORE NULLS OVER (PARTITION BY file_name ORDER BY chunk
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + turned) % 2
            AS entry
-  FROM chunks
+  FROM chunk_turns
 ),
 owned AS (
   SELECT file_name, chunk, entry,
@@ -117,8 +144,8 @@ chunk_states AS (
 ),
 states AS (
   SELECT l.file_name, l.line_no, l.line,
-         (l.local_before + c.entry) % 2 = 1 AS inside,
-         (l.local_before + c.entry + l.q) % 2 = 1 AS ends_inside,
+         CASE WHEN c.entry = 0 THEN l.before_even ELSE l.before_odd END = 1 AS inside,
+         CASE WHEN c.entry = 0 THEN l.after_even ELSE l.after_odd END = 1 AS ends_inside,
          coalesce(CASE WHEN c.entry = 0 THEN l.run_even ELSE l.run_odd END, c.carry) AS record_line,
          c.header_line, c.header_text
   FROM local l JOIN chunk_states c ON l.file_name = c.file_name AND l.chunk = c.chunk
@@ -154,8 +181,12 @@ def landed_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
     starts and ends on one line -- nearly all -- needs no grouping; only the
     lines of multi-line records are grouped by their first line.
     """
+    patterns = {"{opens}": OPENS_PATTERN, "{stays_open}": STAYS_OPEN_PATTERN}
+    statement = RECORDS_SQL
+    for name, pattern in patterns.items():
+        statement = statement.replace(name, pattern)
     return lines.sparkSession.sql(
-        RECORDS_SQL, args={"chunk_lines": int(chunk_lines)},
+        statement, args={"chunk_lines": int(chunk_lines)},
         lines=lines.select("file_name", "line_no", "line"))
 
 

@@ -17,13 +17,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.columns import select_columns
-from ..functions.names import col, require
-from ..operators.filters import filter_in
 from ..plans.collation import collate
 from ..plans.spec import STANDARD_SPEC, CollationSpec
 from ..sources.csv import WRITE_OPTIONS, check_output_path, read_csv
@@ -47,24 +43,6 @@ def financial_stream(spark: SparkSession, source_dir: str,
     return reader.parquet(source_dir)
 
 
-def partitioned_audience(clients: DataFrame, countries: Iterable | None,
-                         spec: CollationSpec = STANDARD_SPEC,
-                         partitions: int | None = None) -> DataFrame:
-    """The static side of the stream join, computed once.
-
-    The kept and filtered clients are hash-partitioned by the join key and
-    persisted (memory, spilling to disk; lost blocks are recomputed from the
-    table).  Micro-batches run without adaptive execution, so without this
-    every batch would rescan and reshuffle the whole client side; with it,
-    only each batch's new financial records are shuffled to meet it.
-    """
-    audience = filter_in(select_columns(clients, spec.clients_columns), spec.filter_column,
-                         countries)
-    key = require(audience, spec.join_key, "join key")
-    n = partitions or int(clients.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return audience.repartition(n, col(key)).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def start_financials_collation(spark: SparkSession, source_dir: str, clients: DataFrame,
                                out_dir: str, checkpoint_dir: str,
                                countries: Iterable | None,
@@ -75,15 +53,13 @@ def start_financials_collation(spark: SparkSession, source_dir: str, clients: Da
 
     ``available_now=True`` processes everything that has arrived and stops
     (a scheduled incremental run); ``False`` keeps running and picks up new
-    files every few seconds.  The client side is cached for the session
-    (see ``partitioned_audience``).
+    files every few seconds.  Nothing is cached: a restart joins the clients
+    that are there by then.
     """
-    check_output_path(out_dir, [clients])
-    if out_dir.rstrip("/") == source_dir.rstrip("/") or source_dir.startswith(out_dir.rstrip("/") + "/"):
-        raise ValueError(f"output folder {out_dir} holds the input {source_dir}")
+    check_output_path(out_dir, [clients, source_dir], spark)
     countries = list(countries or [])
     stream = financial_stream(spark, source_dir, max_files_per_trigger)
-    result = collate(partitioned_audience(clients, countries, spec), stream, countries, spec)
+    result = collate(clients, stream, countries, spec)
     writer = (result.writeStream.format("csv").options(**WRITE_OPTIONS)
               .option("checkpointLocation", checkpoint_dir)
               .outputMode("append"))

@@ -9,6 +9,8 @@ from collections import Counter, defaultdict
 import duckdb
 import pytest
 
+from ledgerweave.sources.landed import parsed_records
+
 from ledgerweave.sources.landed import (header_report, landed_records, malformed_report,
                                         read_landed_files)
 
@@ -226,3 +228,15 @@ def test_landed_stage_counts_match_brute_force(spark, data_root, folder):
            jobs.landed_collation_stage_counts(spark, os.path.join(data_root, folder)).collect()}
     assert got == {"clients": sum(clients.values()), "financials": sum(typed["financials"].values()),
                    "filtered": filtered, "joined": joined}
+
+
+@pytest.mark.parametrize("chunk_lines", [2, 3, 1000])
+def test_quotes_follow_the_csv_rule(spark, chunk_lines):
+    """Made-up records: quotes inside plain fields, and a value of many quotes."""
+    import csv
+    text = ('id,first_name,last_name,email,country\n1,Ann 5" x,b,c,d\n2,"two\nlines, ""x""",b,c,d\n'
+            '3,a"b"c",d,e,f\n4,"",b,"x\n\ny",d\n5,b,c,d"e,"' + '""' * 50_000 + '"\n6,a,b,c,d')
+    lines = spark.createDataFrame([("clients/a.csv", n, line) for n, line in enumerate(text.split("\n"), 1)],
+                                  "file_name string, line_no long, line string")
+    found = [row["values"] for row in parsed_records(lines, chunk_lines=chunk_lines).orderBy("line_no").collect()]
+    assert found == list(csv.reader(text.splitlines(keepends=True)))[1:]

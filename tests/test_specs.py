@@ -74,22 +74,28 @@ def test_spec_runs_match_sql(spark, sf001):
     for name in ("client_profiles", "client_financials"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM "
                     f"read_parquet('{os.path.join(sf001, name + '.parquet')}')")
+    con.execute(f"CREATE VIEW requests AS SELECT DISTINCT campaign_id, country FROM (SELECT campaign_id, "
+                f"unnest(countries) AS country FROM read_parquet('{os.path.join(sf001, 'campaign_targets.parquet')}'))")
     rows = jobs.collate_by_spec(spark, sf001).collect()
     by_spec = {}
     for row in rows:
-        by_spec.setdefault(row.spec_id, Counter())[tuple(json.loads(row.row).items())] += 1
-    countries = "('Netherlands', 'United Kingdom')"
+        by_spec.setdefault(row.spec_id, Counter())[row.campaign_id, *json.loads(row.row).items()] += 1
     # Spec 1: the standard collation; spec 7: first names with card types and amounts.
     wanted = {
-        1: f"SELECT c.id AS client_identifier, c.email, c.country, f.btc_a AS bitcoin_address, "
+        1: f"SELECT r.campaign_id, c.id AS client_identifier, c.email, c.country, f.btc_a AS bitcoin_address, "
            f"f.cc_t AS credit_card_type FROM client_profiles c JOIN client_financials f "
-           f"ON c.id = f.id WHERE c.country IN {countries}",
-        7: f"SELECT c.id, c.first_name, c.country, f.cc_t, f.amount FROM client_profiles c "
-           f"JOIN client_financials f ON c.id = f.id WHERE c.country IN {countries}",
+           f"ON c.id = f.id JOIN requests r ON r.country = c.country",
+        7: f"SELECT r.campaign_id, c.id, c.first_name, c.country, f.cc_t, f.amount FROM client_profiles c "
+           f"JOIN client_financials f ON c.id = f.id JOIN requests r ON r.country = c.country",
     }
     for spec_id, sql in wanted.items():
         rel = con.sql(sql)
         expected = Counter(
-            tuple((k, v) for k, v in zip(rel.columns, r) if v is not None) for r in rel.fetchall())
+            (r[0], *zip(rel.columns[1:], r[1:])) for r in rel.fetchall())
         assert by_spec[spec_id] == expected
     assert set(by_spec) == {1, 2, 3, 4, 7}
+
+
+def test_a_null_column_name_is_a_reported_problem():
+    spec = CollationSpec(clients_columns=("id", None, "country"))
+    assert "unknown_client_column" in spec.problems(["id", "country"], ["id", "btc_a", "cc_t"])
