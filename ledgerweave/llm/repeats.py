@@ -34,7 +34,7 @@ WINDOW = 100
 GRAM = 32
 RUN_WINDOWS = 4096
 FILTER_BITS = 1 << 28
-GROUP_BYTES = 4_000_000
+GROUP_BYTES = 1_000_000
 
 
 def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
