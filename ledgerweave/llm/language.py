@@ -149,7 +149,7 @@ def _gradient_batches(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             used = rows[order[heads]]
             slope[used] += np.add.reduceat((seen - expected)[order], heads)
             curve[used] += np.add.reduceat((expected * (1 - chance))[order], heads)
-    yield pa.RecordBatch.from_arrays([pa.array([slope.tobytes()]), pa.array([curve.tobytes()])],
+    yield pa.RecordBatch.from_arrays([pa.array([slope.astype(np.float32).tobytes()]), pa.array([curve.astype(np.float32).tobytes()])],
                                      names=["slope", "curve"])
 
 
@@ -159,11 +159,11 @@ def train_classes(triples: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
     weights = np.zeros((1 + 2 * CLASSES + HASHED_PAIRS, CLASSES))
     for _ in range(rounds):
         shared = spark.sparkContext.broadcast(weights)
-        parts = triples.mapInArrow(partial(_gradient_batches, shared), "slope binary, curve binary").toLocalIterator()
+        parts = triples.mapInArrow(partial(_gradient_batches, shared), "slope binary, curve binary").collect()
         slope, curve = np.zeros(weights.shape), np.zeros(weights.shape)
         for part in parts:
-            slope += np.frombuffer(part.slope).reshape(weights.shape)
-            curve += np.frombuffer(part.curve).reshape(weights.shape)
+            slope += np.frombuffer(part.slope, np.float32).reshape(weights.shape)
+            curve += np.frombuffer(part.curve, np.float32).reshape(weights.shape)
         # Four features are on at a time, so each takes a quarter of the step.
         weights = weights + np.clip((slope - 0.1 * weights) / (curve + 1.0), -4, 4) / 4
         shared.unpersist()
