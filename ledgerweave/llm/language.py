@@ -32,7 +32,7 @@ CLASSES = 128
 FREQUENT_WORDS = 62
 END_CLASS, START_CLASS = 62, 63
 END = np.uint64(0x656E64)
-HASHED_PAIRS = 4096
+HASHED_PAIRS = 1024
 HEAD_SHARE = 5e-7
 ROUNDS = 8
 #: The table of class triples is bounded, and so is the number of its parts.
