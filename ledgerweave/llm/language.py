@@ -33,6 +33,8 @@ FREQUENT_WORDS = 62
 END_CLASS, START_CLASS = 62, 63
 END = np.uint64(0x656E64)
 HASHED_PAIRS = 1024
+#: Rows of the weight table: bias, last class, skipped class, hashed pair.
+FEATURES = 1 + 2 * CLASSES + HASHED_PAIRS
 HEAD_SHARE = 5e-7
 ROUNDS = 8
 #: The table of class triples is bounded, and so is the number of its parts.
@@ -125,6 +127,29 @@ def class_chances(weights: np.ndarray, context: np.ndarray) -> np.ndarray:
     return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
 
+def _gradient_rows(slope: np.ndarray, curve: np.ndarray) -> pa.RecordBatch:
+    """The rows of a gradient that aren't zero, one per feature."""
+    used = np.flatnonzero(curve.any(axis=1))
+    packed = [pa.array([row.tobytes() for row in part[used].astype(np.float32)], pa.binary())
+              for part in (slope, curve)]
+    return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *packed], names=["feature", "slope", "curve"])
+
+
+def _add_gradient(slope: np.ndarray, curve: np.ndarray, rows: pa.RecordBatch) -> None:
+    used = rows.column("feature").to_numpy()
+    for total, name in ((slope, "slope"), (curve, "curve")):
+        np.add.at(total, used, np.frombuffer(b"".join(rows.column(name).to_pylist()), np.float32)
+                  .reshape(-1, CLASSES))
+
+
+def _sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the gradients of all tasks for the features dealt to this one."""
+    slope, curve = np.zeros((FEATURES, CLASSES)), np.zeros((FEATURES, CLASSES))
+    for batch in batches:
+        _add_gradient(slope, curve, batch)
+    yield _gradient_rows(slope, curve)
+
+
 def _gradient_batches(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slope and curvature of the log-likelihood of this task's contexts."""
     columns = [(b.column("context").to_numpy(), b.column("class").to_numpy(), b.column("n").to_numpy())
@@ -149,21 +174,25 @@ def _gradient_batches(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             used = rows[order[heads]]
             slope[used] += np.add.reduceat((seen - expected)[order], heads)
             curve[used] += np.add.reduceat((expected * (1 - chance))[order], heads)
-    yield pa.RecordBatch.from_arrays([pa.array([slope.astype(np.float32).tobytes()]), pa.array([curve.astype(np.float32).tobytes()])],
-                                     names=["slope", "curve"])
+    yield _gradient_rows(slope, curve)
 
 
 def train_classes(triples: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
-    """Fit the weights to ``triples(context, class, n)`` by diagonal Newton steps."""
+    """Fit the weights to ``triples(context, class, n)`` by diagonal Newton steps.
+
+    The tasks' gradients are summed by feature before they are collected, so
+    the driver gets one gradient a round, however many tasks there are.
+    """
     spark = triples.sparkSession
-    weights = np.zeros((1 + 2 * CLASSES + HASHED_PAIRS, CLASSES))
+    gradient = "feature int, slope binary, curve binary"
+    weights = np.zeros((FEATURES, CLASSES))
     for _ in range(rounds):
         shared = spark.sparkContext.broadcast(weights)
-        parts = triples.mapInArrow(partial(_gradient_batches, shared), "slope binary, curve binary").collect()
+        parts = (triples.mapInArrow(partial(_gradient_batches, shared), gradient)
+                 .repartition(GRADIENT_PARTS, "feature").mapInArrow(_sum_batches, gradient).toArrow())
         slope, curve = np.zeros(weights.shape), np.zeros(weights.shape)
-        for part in parts:
-            slope += np.frombuffer(part.slope, np.float32).reshape(weights.shape)
-            curve += np.frombuffer(part.curve, np.float32).reshape(weights.shape)
+        for part in parts.to_batches():
+            _add_gradient(slope, curve, part)
         # Four features are on at a time, so each takes a quarter of the step.
         weights = weights + np.clip((slope - 0.1 * weights) / (curve + 1.0), -4, 4) / 4
         shared.unpersist()
@@ -244,8 +273,10 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     head = counts.where(F.col("n") >= F.lit(max(total["n"] * HEAD_SHARE, 1))).select("word", "n").toPandas()
     head_words = head.word.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(head_words)
+    chances = np.concatenate([(class_chances(weights, part) / np.log(10)).astype(np.float32)
+                              for part in np.split(np.arange(CLASSES ** 2), CLASSES)])
     model = spark.sparkContext.broadcast(Model(
-        classes, (class_chances(weights, np.arange(CLASSES ** 2)) / np.log(10)).astype(np.float32),
+        classes, chances,
         np.log10(members + 0.5 * (words + 1)), head_words[order],
         np.log10(head.n.to_numpy(np.float64) + 0.5)[order]))
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
