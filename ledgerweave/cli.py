@@ -15,17 +15,20 @@ from __future__ import annotations
 import argparse
 import logging
 
+from pyspark.sql import SparkSession
+
 from .plans.csv_job import collate_csv_files
 from .plans.landed_job import collate_landed
 from .session import build_session
 
 
-def main(argv: list[str] | None = None) -> None:
+def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or one with the tuned settings."""
     parser = argparse.ArgumentParser(prog="ledgerweave", description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(dest="command", required=True)
     files = commands.add_parser("collate", help="collate a client CSV and a financial CSV")
-    files.add_argument("--clients", required=True, help="client CSV file or folder")
-    files.add_argument("--financials", required=True, help="financial CSV file or folder")
+    files.add_argument("--clients", "--clients_file", required=True, help="client CSV file or folder")
+    files.add_argument("--financials", "--financials_file", required=True, help="financial CSV file or folder")
     files.add_argument("--infer-schema", action="store_true",
                        help="infer column types from the data (extra pass)")
     files.add_argument("--multi-line", action="store_true",
@@ -45,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
         sub.add_argument("--countries", nargs="*", default=[], help="countries to keep")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
-    spark = build_session()
+    spark = spark or build_session()
     if args.command == "collate":
         collate_csv_files(spark, args.clients, args.financials, args.out, args.countries,
                           infer_schema=args.infer_schema, hot_key_share=args.hot_key_share,

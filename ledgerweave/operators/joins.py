@@ -10,8 +10,8 @@ partition into several tasks at run time and replicates the matching slice of
 the other side, which is the cheapest fix because it needs no extra pass.
 ``join_on(..., hot_keys=[...])`` is the explicit alternative for sessions
 without adaptive skew handling: the rows of the named keys are joined apart
-from the rest, the small side of them broadcast once its row count is
-checked, or salted across many tasks when it is too large to broadcast.
+from the rest, the small side of them broadcast once its size is
+measured, or salted across many tasks when it is too large to broadcast.
 """
 
 from __future__ import annotations
@@ -25,13 +25,10 @@ from pyspark.sql import types as T
 
 from ..functions.names import col, duplicates, require
 
-# Largest number of rows of the small side that is broadcast for hot keys.
-MAX_BROADCAST_ROWS = 2_000_000
 # Number of tasks a hot key is spread over when its small side is too big
 # to broadcast.
 DEFAULT_SALT_BUCKETS = 64
-# Largest measured size, in bytes, of a side that ``broadcast_if_small``
-# broadcasts.
+# Largest measured size, in bytes, of a side that is broadcast.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
@@ -98,8 +95,7 @@ def join_on(left: DataFrame, right: DataFrame, key: str = "id",
     # an inner join.
     cold = _plain_join(left.where(~col(left_key).isin(hot)),
                        right.where(~col(right_key).isin(hot)), left_key, right_key)
-    small_rows = left_hot.count()
-    if small_rows <= MAX_BROADCAST_ROWS:
+    if measured_bytes(left_hot) <= MAX_BROADCAST_BYTES:
         warm = _plain_join(F.broadcast(left_hot), right_hot, left_key, right_key)
     else:
         warm = salted_join(left_hot, right_hot, left_key, right_key, salt_buckets)
@@ -110,11 +106,13 @@ def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
                 buckets: int) -> DataFrame:
     """Join spreading each key over ``buckets`` tasks.
 
-    Right rows get a salt from a hash of their whole content (stable when a
-    task is retried); left rows are copied once per salt value.
+    Right rows are dealt out by their position in the input, so rows that are
+    equal spread too.  A retried task gives the same positions when ``right``
+    comes from files; checkpoint other inputs first.  Left rows are copied
+    once per salt value.
     """
     buckets = max(1, int(buckets))
-    salt = F.pmod(F.xxhash64(*[col(c) for c in right.columns]), F.lit(buckets))
+    salt = F.monotonically_increasing_id() % buckets
     right_salted = right.withColumn("__salt", salt.cast("int"))
     left_salted = left.withColumn(
         "__salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))

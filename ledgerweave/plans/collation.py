@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import drop_columns, rename_columns, select_columns
 from ..functions.names import col, require
-from ..operators.audit import collation_counts
+from ..operators.audit import collation_counts, preview
 from ..operators.filters import filter_in
 from ..operators.joins import broadcast_if_small, find_hot_keys, join_on
 from ..sources.csv import WRITE_OPTIONS, check_output_path, write_csv
@@ -30,9 +30,15 @@ log = logging.getLogger("ledgerweave.collation")
 
 COLLATED_COLUMNS = ("client_identifier", "email", "country", "bitcoin_address",
                     "credit_card_type")
-# Share of the financial records from which a key is joined apart when the
-# session cannot split skewed joins itself.
-FALLBACK_HOT_KEY_SHARE = 0.05
+# Without adaptive skew handling, a key is joined apart from so many average
+# shuffle partitions on.
+HOT_KEY_PARTITIONS = 4
+
+
+def fallback_hot_key_share(df: DataFrame) -> float:
+    """Share of the rows from which a key would swell its shuffle partition."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(0.05, HOT_KEY_PARTITIONS / partitions)
 
 
 def adaptive_skew_join_enabled(df: DataFrame) -> bool:
@@ -66,6 +72,23 @@ def collate(clients: DataFrame, financials: DataFrame, countries: Iterable | Non
     return drop_columns(rename_columns(joined, spec.renames), spec.drop_columns)
 
 
+def preview_collation(clients: DataFrame, financials: DataFrame, countries: Iterable | None,
+                      n: int = 20, ordered: bool = True, spec: CollationSpec = STANDARD_SPEC) -> DataFrame:
+    """Up to ``n`` rows of the collation; with ``ordered`` the first ones by all
+    columns, which needs the join key to be the first column kept.
+
+    Each matching key gives at least one row, so the ``n`` lowest keys hold
+    the rows wanted.  They are found from distinct keys alone, and only their
+    records are joined.
+    """
+    ckey, fkey = require(clients, spec.join_key, "join key"), require(financials, spec.join_key, "join key")
+    keys = filter_in(clients, spec.filter_column, countries).select(col(ckey).alias("k")).distinct().join(
+        financials.select(col(fkey).alias("k")).distinct(), "k", "left_semi")
+    few = [row.k for row in (keys.orderBy("k") if ordered else keys).limit(n).collect()]
+    rows = collate(clients.where(col(ckey).isin(few)), financials.where(col(fkey).isin(few)), countries, spec)
+    return preview(rows, n, order_by=rows.columns if ordered else None)
+
+
 def log_stage_counts(clients: DataFrame, financials: DataFrame, countries: Iterable | None,
                      spec: CollationSpec = STANDARD_SPEC) -> dict[str, int]:
     """Log the four stage counts, computed in one aggregate job, and return them."""
@@ -91,12 +114,12 @@ def collate_to_csv(clients: DataFrame, financials: DataFrame, out_path: str,
     keys holding at least that share of the financial records and joins them
     apart (see ``operators.joins``).  Left unset, it is used only when the
     session cannot split skewed joins itself (adaptive execution or its skew
-    handling switched off), with ``FALLBACK_HOT_KEY_SHARE``.  Returns the
+    handling switched off), with ``fallback_hot_key_share``.  Returns the
     collated DataFrame.
     """
     check_output_path(out_path, [clients, financials])
     if hot_key_share is None and not adaptive_skew_join_enabled(financials):
-        hot_key_share = FALLBACK_HOT_KEY_SHARE
+        hot_key_share = fallback_hot_key_share(financials)
     hot = None
     if hot_key_share:
         hot = find_hot_keys(select_columns(financials, spec.financials_columns),
@@ -153,7 +176,7 @@ def collate_campaigns(clients: DataFrame, financials: DataFrame, campaigns: Data
                 .select("campaign_id", *[col(c) for c in kept_clients.columns]))
     hot = None
     if not adaptive_skew_join_enabled(financials):
-        hot = find_hot_keys(kept_financials, spec.join_key, FALLBACK_HOT_KEY_SHARE)
+        hot = find_hot_keys(kept_financials, spec.join_key, fallback_hot_key_share(financials))
     joined = join_on(audience, kept_financials, spec.join_key, hot_keys=hot)
     return drop_columns(rename_columns(joined, spec.renames), spec.drop_columns)
 

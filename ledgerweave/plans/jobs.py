@@ -11,12 +11,14 @@ rows themselves, since reading CSV back turns empty strings into nulls.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import drop_columns, rename_by_mapping, rename_columns, select_columns
 from ..functions.names import col as quoted
-from ..operators.audit import collation_counts, join_fanout, key_profile, preview, unmatched_keys
+from ..operators.audit import collation_counts, join_fanout, key_profile, unmatched_keys
 from ..operators.filters import filter_in, filter_where
 from ..operators.joins import find_hot_keys, join_on
 from ..session import work_folder
@@ -24,10 +26,14 @@ from ..sources.csv import read_csv, write_csv
 from ..sources.landed import (header_report, load_reconciliation, malformed_report,
                                read_landed_files, read_landed_kinds)
 from . import collation as C
+from .audience import mailing_list, missed_spellings
+from .client_table import refresh_clients
 from .landed_job import collate_landed
 from .spec import MARKETING_COUNTRIES, STANDARD_SPEC, load_spec
 from .validation import validate_specs
 
+log = logging.getLogger("ledgerweave.jobs")
+
 CLIENT_SCHEMA = ("id BIGINT, first_name STRING, last_name STRING, email STRING, country STRING, "
                  "phone STRING, postal_address STRING, exported_at TIMESTAMP_NTZ")
 COLLATED_SCHEMA = ("client_identifier BIGINT, email STRING, country STRING, "
@@ -64,7 +70,7 @@ def _hot_keys_if_needed(financials: DataFrame) -> list | None:
     skewed joins itself (see ``collation.collate_to_csv``)."""
     if C.adaptive_skew_join_enabled(financials):
         return None
-    return find_hot_keys(financials, "id", C.FALLBACK_HOT_KEY_SHARE)
+    return find_hot_keys(financials, "id", C.fallback_hot_key_share(financials))
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -78,7 +84,7 @@ def marketing_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """E-mails and countries of Dutch and British clients with their wallet
     addresses and card types: the standard collation, as a lazy plan."""
     clients, financials = _inputs(spark, tables_dir)
-    return C.collate(clients, financials, MARKETING_COUNTRIES)
+    return C.collate(clients, financials, MARKETING_COUNTRIES, hot_keys=_hot_keys_if_needed(financials))
 
 
 def collate_marketing_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,12 +105,12 @@ def collation_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_collated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first twenty rows of the extract in a repeatable order."""
-    return preview(marketing_extract(spark, tables_dir), 20, order_by=list(C.COLLATED_COLUMNS))
+    return C.preview_collation(*_inputs(spark, tables_dir), MARKETING_COUNTRIES)
 
 
 def preview_any(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Any twenty rows of the extract, cheaply, without printing them."""
-    return preview(marketing_extract(spark, tables_dir), 20)
+    return C.preview_collation(*_inputs(spark, tables_dir), MARKETING_COUNTRIES, ordered=False)
 
 
 def collate_standard_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,6 +188,16 @@ def approx_campaign_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.campaign_reach(clients, financials, table(spark, tables_dir, "campaign_targets"))
 
 
+def campaign_mailing_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whom to mail in each campaign, with card types and number of wallets."""
+    return mailing_list(*_inputs(spark, tables_dir), table(spark, tables_dir, "campaign_targets"))
+
+
+def missed_country_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients each campaign misses only by how their country is typed."""
+    return missed_spellings(*_inputs(spark, tables_dir), table(spark, tables_dir, "campaign_targets"))
+
+
 # -- single operators ---------------------------------------------------------
 
 def select_client_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,7 +305,7 @@ def export_collated_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The marketing extract written as CSV by the executors, read back."""
     clients, financials = _inputs(spark, tables_dir)
     out = work_folder(spark, "export_collated_csv")
-    result = C.collate(clients, financials, MARKETING_COUNTRIES)
+    result = marketing_extract(spark, tables_dir)
     write_csv(result, out, guard_inputs=[clients, financials])
     return read_csv(spark, out, schema=COLLATED_SCHEMA, multi_line=True)
 
@@ -298,7 +314,7 @@ def export_collated_single_file(spark: SparkSession, tables_dir: str) -> DataFra
     """The marketing extract as exactly one CSV file with one header, read back."""
     clients, financials = _inputs(spark, tables_dir)
     out = work_folder(spark, "export_collated_single_file")
-    result = C.collate(clients, financials, MARKETING_COUNTRIES)
+    result = marketing_extract(spark, tables_dir)
     write_csv(result, out, single_file=True, guard_inputs=[clients, financials])
     return read_csv(spark, out, schema=COLLATED_SCHEMA, multi_line=True)
 
@@ -360,6 +376,18 @@ def landed_collation_stage_counts(spark: SparkSession, tables_dir: str) -> DataF
     return collation_counts(parts["clients"], parts["financials"], MARKETING_COUNTRIES)
 
 
+def refresh_client_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current record of every client, from the client table and the landed
+    client files.  Quarantined records stay out; their report is written as
+    Parquet to a fresh folder, which is logged."""
+    clients, _ = _inputs(spark, tables_dir)
+    lines = _lines(spark, tables_dir)
+    report = work_folder(spark, "refresh_client_table")
+    malformed_report(lines.where(F.col("file_name").startswith("clients/"))).write.parquet(report)
+    log.info("quarantined client records are listed in %s", report)
+    return refresh_clients(clients, lines)
+
+
 def landed_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: data records, quarantined records and loaded records."""
     return load_reconciliation(_lines(spark, tables_dir))

@@ -320,6 +320,14 @@ def malformed_report(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -
             .where(F.col("problem").isNotNull()))
 
 
+def clean_records(lines: DataFrame, kind: str, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Typed records of ``kind`` that ``malformed_report`` doesn't list, with
+    their file name and first line number."""
+    records = parsed_records(lines, kind + "/", chunk_lines)
+    clean = records.where(F.expr(f"NOT exists({_problems_sql()}, p -> p IS NOT NULL)"))
+    return typed_records(clean, EXPECTED_COLUMNS[kind])
+
+
 def load_reconciliation(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Per landed client or financial file: data records, records with at
     least one quarantine problem, and records loaded by the typed reader.

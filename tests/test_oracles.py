@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from ledgerweave.plans import jobs
+from ledgerweave.plans.audience import MAILING_LIST_SQL, MISSED_SPELLINGS_SQL
 from ledgerweave.plans.oracles import ORACLES
 
 JOBS = {
@@ -55,6 +56,17 @@ def tables(request, data_root):
     return folder, con
 
 
+@pytest.mark.parametrize("job, statement", [(jobs.campaign_mailing_list, MAILING_LIST_SQL),
+                                            (jobs.missed_country_spellings, MISSED_SPELLINGS_SQL)])
+def test_audience_matches_sql(spark, tables, job, statement):
+    folder, con = tables
+    relation = con.sql(statement)
+    found = job(spark, folder)
+    assert found.columns == list(relation.columns)
+    want = Counter(tuple(_norm(v) for v in row) for row in relation.fetchall())
+    assert want and Counter(tuple(_norm(v) for v in row) for row in found.collect()) == want
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql(spark, tables, name):
     folder, con = tables
