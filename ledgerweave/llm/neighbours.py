@@ -34,6 +34,8 @@ GRAPH_NEIGHBOURS = 10
 HIDDEN = 128
 TARGET_RECALL = 0.95
 BLOCK_QUERIES = 8192
+#: Rows packed by one task, so that blocks are as large however finely the input is split.
+TASK_ROWS = 65536
 HELD_ROWS = 2_000_000
 
 
@@ -236,11 +238,12 @@ def search(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFrame
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").toPandas()
     if not len(sample):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    router = spark.sparkContext.broadcast(fit(np.stack(sample.embedding.to_numpy()), rows.count()))
+    size = rows.count()
+    router = spark.sparkContext.broadcast(fit(np.stack(sample.embedding.to_numpy()), size))
     packed = "part int, ids binary, vectors binary"
-    blocks = rows.mapInArrow(partial(_pack_batches, router, False), packed)
+    blocks = rows.coalesce(-(-size // TASK_ROWS)).mapInArrow(partial(_pack_batches, router, False), packed)
     few = max(1, -(-asked.count() // BLOCK_QUERIES))
-    questions = (asked.repartition(few, "vec_id").mapInArrow(partial(_pack_batches, router, True), packed)
+    questions = (asked.coalesce(few).mapInArrow(partial(_pack_batches, router, True), packed)
                  .select("part", F.col("ids").alias("queries"), F.col("vectors").alias("asked")))
     found = blocks.join(questions, "part").select("queries", "asked", "ids", "vectors").mapInArrow(
         partial(_rank_batches, count), "query_id long, vec_id long, score double")
