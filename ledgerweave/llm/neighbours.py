@@ -29,13 +29,16 @@ from pyspark.sql import functions as F
 from .graph import saved
 
 SAMPLE_ROWS = 8192
-PART_ROWS = 1000
+#: At most so many parts, each learned from at least ``PART_SAMPLE`` sampled vectors.  The
+#: number doesn't follow the index's size, so the candidates of a query don't either.
+MAX_PARTS = 32
+PART_SAMPLE = 200
 GRAPH_NEIGHBOURS = 10
 HIDDEN = 128
 TARGET_RECALL = 0.95
 BLOCK_QUERIES = 8192
 #: Rows packed by one task, so that blocks are as large however finely the input is split.
-TASK_ROWS = 65536
+TASK_ROWS = 16384
 HELD_ROWS = 2_000_000
 
 
@@ -122,12 +125,12 @@ def train_router(vectors: np.ndarray, targets: np.ndarray, epochs: int = 40, bat
     return Router(*weights)
 
 
-def fit(sample: np.ndarray, rows: int) -> Router:
-    """Fit partitions of about ``PART_ROWS`` of the index's ``rows`` each."""
+def fit(sample: np.ndarray) -> Router:
+    """Fit as many parts as the distinct vectors of the sample can teach."""
     vectors = np.unique(sample, axis=0)
     vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     parts = 1
-    while 2 * parts * PART_ROWS <= rows and 2 * parts * 4 * GRAPH_NEIGHBOURS <= len(vectors):
+    while 2 * parts <= MAX_PARTS and 2 * parts * PART_SAMPLE <= len(vectors):
         parts *= 2
     if parts == 1:
         return Router(np.zeros((sample.shape[1] + 1, HIDDEN)), np.zeros((HIDDEN + sample.shape[1] + 1, 1)))
@@ -239,7 +242,7 @@ def search(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFrame
     if not len(sample):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     size = rows.count()
-    router = spark.sparkContext.broadcast(fit(np.stack(sample.embedding.to_numpy()), size))
+    router = spark.sparkContext.broadcast(fit(np.stack(sample.embedding.to_numpy())))
     packed = "part int, ids binary, vectors binary"
     blocks = rows.coalesce(-(-size // TASK_ROWS)).mapInArrow(partial(_pack_batches, router, False), packed)
     few = max(1, -(-asked.count() // BLOCK_QUERIES))
