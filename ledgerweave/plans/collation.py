@@ -72,6 +72,17 @@ def collate(clients: DataFrame, financials: DataFrame, countries: Iterable | Non
     return drop_columns(rename_columns(joined, spec.renames), spec.drop_columns)
 
 
+def collate_evenly(clients: DataFrame, financials: DataFrame, countries: Iterable | None,
+                   spec: CollationSpec = STANDARD_SPEC) -> DataFrame:
+    """``collate``, with hot keys joined apart where the session can't split
+    skewed joins itself.  Finding them reads the financial keys once more."""
+    hot = None
+    if not adaptive_skew_join_enabled(clients):
+        hot = find_hot_keys(select_columns(financials, spec.financials_columns),
+                            spec.join_key, fallback_hot_key_share(financials))
+    return collate(clients, financials, countries, spec, hot_keys=hot)
+
+
 def preview_collation(clients: DataFrame, financials: DataFrame, countries: Iterable | None,
                       n: int = 20, ordered: bool = True, spec: CollationSpec = STANDARD_SPEC) -> DataFrame:
     """Up to ``n`` rows of the collation; with ``ordered`` the first ones by all
@@ -112,19 +123,16 @@ def collate_to_csv(clients: DataFrame, financials: DataFrame, out_path: str,
     only when the whole job succeeds, so a rerun after a failure leaves one
     complete output.  ``hot_key_share`` (for example 0.05) first finds the
     keys holding at least that share of the financial records and joins them
-    apart (see ``operators.joins``).  Left unset, it is used only when the
-    session cannot split skewed joins itself (adaptive execution or its skew
-    handling switched off), with ``fallback_hot_key_share``.  Returns the
-    collated DataFrame.
+    apart (see ``operators.joins``).  Left unset, ``collate_evenly`` decides.
+    Returns the collated DataFrame.
     """
     check_output_path(out_path, [clients, financials])
-    if hot_key_share is None and not adaptive_skew_join_enabled(financials):
-        hot_key_share = fallback_hot_key_share(financials)
-    hot = None
     if hot_key_share:
         hot = find_hot_keys(select_columns(financials, spec.financials_columns),
                             spec.join_key, hot_key_share)
-    result = collate(clients, financials, countries, spec, hot_keys=hot)
+        result = collate(clients, financials, countries, spec, hot_keys=hot)
+    else:
+        result = collate_evenly(clients, financials, countries, spec)
     if log_counts:
         log_stage_counts(clients, financials, countries, spec)
     write_csv(result, out_path, single_file=single_file, guard_inputs=[clients, financials])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 from ..sources.csv import check_output_path, write_csv
 from ..sources.landed import read_landed_files, read_landed_kinds
-from .collation import collate, log_stage_counts
+from .collation import collate_evenly, log_stage_counts
 from .spec import STANDARD_SPEC, CollationSpec
 
 log = logging.getLogger("ledgerweave.landed")
@@ -60,6 +60,6 @@ def collate_landed(clients_lines: DataFrame, out_path: str, countries: Iterable
             .checkpoint(eager=True)
     countries = list(countries or [])
     log_stage_counts(clients, financials, countries, spec)
-    result = collate(clients, financials, countries, spec)
+    result = collate_evenly(clients, financials, countries, spec)
     write_csv(result, out_path, single_file=False, guard_inputs=[clients_lines, financials_lines])
     return result

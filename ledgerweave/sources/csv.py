@@ -4,7 +4,8 @@ The dialect: comma separator, ``"`` quoting with inner quotes doubled,
 surrounding spaces kept, null written as an empty field, a header line, and
 timestamps to the microsecond.  Reading in the same dialect with
 ``multi_line=True`` restores values that hold commas, quotes or line breaks;
-an empty string and a null both come back as null.
+an empty string and a null both come back as null, unless the ``KEEP_EMPTY``
+options are added.
 
 Writes are distributed: every task writes its own part file and Spark's
 commit protocol publishes them together, so nothing passes through the
@@ -41,6 +42,10 @@ DIALECT = {
 }
 
 WRITE_OPTIONS = {**DIALECT, "header": "true", "emptyValue": ""}
+# Added to both, these keep empty strings apart from nulls: written as ``""``,
+# and read back so, since no value equals the marker that stands for null.
+KEEP_EMPTY_WRITE = {"emptyValue": '""'}
+KEEP_EMPTY_READ = {"emptyValue": "", "nullValue": "\0"}
 
 
 def read_csv(spark: SparkSession, path: str | Sequence[str],

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.joins import broadcast_if_small
-from ..plans.collation import collate
+from ..plans.collation import collate_evenly
 from ..plans.spec import STANDARD_SPEC, CollationSpec
 from ..sources.csv import WRITE_OPTIONS, read_csv
 from ..sources.landed import EXPECTED_COLUMNS, read_landed_files, read_landed_kinds
@@ -41,11 +41,11 @@ def landed_line_stream(spark: SparkSession, source_dir: str,
     return reader.parquet(source_dir)
 
 
-def _batch_folder(root: str, batch_id: int) -> str:
+def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def _start(stream: DataFrame, step, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+def start_batches(stream: DataFrame, step, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime="10 seconds")
@@ -65,10 +65,10 @@ def start_landed_loader(spark: SparkSession, source_dir: str, out_dir: str, chec
     def load(batch: DataFrame, batch_id: int) -> None:
         lines = batch.where(F.col("file_name").startswith(prefix))
         read_landed_files(lines, kind).write.mode("overwrite").parquet(
-            _batch_folder(out_dir, batch_id))
+            batch_folder(out_dir, batch_id))
 
     stream = landed_line_stream(spark, source_dir, max_files_per_trigger)
-    return _start(stream, load, checkpoint_dir, available_now)
+    return start_batches(stream, load, checkpoint_dir, available_now)
 
 
 def read_loaded(spark: SparkSession, out_dir: str, kind: str = "clients") -> DataFrame:
@@ -107,8 +107,8 @@ def start_landed_collation(spark: SparkSession, source_dir: str, state_dir: str,
         new_clients = parts["clients"].where(F.col(spec.filter_column).isin(countries)) \
             if countries else parts["clients"].limit(0)
         new_financials = parts["financials"].where(F.col(spec.join_key).isNotNull())
-        new_clients.write.mode("overwrite").parquet(_batch_folder(clients_state, batch_id))
-        new_financials.write.mode("overwrite").parquet(_batch_folder(financials_state, batch_id))
+        new_clients.write.mode("overwrite").parquet(batch_folder(clients_state, batch_id))
+        new_financials.write.mode("overwrite").parquet(batch_folder(financials_state, batch_id))
         clients_so_far = session.read.parquet(clients_state)
         financials_so_far = session.read.parquet(financials_state)
         # A batch's own records are few: broadcast them (after measuring) so
@@ -119,12 +119,12 @@ def start_landed_collation(spark: SparkSession, source_dir: str, state_dir: str,
         new_f = broadcast_if_small(
             financials_so_far.where(F.col("batch_id") == batch_id).drop("batch_id"))
         upto_f = financials_so_far.where(F.col("batch_id") <= batch_id).drop("batch_id")
-        delta = collate(new_c, upto_f, countries, spec).unionByName(
-            collate(old_c, new_f, countries, spec))
-        delta.write.mode("overwrite").options(**WRITE_OPTIONS).csv(_batch_folder(out_dir, batch_id))
+        delta = collate_evenly(new_c, upto_f, countries, spec).unionByName(
+            collate_evenly(old_c, new_f, countries, spec))
+        delta.write.mode("overwrite").options(**WRITE_OPTIONS).csv(batch_folder(out_dir, batch_id))
 
     stream = landed_line_stream(spark, source_dir, max_files_per_trigger)
-    return _start(stream, step, checkpoint_dir, available_now)
+    return start_batches(stream, step, checkpoint_dir, available_now)
 
 
 def read_collated_batches(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -53,6 +53,29 @@ def test_financial_stream_resumes_without_loss_or_doubles(spark, scratch):
     assert sum(_multiset(expected).values()) == 7
 
 
+def test_financial_stream_joins_clients_that_arrive_while_it_runs(spark, scratch):
+    source, table, out, checkpoint = (os.path.join(scratch, n) for n in ("in", "clients", "out", "cp"))
+    os.makedirs(source)
+    schema = "id long, email string, country string"
+    spark.createDataFrame([(1, "", "Netherlands")], schema).write.parquet(table)
+    opened = []
+
+    def clients(session):
+        opened.append(1)
+        if len(opened) == 3:  # the first call checks the paths, the second is batch 0
+            session.createDataFrame([(2, None, "Netherlands")], schema).write.mode("append").parquet(table)
+        return session.read.parquet(table)
+
+    for number, rows in enumerate([[(1, "w1", "visa", 0)] * 40, [(1, "", None, 0), (2, "w2", "", 0)]]):
+        _financial_file(source, f"{number}.parquet", rows)
+        os.utime(os.path.join(source, f"{number}.parquet"), (1_700_000_000 + number,) * 2)
+    start_financials_collation(spark, source, clients, out, checkpoint, COUNTRIES,
+                               max_files_per_trigger=1).awaitTermination()
+    assert _multiset(read_collated_output(spark, out)) == {
+        (1, "", "Netherlands", "w1", "visa"): 40, (1, "", "Netherlands", "", None): 1,
+        (2, None, "Netherlands", "w2", ""): 1}
+
+
 # Made-up landed files; the financial file lands before the client file
 # that matches it, and one client record spans two lines.
 CLIENT_FILE = ["id,first_name,last_name,email,country",
