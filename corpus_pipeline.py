@@ -45,8 +45,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``(doc_id, n_tokens, ids, decoded_equal)`` of every document; null and
-    empty texts have no tokens."""
+    """``(doc_id, n_tokens, ids, bounds, decoded_equal)`` of every document, with
+    the bytes each token covers; null and empty texts have no tokens."""
     return pieces.encode(docs, queries.piece_model())
 
 

@@ -3,11 +3,12 @@
 Text is normalised by the character map compiled into the model: at each
 position the longest prefix the map knows is replaced, and every byte of the
 result remembers the source bytes it came from.  The model's pieces are then
-found in the normalised text and projected back over that alignment.
+found in the normalised text and projected back over that alignment, so every
+encoding comes with the source bytes of its pieces.
 
 In models that split at white space no piece has a space mark after another
 character, so the text can be encoded one space-led segment at a time.  A
-corpus repeats its segments, so each task keeps the encoding of those it has
+corpus repeats its segments, so each task keeps the ids of those it has
 used lately (about ``KEPT_SEGMENTS``) and asks the sentencepiece library for new ones.
 """
 
@@ -16,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import partial
 
@@ -71,10 +73,9 @@ class PieceEncoder:
         rules = proto.normalizer_spec
         self.map = CharacterMap(rules.precompiled_charsmap)
         self.prefix, self.squeeze = rules.add_dummy_prefix, rules.remove_extra_whitespaces
-        self.plain = self.prefix and not self.squeeze and not self.map.units
         self.splits = not any(MARK in piece.piece.lstrip(MARK) for piece in proto.pieces)
-        self.sizes = [1 if piece.type == piece.BYTE else len(piece.piece.encode())
-                      for piece in proto.pieces]
+        self.sizes = np.array([1 if piece.type == piece.BYTE else len(piece.piece.encode())
+                               for piece in proto.pieces], dtype=np.int64)
         self.reader = sentencepiece.SentencePieceProcessor(model_proto=model)
         # The same vocabulary for text that is normalised already.
         rules.precompiled_charsmap, rules.add_dummy_prefix = b"", False
@@ -82,15 +83,17 @@ class PieceEncoder:
         self.segments = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
         self.leads = [piece.piece.startswith(MARK) for piece in proto.pieces]
         self.anchor = self.segments.encode("a")
-        # Comma-joined ids by segment, and the decoded text where it isn't
-        # the segment itself after a space.
-        self.kept: dict[str, str] = {}
-        self.aged: dict[str, str] = {}
+        # Ids by segment, as the bytes of 32-bit numbers, and the decoded text
+        # where it isn't the segment itself after a space.
+        self.kept: dict[str, bytes] = {}
+        self.aged: dict[str, bytes] = {}
         self.changed: dict[str, str] = {}
 
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """The normalised text and, for each of its UTF-8 bytes and its end,
         the source byte where the characters behind it begin."""
+        if not self.map.units and not self.squeeze:
+            return self._mark_spaces(text)
         source, out, origin = text.encode(), [], []
         mark = MARK.encode()
         at, after_space = 0, self.squeeze
@@ -117,17 +120,46 @@ class PieceEncoder:
             joined, origin = mark + joined, [origin[0]] * len(mark) + origin
         return joined.decode(), np.array([*origin, len(source)], dtype=np.int64)
 
+    def _mark_spaces(self, text: str) -> tuple[str, np.ndarray]:
+        """``normalise`` for an empty map, which changes nothing but spaces."""
+        source = np.frombuffer(text.encode(), np.uint8)
+        heads = np.maximum.accumulate(np.where(source & 0xC0 != 0x80, np.arange(len(source)), 0))
+        origin = np.repeat(heads, np.where(source == 0x20, len(MARK.encode()), 1))
+        lead = MARK if text and self.prefix else ""
+        return lead + text.replace(" ", MARK), np.concatenate(
+            (np.zeros(len(lead.encode()), np.int64), origin, [len(source)]))
+
     def _cut(self, normalised: str) -> list[str]:
         return _MARKED.findall(normalised) if self.splits else [normalised] if normalised else []
 
-    def spans(self, text: str) -> list[tuple[int, int, int]]:
-        """``(id, first source byte, end)`` of every piece.  Where several pieces
-        spell one character, the last one has its bytes; the added leading mark
-        has none."""
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, str]:
+        """Ids, piece bounds and decoded text.
+
+        Piece ``i`` covers the source bytes from ``bounds[i]`` to ``bounds[i + 1]``.
+        Where several pieces spell one character, the last one has its bytes;
+        the added leading mark has none.
+        """
         normalised, origin = self.normalise(text)
-        ids = [i for part in self.segments.encode(self._cut(normalised), num_threads=1) for i in part]
-        ends = np.cumsum([0, *(self.sizes[i] for i in ids)], dtype=np.int64)
-        return list(zip(ids, origin[ends[:-1]].tolist(), origin[ends[1:]].tolist()))
+        if self.splits and self.prefix and normalised:
+            parts = (normalised[1:].split(MARK) if MARK + MARK not in normalised
+                     else [part[1:] for part in self._cut(normalised)])
+            self._learn(set(parts))
+            ids = np.frombuffer(b"".join(map(self.kept.__getitem__, parts)), np.int32)
+            if self.changed and not self.changed.keys().isdisjoint(parts):
+                decoded = "".join([self.changed.get(part, " " + part) for part in parts])[1:]
+            else:
+                decoded = " ".join(parts)
+        else:
+            ids = np.array([i for part in self.segments.encode(self._cut(normalised), num_threads=1)
+                            for i in part], dtype=np.int32)
+            decoded = self.reader.decode(ids.tolist())
+        ends = np.concatenate(([0], np.cumsum(self.sizes[ids])))
+        return ids, origin[ends], decoded
+
+    def spans(self, text: str) -> list[tuple[int, int, int]]:
+        """``(id, first source byte, end)`` of every piece."""
+        ids, bounds, _ = self.encode(text)
+        return list(zip(ids.tolist(), bounds[:-1].tolist(), bounds[1:].tolist()))
 
     def _learn(self, parts: set[str]) -> None:
         """Encode and decode the segments not kept yet; a key lacks its first mark."""
@@ -142,7 +174,7 @@ class PieceEncoder:
                 (marked if MARK in part or not part else plain).append(part)
         for part in marked:
             ids = self.segments.encode(MARK + part)
-            self.kept[part] = ",".join(map(str, ids))
+            self.kept[part] = array("i", ids).tobytes()
             if self.segments.decode([*self.anchor, *ids])[1:] != " " + part:
                 self.changed[part] = self.segments.decode([*self.anchor, *ids])[1:]
         # Plain segments have one mark each, at their start, so a run of them
@@ -152,36 +184,12 @@ class PieceEncoder:
             ids = self.segments.encode(MARK + MARK.join(some))
             surfaces = self.segments.decode([*self.anchor, *ids]).split(" ")[1:]
             heads = [place for place, i in enumerate(ids) if self.leads[i]]
-            self.kept.update(zip(some, [",".join(map(str, ids[first:end])) for first, end in
+            self.kept.update(zip(some, [array("i", ids[first:end]).tobytes() for first, end in
                                         zip(heads, [*heads[1:], len(ids)])], strict=True))
             if surfaces != some:
                 self.changed.update((part, " " + surface) for part, surface in
                                     zip(some, surfaces, strict=True) if part != surface)
 
-    def digest(self, texts: list[str]) -> Iterator[tuple[int, str, str]]:
-        """Piece count, comma-joined ids and decoded text of each text."""
-        cut = []
-        for text in texts:
-            if not text:
-                cut.append([])
-            elif self.plain and self.splits and MARK not in text and "  " not in text and text[0] != " ":
-                cut.append(text.split(" "))
-            else:
-                parts = self._cut(self.normalise(text)[0])
-                cut.append([part[1:] for part in parts] if all(p[0] == MARK for p in parts) else None)
-        self._learn({part for parts in cut if parts for part in parts})
-        for text, parts in zip(texts, cut):
-            if parts is None:
-                ids = self.reader.encode(text)
-                yield len(ids), ",".join(map(str, ids)), self.reader.decode(ids)
-                continue
-            ids = ",".join(map(self.kept.__getitem__, parts))
-            if self.changed and not self.changed.keys().isdisjoint(parts):
-                decoded = "".join([self.changed.get(part, " " + part) for part in parts])[1:]
-            else:
-                decoded = " ".join(parts)
-            yield ids.count(",") + bool(ids), ids, decoded
-
 
 def _slices(batches: Iterator[pa.RecordBatch], rows: int = 256):
     for batch in batches:
@@ -193,56 +201,46 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int = 256):
 def _digest_batches(model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder = PieceEncoder(model.value)
     sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    joined = lambda numbers: ",".join(map(str, numbers.tolist()))
     for part, texts in _slices(batches):
-        found = [(count, sha(ids), sha(decoded)) for count, ids, decoded in encoder.digest(texts)]
+        found = [(len(ids), sha(joined(ids)), sha(joined(bounds)), sha(decoded))
+                 for ids, bounds, decoded in map(encoder.encode, texts)]
         yield pa.RecordBatch.from_arrays(
             [part.column("doc_id"), *(pa.array(column) for column in zip(*found))],
-            names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            names=["doc_id", "n_tokens", "ids_sha256", "bounds_sha256", "decoded_sha256"])
 
 
 def piece_digests(docs: DataFrame, model: bytes) -> DataFrame:
-    """Token count, hash of the ids and hash of the decoded text of every row
-    of ``docs(doc_id, text)``; null and empty texts have no tokens."""
+    """Token count and hashes of the ids, the piece bounds (both joined by
+    commas) and the decoded text of every row of ``docs(doc_id, text)``; null
+    and empty texts have no tokens and the one bound 0."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return docs.select("doc_id", "text").mapInArrow(
         partial(_digest_batches, shared), column_types(docs, ["doc_id"])
-        + ", n_tokens long, ids_sha256 string, decoded_sha256 string")
+        + ", n_tokens long, ids_sha256 string, bounds_sha256 string, decoded_sha256 string")
 
 
 def _encode_batches(model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder = PieceEncoder(model.value)
     for part, texts in _slices(batches):
-        found = list(encoder.digest(texts))
-        ids = [np.array(ids.split(",") if ids else [], dtype=np.int32) for _, ids, _ in found]
+        ids, bounds, decoded = zip(*map(encoder.encode, texts))
         yield pa.RecordBatch.from_arrays(
-            [part.column("doc_id"), pa.array([count for count, _, _ in found], pa.int64()),
+            [part.column("doc_id"), pa.array(map(len, ids), pa.int64()),
              pa.array(ids, pa.list_(pa.int32())),
-             pa.array([decoded == text for (_, _, decoded), text in zip(found, texts)])],
-            names=["doc_id", "n_tokens", "ids", "decoded_equal"])
+             pa.array([places.astype(np.int32) for places in bounds], pa.list_(pa.int32())),
+             pa.array([mine == text for mine, text in zip(decoded, texts)])],
+            names=["doc_id", "n_tokens", "ids", "bounds", "decoded_equal"])
 
 
 def encode(docs: DataFrame, model: bytes) -> DataFrame:
-    """``(doc_id, n_tokens, ids, decoded_equal)`` of every row of ``docs(doc_id,
-    text)``; the last tells whether decoding the ids gives the text back."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.select("doc_id", "text").mapInArrow(
-        partial(_encode_batches, shared), column_types(docs, ["doc_id"])
-        + ", n_tokens long, ids array<int>, decoded_equal boolean")
+    """``(doc_id, n_tokens, ids, bounds, decoded_equal)`` of every row of
+    ``docs(doc_id, text)``.
 
-
-def _span_batches(model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder = PieceEncoder(model.value)
-    kind = pa.list_(pa.struct([("id", pa.int32()), ("start", pa.int64()), ("end", pa.int64())]))
-    for part, texts in _slices(batches):
-        spans = [[dict(zip(("id", "start", "end"), span)) for span in encoder.spans(text)]
-                 for text in texts]
-        yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(spans, kind)],
-                                         names=["doc_id", "pieces"])
-
-
-def encode_with_offsets(docs: DataFrame, model: bytes) -> DataFrame:
-    """``(doc_id, pieces)``: each piece's id and the span of source bytes it covers."""
+    Token ``i`` covers the bytes of the UTF-8 text from ``bounds[i]`` to
+    ``bounds[i + 1]``, counted from 0; ``decoded_equal`` tells whether decoding
+    the ids gives the text back.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return docs.select("doc_id", "text").mapInArrow(
-        partial(_span_batches, shared), column_types(docs, ["doc_id"])
-        + ", pieces array<struct<id: int, start: long, end: long>>")
+        partial(_encode_batches, shared), column_types(docs, ["doc_id"])
+        + ", n_tokens long, ids array<int>, bounds array<int>, decoded_equal boolean")

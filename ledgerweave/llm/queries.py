@@ -58,7 +58,8 @@ def piece_model(folder: str | None = None) -> bytes:
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token count of every document, with hashes of its ids and decoded text."""
+    """Token count of every document, with hashes of its ids, of the bytes each
+    token covers and of the decoded text."""
     return pieces.piece_digests(_table(spark, tables_dir, "documents"), piece_model())
 
 

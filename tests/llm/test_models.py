@@ -1,5 +1,6 @@
 """Neighbour search, language scores, URL verdicts and pieces."""
 
+import hashlib
 import math
 import os
 import random
@@ -71,14 +72,28 @@ def test_pieces_equal_the_library(spark):
     letters = " " * 6 + "▁\n\t\0aeio thn<s>/é漢字😀​ 123"
     texts = ["".join(rng.choice(letters) for _ in range(rng.randrange(25))) for _ in range(3000)]
     texts += ["", " ", "  ", "▁", "<s>", "a " * 20_000, "x" * 20_000]
-    for text, (count, ids, decoded) in zip(texts, encoder.digest(texts)):
+    for text in texts:
         expected = library.encode(text)
-        assert (count, ids, decoded) == (len(expected), ",".join(map(str, expected)), library.decode(expected))
-    for text in texts[:500]:
+        ids, _, decoded = encoder.encode(text)
+        assert (ids.tolist(), decoded) == (expected, library.decode(expected))
         spans = [(piece.id, piece.begin, piece.end) for piece in library.encode(text, return_type="proto").pieces]
         assert encoder.spans(text) == spans
 
 
+def test_encoded_documents_have_byte_bounds(spark):
+    model = piece_model(os.environ["TOKENIZER_DIR"])
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    texts = ["Plain words, one space apart", " two  spaces\n漢字 😀é", "", None]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    digests = {row.doc_id: row for row in pieces.piece_digests(frame, model).collect()}
+    for row in pieces.encode(frame, model).collect():
+        found = library.encode(texts[row.doc_id] or "", return_type="proto").pieces
+        assert row.ids == [piece.id for piece in found] and row.n_tokens == len(found)
+        assert row.bounds == [0, *(piece.end for piece in found)]
+        assert digests[row.doc_id].bounds_sha256 == hashlib.sha256(
+            ",".join(map(str, row.bounds)).encode()).hexdigest()
+
+
 def test_character_map_replaces_the_longest_prefix():
     library = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc", add_dummy_prefix=False,
                                                     escape_whitespaces=False, remove_extra_whitespaces=False)
