@@ -2,13 +2,19 @@
 
 Rules name a host with all its subdomains and a path prefix; the longest one
 that fits decides.  Their verdicts are also the labels from which templates
-are judged.  Per host, the paths form a tree.  A segment stays as it is where
-enough pages lie below it and becomes a wildcard otherwise; runs of digits
-are always wildcards.  Sibling branches whose labelled purity doesn't differ
-significantly from their pooled purity are merged.  A template is rejected
-when its share of blocked pages, smoothed towards a half, is at least
-``REJECT_SHARE``, so templates without labelled pages are kept.  Everything works on distinct path shapes with their
-page counts, of which a host has far fewer than pages.
+are judged.  Per host, the paths form a tree.  Where the segments below a node
+vary almost as much as the paths do, like titles, they become wildcards; where
+paths share them, like languages or sections, they stay.  Runs of digits are
+always wildcards.  Sibling branches whose labelled purity doesn't differ
+significantly from their pooled purity are merged.  A branch without labels
+takes the purity of its merged siblings, if there are at least two: one
+labelled branch says nothing about those beside it.  A template is rejected
+when its share of blocked paths, smoothed towards a half, is at least
+``REJECT_SHARE``, so templates without any evidence are kept.
+
+Evidence is counted in distinct paths, so pages that are listed repeatedly
+don't change a verdict.  Everything works on distinct path shapes with their
+path counts, of which a host has far fewer than pages.
 """
 
 from __future__ import annotations
@@ -20,10 +26,13 @@ from pyspark.sql import functions as F
 
 from .graph import saved
 
-LEAST_PAGES = 20
+#: Distinct segments below a node, as a share of the paths there, that make wildcards.
+VARIED_SHARE = 0.5
 SMOOTHING = 10.0
 REJECT_SHARE = 0.7
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Wildcards and segments without letters, but for a file extension.
+_UNNAMED = r"^\P{L}*(?:\.[A-Za-z]+)?$"
 _PARTS = r"(?s)^.*?://([^/?#]*+)([^?#]*+)"
 
 
@@ -47,7 +56,7 @@ def rule_for(host: Column, path: Column, rules: Iterable[tuple[str, str]]) -> Co
 
 
 def _templates(shapes: DataFrame) -> DataFrame:
-    """``(site, shape, reject)`` for ``shapes(site, shape, pages, labelled, blocked)``."""
+    """``(site, shape, reject)`` for ``shapes(site, shape, paths, labelled, blocked)``."""
     # A running hash names each node: the path from the root down to it.
     segments = F.split("shape", "/")
     nodes = F.aggregate(
@@ -56,30 +65,35 @@ def _templates(shapes: DataFrame) -> DataFrame:
             F.xxhash64(state["at"], segment).alias("at"),
             F.concat(state["all"], F.array(F.xxhash64(state["at"], segment))).alias("all")),
         lambda state: state["all"])
-    placed = shapes.select("*", F.posexplode(F.arrays_zip(segments.alias("segment"), nodes.alias("node")))
-                           .alias("depth", "step"))
-    support = placed.groupBy("site", "step.node").agg(F.sum("pages").alias("below"))
-    named = (placed.select("site", "shape", "depth", "step.segment", "step.node")
-             .join(support, ["site", "node"])
-             .select("site", "shape", F.struct("depth", F.when(F.col("below") >= LEAST_PAGES, F.col("segment"))
-                                               .otherwise("*").alias("name")).alias("step"))
+    parents = F.concat(F.array(F.lit(0).cast("long")), F.slice(nodes, 1, F.size(segments) - 1))
+    placed = shapes.select("*", F.posexplode(F.arrays_zip(
+        segments.alias("segment"), nodes.alias("node"), parents.alias("parent"))).alias("depth", "step"))
+    placed = placed.select("site", "shape", "paths", "depth", "step.segment", "step.node", "step.parent")
+    varied = (placed.groupBy("site", "parent", "node").agg(F.sum("paths").alias("below"))
+              .groupBy("site", "parent").agg((F.count("*") / F.sum("below") >= VARIED_SHARE).alias("varied")))
+    named = (placed.join(varied, ["site", "parent"])
+             .select("site", "shape", F.struct("depth", F.when(
+                 F.col("varied") & ~F.col("segment").rlike(_UNNAMED), "*").otherwise(F.col("segment"))
+                 .alias("name")).alias("step"))
              .groupBy("site", "shape").agg(F.array_sort(F.collect_list("step")).alias("steps"))
              .select("site", "shape", F.col("steps.name").alias("names")))
     # The branch above the last kept name is what similar siblings merge into.
     last = F.array_max(F.transform("names", lambda name, place: F.when(
-        ~name.rlike(r"^(?:\*|[^A-Za-z]*)$"), place)))
+        ~name.rlike(_UNNAMED), place)))
     leaves = shapes.join(named, ["site", "shape"]).select(
         "site", "shape", "labelled", "blocked", F.array_join("names", "/").alias("template"),
         F.array_join(F.transform("names", lambda name, place: F.when(place == last, "*").otherwise(name)),
                      "/").alias("branch"))
-    sums = lambda *keys: leaves.groupBy(*keys).agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("k"))
-    own, pooled = sums("site", "template", "branch"), sums("site", "branch")
-    rate = F.col("pooled_k") / F.greatest("pooled_n", F.lit(1))
-    similar = (F.col("n") > 0) & (F.abs(F.col("k") - F.col("n") * rate)
-                                  <= 2 * F.sqrt(F.col("n") * rate * (1 - rate)))
-    n, k = F.when(similar, F.col("pooled_n")).otherwise(F.col("n")), F.when(
-        similar, F.col("pooled_k")).otherwise(F.col("k"))
-    judged = own.join(pooled.withColumnsRenamed({"n": "pooled_n", "k": "pooled_k"}), ["site", "branch"]).select(
+    own = leaves.groupBy("site", "branch", "template").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("k"))
+    pooled = own.groupBy("site", "branch").agg((F.sum("k") / F.greatest(F.sum("n"), F.lit(1))).alias("rate"))
+    n, k, rate = F.col("n"), F.col("k"), F.col("rate")
+    compared = own.join(pooled, ["site", "branch"]).withColumn(
+        "similar", (n > 0) & (F.abs(k - n * rate) <= 2 * F.sqrt(n * rate * (1 - rate))))
+    merged = compared.where("similar").groupBy("site", "branch").agg(
+        F.count("*").alias("siblings"), F.sum("n").alias("merged_n"), F.sum("k").alias("merged_k"))
+    joins = F.coalesce(F.col("similar") | ((n == 0) & (F.col("siblings") > 1)), F.lit(False))
+    n, k = F.when(joins, F.col("merged_n")).otherwise(n), F.when(joins, F.col("merged_k")).otherwise(k)
+    judged = compared.join(merged, ["site", "branch"], "left").select(
         "site", "template", "branch", ((k + SMOOTHING / 2) / (n + SMOOTHING) >= REJECT_SHARE).alias("reject"))
     return leaves.join(judged, ["site", "template", "branch"]).select("site", "shape", "reject")
 
@@ -96,8 +110,9 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]]) -> DataFrame:
     parsed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     parsed = saved(parsed.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules)))
     shape = F.regexp_replace("path", "[0-9]++", "0").alias("shape")
-    shapes = saved(parsed.groupBy(F.col("host").alias("site"), shape).agg(
-        F.count("*").alias("pages"), F.count("rule").alias("labelled"),
+    paths = parsed.select("host", "path", "rule").distinct()
+    shapes = saved(paths.groupBy(F.col("host").alias("site"), shape).agg(
+        F.count("*").alias("paths"), F.count("rule").alias("labelled"),
         F.count_if(F.col("rule").isin(blocked)).alias("blocked")))
     open_pages = parsed.where("rule is null").select("*", shape)
     # Pages that a rule decides need no template, and stay out of the join.
