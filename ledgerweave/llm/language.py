@@ -2,7 +2,7 @@
 
 The model predicts a token in two steps.  The next token's class is a softmax
 over n-gram and skip features of the two tokens before it: the last class, the
-class before that (skipping one), and both together, hashed.  Within its class
+class before that (skipping one), and both together.  Within its class
 a token has its smoothed share of the class's count.  The most frequent words
 have a class each; other words are classed by their last letters.
 
@@ -32,9 +32,8 @@ CLASSES = 128
 FREQUENT_WORDS = 62
 END_CLASS, START_CLASS = 62, 63
 END = np.uint64(0x656E64)
-HASHED_PAIRS = 1024
-#: Rows of the weight table: bias, last class, skipped class, hashed pair.
-FEATURES = 1 + 2 * CLASSES + HASHED_PAIRS
+#: Rows of the weight table: bias, last class, skipped class, pair of both.
+FEATURES = 1 + 2 * CLASSES + CLASSES ** 2
 HEAD_SHARE = 5e-7
 ROUNDS = 8
 #: The table of class triples is bounded, and so is the number of its parts.
@@ -114,10 +113,9 @@ def _triple_batches(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 def features(context: np.ndarray) -> np.ndarray:
     """Rows of the weight table that a context switches on: bias, last class,
-    skipped class, and the hashed pair of both."""
+    skipped class, and the pair of both."""
     last, skipped = context // CLASSES, context % CLASSES
-    pair = (mix(context.astype(np.uint64)) % np.uint64(HASHED_PAIRS)).astype(np.int64)
-    return np.stack([np.zeros_like(context), 1 + last, 1 + CLASSES + skipped, 1 + 2 * CLASSES + pair])
+    return np.stack([np.zeros_like(context), 1 + last, 1 + CLASSES + skipped, 1 + 2 * CLASSES + context])
 
 
 def class_chances(weights: np.ndarray, context: np.ndarray) -> np.ndarray:

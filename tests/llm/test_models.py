@@ -52,6 +52,12 @@ def test_language_scores(spark):
     assert sum(row.score for row in held) > sum(row.base_score for row in held) * 0.9
 
 
+def test_every_pair_of_classes_has_weights_of_its_own():
+    rows = language.features(np.arange(language.CLASSES ** 2))
+    assert len(np.unique(rows[3])) == language.CLASSES ** 2
+    assert rows.max() == language.FEATURES - 1 and not np.isin(rows[3], rows[:3]).any()
+
+
 def test_url_verdicts(spark):
     rules = [("allow", "com/"), ("block", "bad.com/x/"), ("block", "org/spam/")]
     pages = ["http://A.com/x", "http://w.bad.com/x/1", "https://xbad.com/x/1", "http://bad.com?x/", "no url", None, ""]
