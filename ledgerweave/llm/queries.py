@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, language, neighbours, pieces, pii, repeats, secrets, simhash, toxicity, urls
+from . import (decontamination, filteraudit, language, neighbours, passages, pieces, pii, repeats, secrets, simhash,
+               toxicity, urls)
 
 #: A document is taken for toxic from this score on.
 TOXIC_SCORE = 0.7
@@ -102,3 +103,28 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without long strings seen earlier."""
     return repeats.without_repeats(_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 20 words seen earlier."""
+    found = passages.without_repeated_passages(_table(spark, tables_dir, "documents"), length=20)
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return found.select("doc_id", "n_words", gone.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove, language by language, in every order:
+    A few words, B repetitive words, C capitals, D markup characters, E copies."""
+    text = F.coalesce("text", F.lit(""))
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    failures = {
+        "A": F.size(words) < 100,
+        "B": 100 * F.size(F.array_distinct(words)) < 80 * F.size(words),
+        "C": 100 * F.length(F.regexp_replace(text, "[^A-Z]+", "")) > 10 * F.length(text),
+        "D": text.rlike("[#$%&*|]")}
+    labels = (_table(spark, tables_dir, "labels").groupBy("doc_id")
+              .agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")))
+    groups = filteraudit.count_failures(
+        _table(spark, tables_dir, "documents").select("doc_id", "text", "lang"), failures,
+        F.coalesce("lang", F.lit("")), labels)
+    return filteraudit.audit_orders(groups, "ABCDE", ("good", "toxic"))
