@@ -1,9 +1,7 @@
 """CSV field expressions over text columns.
 
-These turn one CSV record held in a string column into its fields with
-built-in Spark expressions (regular expressions and higher-order array
-functions), so parsing stays in the JVM and inside whole-stage code
-generation; no Python runs per row.
+These turn one CSV record held in a string column into an array of its fields
+with Spark's own ``from_csv``, and tell how a line leaves a quoted field.
 
 The functions return Spark SQL expression text over another expression's
 text.  Building an expression from text costs one
@@ -17,11 +15,8 @@ line breaks.  Spaces around fields are kept.
 
 from __future__ import annotations
 
-# One field preceded by its separator: a quoted field (any run of non-quote
-# characters and doubled quotes between quotes, plus whatever follows up to
-# the next separator) or a plain field.  The record is prefixed with a comma,
-# so every match consumes its separator and empty fields are never skipped.
-FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
+# Put behind the last field to tell missing fields from empty ones.
+END_MARK = "\x1e"
 # Whether a line ends inside a quoted field, which its line break then
 # belongs to: when it starts outside one, and when it starts inside one.  A
 # quote opens a field only at the field's start.  The quantifiers are
@@ -32,16 +27,18 @@ STAYS_OPEN_PATTERN = rf'^[^"]*+(?:""[^"]*+)*+(?:"[^,]*+,{_OPEN_FIELD})?+$'
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def quote_count_sql(text: str) -> str:
-    """Number of ``"`` characters in the text."""
-    return f"(length({text}) - length(translate({text}, '\"', '')))"
+def split_sql(record: str, width: int) -> str:
+    """The record's first ``width`` fields and a mark behind the last one."""
+    schema = ", ".join(f"f{place} STRING" for place in range(width + 1))
+    return f"from_csv(concat({record}, ',{END_MARK}'), '{schema}', map('escape', '\"'))"
 
 
-def fields_sql(record: str) -> str:
-    """The record's field values: quotes removed, doubled quotes undone."""
-    return (f"transform(regexp_extract_all(concat(',', {record}), '{FIELD_PATTERN}', 1), "
-            "f -> CASE WHEN startswith(f, '\"') AND endswith(f, '\"') AND length(f) >= 2 "
-            "THEN replace(substr(f, 2, length(f) - 2), '\"\"', '\"') ELSE f END)")
+def fields_sql(split: str, width: int) -> str:
+    """The field values, as an array, from a column of ``split_sql``; a longer
+    record gives its first ``width`` ones."""
+    values = ", ".join(f"coalesce({split}.f{place}, '')" for place in range(width + 1))
+    return (f"slice(array({values}), 1, CASE WHEN array_contains(array({values}), '{END_MARK}') "
+            f"THEN CAST(array_position(array({values}), '{END_MARK}') AS INT) - 1 ELSE {width} END)")
 
 
 def strip_bom_sql(text: str) -> str:

@@ -2,28 +2,23 @@
 
 Landed files arrive as a table of physical lines ``(file_name, line_no,
 line)``.  A record is usually one line, but a quoted field may hold a line
-break, so a record can span lines.  Whether a line starts inside a quoted
-field depends on the quote count of every earlier line of its file -- a
-running sum over the file.  A file can be very large (one file may hold a
-large share of all lines), so the running sum is never computed by putting
-a whole file into one task:
-
-1. Lines are cut into chunks of ``chunk_lines`` consecutive line numbers.
-   A window over each chunk gives the quote parity before every line and the
-   last record start seen so far, computed for both possible parities at the
-   chunk's start.
-2. A per-chunk summary (one row per chunk) is scanned per file with a window
-   to learn each chunk's real starting parity and the last record start
-   before it.  This table is ``chunk_lines`` times smaller than the lines.
-3. Joining the two fixes every line's state.  A record that starts and ends
-   on one line -- nearly all -- is complete as it is.  Only the lines of
-   multi-line records are grouped by their first line and joined.  Each
-   file's header (its first record) is found in the chunk table too, so it
-   reaches every line through the same join.
-
-Records are then split into fields with built-in expressions
-(``functions.csvtext``) and mapped to columns by the names in the file's
-header record, so files with reordered headers load correctly.
+break, so a record can span lines.  Only lines with a quote can change whether
+the next line starts inside a quoted field, and they are few, so they alone are
+shuffled:
+
+1. One pass over the lines gathers the lines with quotes, in chunks of
+   ``chunk_lines`` line numbers, and every file's first record, its header.
+   Each chunk tells how it ends, for both ways it may start; a summary of one
+   row per chunk then settles how it does start, so that one huge file never
+   lands in one task.
+2. The outcome is kept in the shared checkpoint folder: the records with
+   quotes, the headers, and the gaps in which a quoted field runs on over lines
+   without quotes.  Gaps are rare.
+3. All other lines are records as they stand.  They are read once more, meet
+   the headers (broadcast after a look at their size), and are never shuffled.
+
+``from_csv`` splits the records into fields, which are mapped to columns by the
+names in the file's header, so files with reordered headers load correctly.
 """
 
 from __future__ import annotations
@@ -33,8 +28,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.csvtext import (OPENS_PATTERN, STAYS_OPEN_PATTERN, fields_sql, is_long_sql, parse_long_sql, quote_count_sql,
-                                 strip_bom_sql)
+from ..functions.csvtext import (OPENS_PATTERN, STAYS_OPEN_PATTERN, fields_sql, is_long_sql, parse_long_sql,
+                                 split_sql, strip_bom_sql)
+from ..operators.joins import MAX_BROADCAST_BYTES
+from ..session import saved
 
 # Columns of a landed-lines table.
 LINE_COLUMNS = ("file_name", "line_no", "line")
@@ -43,151 +40,116 @@ CLIENT_FILE_COLUMNS = ("id", "first_name", "last_name", "email", "country")
 FINANCIAL_FILE_COLUMNS = ("id", "btc_a", "cc_t", "cc_n")
 EXPECTED_COLUMNS = {"clients": CLIENT_FILE_COLUMNS, "financials": FINANCIAL_FILE_COLUMNS}
 
-DEFAULT_CHUNK_LINES = 1 << 16
+DEFAULT_CHUNK_LINES = 1 << 12
+
 
 def _kind(file_name: Column) -> Column:
     return F.substring_index(file_name, "/", 1)
 
 
-# Records of landed files, as one statement over the lines (``{lines}``).
-# Each line maps "starts outside quotes" and "starts inside" to how it ends.
-# ``turns`` to ``parity`` chain these maps in line order within each chunk: a
-# line that ends the same way from both starts settles what follows, and lines
-# that turn one into the other are counted.  The ``_even`` columns hold for a
-# chunk that starts outside quotes, the ``_odd`` ones for one that starts
-# inside.  ``chunks`` summarises every chunk; ``chunk_states`` chains the chunks
-# of each file to learn each chunk's real start, the last record start before
-# it, and the file's first record (its header).  ``states`` joins the two;
-# ``single`` keeps the records that start and end on one line and ``multi``
-# groups the lines of the rest.
-RECORDS_SQL = r"""
-WITH base AS (
-  SELECT file_name, line_no, line,
-         CAST(instr(line, '"') > 0 AND line RLIKE '{opens}' AS INT) AS from_outside,
-         CAST(instr(line, '"') = 0 OR line RLIKE '{stays_open}' AS INT) AS from_inside,
-         CAST(floor(line_no / :chunk_lines) AS BIGINT) AS chunk
-  FROM {lines}
-),
-turns AS (
-  SELECT *,
-         coalesce(sum(CAST(from_outside > from_inside AS INT)) OVER before, 0) % 2 AS turned
-  FROM base
-  WINDOW before AS (PARTITION BY file_name, chunk ORDER BY line_no
-                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-),
-settled AS (
-  SELECT *,
-         last_value(CASE WHEN from_outside = from_inside THEN (from_outside + turned) % 2 END)
-           IGNORE NULLS OVER (PARTITION BY file_name, chunk ORDER BY line_no
-                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS known
-  FROM turns
-),
-parity AS (
-  SELECT *, (coalesce(known, 0) + turned) % 2 AS before_even,
-         (coalesce(known, 1) + turned) % 2 AS before_odd
-  FROM settled
-),
-starts AS (
-  SELECT *,
-         CASE WHEN before_even = 0 THEN from_outside ELSE from_inside END AS after_even,
-         CASE WHEN before_odd = 0 THEN from_outside ELSE from_inside END AS after_odd,
-         CASE WHEN line <> '' AND before_even = 0 THEN line_no END AS start_even,
-         CASE WHEN line <> '' AND before_odd = 0 THEN line_no END AS start_odd
-  FROM parity
-),
-local AS (
-  SELECT *,
-         max(start_even) OVER upto AS run_even,
-         max(start_odd) OVER upto AS run_odd
-  FROM starts
-  WINDOW upto AS (PARTITION BY file_name, chunk ORDER BY line_no
-                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-),
-chunks AS (
-  SELECT file_name, chunk, max_by(after_even, line_no) AS from_outside,
-         max_by(after_odd, line_no) AS from_inside,
-         max(start_even) AS last_even, max(start_odd) AS last_odd,
-         min(start_even) AS first_even, min(start_odd) AS first_odd,
-         min_by(line, start_even) AS first_even_text, min_by(line, start_odd) AS first_odd_text
-  FROM local
-  GROUP BY file_name, chunk
-),
-chunk_turns AS (
-  SELECT *,
-         coalesce(sum(CAST(from_outside > from_inside AS INT)) OVER before, 0) % 2 AS turned
-  FROM chunks
-  WINDOW before AS (PARTITION BY file_name ORDER BY chunk
-                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+# The lines with quotes of every chunk of a file, in order, and how the chunk
+# ends: a line tells whether it ends inside a quoted field if it starts outside
+# one (``opens``) and if it starts inside (``stays``).  ``even`` holds for a
+# chunk that starts outside, ``odd`` for one that starts inside; the records are
+# the first lines of those that were begun last.
+CHUNKS_SQL = r"""
+SELECT *, aggregate(quoted,
+  named_struct('even', false, 'odd', true, 'even_record', CAST(NULL AS BIGINT), 'odd_record', CAST(NULL AS BIGINT)),
+  (s, q) -> named_struct('even', IF(s.even, q.stays, q.opens), 'odd', IF(s.odd, q.stays, q.opens),
+                         'even_record', IF(s.even, s.even_record, q.line_no),
+                         'odd_record', IF(s.odd, s.odd_record, q.line_no))) AS ends
+FROM (
+  SELECT file_name, CAST(floor(line_no / :chunk_lines) AS BIGINT) AS chunk, max(line_no) AS last_line,
+         min(CASE WHEN line <> '' THEN struct(line_no, line) END) AS first,
+         array_sort(collect_list(CASE WHEN contains(line, '"') THEN struct(
+           line_no, line, line RLIKE '{opens}' AS opens, line RLIKE '{stays_open}' AS stays) END)) AS quoted
+  FROM {lines} GROUP BY 1, 2)
+"""
+
+# ``entries`` chains the chunks of each file: one that ends the same way from
+# both starts settles how the next one starts, and chunks that turn one start
+# into the other are counted.  Only these few columns meet by file; then every
+# line with quotes learns how it starts and ends, the first line of its record,
+# and up to where a quoted field runs on after it.
+PARTS_SQL = """
+WITH turns AS (
+  SELECT file_name, chunk, first, ends.*, coalesce(count_if(ends.even AND NOT ends.odd) OVER before, 0) % 2 = 1 AS turned
+  FROM {chunks}
+  WINDOW before AS (PARTITION BY file_name ORDER BY chunk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ),
 entries AS (
-  SELECT *,
-         (coalesce(last_value(CASE WHEN from_outside = from_inside THEN (from_outside + turned) % 2 END)
-           IGNORE NULLS OVER (PARTITION BY file_name ORDER BY chunk
-                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + turned) % 2
-           AS entry
-  FROM chunk_turns
+  SELECT *, coalesce(last_value(CASE WHEN even = odd THEN even <> turned END) IGNORE NULLS OVER before, false) <> turned
+         AS entry, min(first) OVER (PARTITION BY file_name) AS header
+  FROM turns
+  WINDOW before AS (PARTITION BY file_name ORDER BY chunk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ),
-owned AS (
-  SELECT file_name, chunk, entry,
-         CASE WHEN entry = 0 THEN last_even ELSE last_odd END AS own_last,
-         CASE WHEN entry = 0 THEN first_even ELSE first_odd END AS own_first,
-         CASE WHEN entry = 0 THEN first_even_text ELSE first_odd_text END AS own_first_text
+begun AS (
+  SELECT file_name, chunk, entry, CASE WHEN first = header THEN header END AS header,
+         max(IF(entry, odd_record, even_record)) OVER (
+           PARTITION BY file_name ORDER BY chunk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS record
   FROM entries
 ),
-chunk_states AS (
-  SELECT file_name, chunk, entry,
-         max(own_last) OVER (PARTITION BY file_name ORDER BY chunk
-                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS carry,
-         min(own_first) OVER (PARTITION BY file_name) AS header_line,
-         min_by(own_first_text, own_first) OVER (PARTITION BY file_name) AS header_text
-  FROM owned
-),
-states AS (
-  SELECT l.file_name, l.line_no, l.line,
-         CASE WHEN c.entry = 0 THEN l.before_even ELSE l.before_odd END = 1 AS inside,
-         CASE WHEN c.entry = 0 THEN l.after_even ELSE l.after_odd END = 1 AS ends_inside,
-         coalesce(CASE WHEN c.entry = 0 THEN l.run_even ELSE l.run_odd END, c.carry) AS record_line,
-         c.header_line, c.header_text
-  FROM local l JOIN chunk_states c ON l.file_name = c.file_name AND l.chunk = c.chunk
-),
-single AS (
-  SELECT file_name, record_line, line AS record, header_line, header_text
-  FROM states
-  WHERE NOT inside AND line <> '' AND NOT ends_inside
-),
-multi AS (
-  SELECT file_name, record_line,
-         array_join(transform(array_sort(collect_list(struct(line_no, line))), p -> p.line),
-                    '
-') AS record,
-         min(header_line) AS header_line, min(header_text) AS header_text
-  FROM states
-  WHERE (NOT inside AND line <> '' AND ends_inside) OR inside
-  GROUP BY file_name, record_line
+walked AS (
+  SELECT c.file_name, header, last_line, aggregate(
+    quoted, named_struct('open', entry, 'record', record, 'lines', array(named_struct(
+      'part', IF(entry, 'gap', NULL), 'record_line', record, 'line_no', c.chunk * :chunk_lines - 1, 'line', ''))),
+    (s, q) -> named_struct(
+      'open', IF(s.open, q.stays, q.opens), 'record', IF(s.open, s.record, q.line_no),
+      'lines', concat(s.lines, array(named_struct(
+        'part', CASE WHEN s.open THEN IF(q.stays, 'open', 'end') WHEN q.opens THEN 'open' ELSE 'record' END,
+        'record_line', IF(s.open, s.record, q.line_no), 'line_no', q.line_no, 'line', q.line)))),
+    s -> s.lines) AS lines
+  FROM {chunks} c JOIN begun b ON c.file_name = b.file_name AND c.chunk = b.chunk
 )
-SELECT * FROM single
-UNION ALL
-SELECT * FROM multi
+SELECT file_name, part.part, part.record_line, part.line_no, part.line,
+       CASE WHEN part.part IN ('gap', 'open') THEN part.gap_end END AS gap_end FROM (
+  SELECT file_name, explode(concat(
+    transform(lines, (l, i) -> named_struct(
+      'part', l.part, 'record_line', l.record_line, 'line_no', l.line_no, 'line', l.line,
+      'gap_end', coalesce(get(lines, i + 1).line_no, last_line + 1))),
+    array(named_struct('part', IF(header IS NULL, NULL, 'header'), 'record_line', header.line_no,
+                       'line_no', header.line_no, 'line', header.line, 'gap_end', 0)))) AS part
+  FROM walked)
+WHERE part.part IS NOT NULL
 """
 
 
-def landed_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
-    """``(file_name, record_line, record, header_line, header_text)``: one row per record.
+def landed_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> tuple[DataFrame, int]:
+    """``(file_name, record_line, record, header_line, header_text)``, one row per
+    record, and how many fields the longest header has at most.
 
     ``record_line`` is the line number of the record's first line;
     ``header_line`` and ``header_text`` give the first line of the file's
     first record, its header.  Empty lines outside quotes are skipped; a line
-    break inside quotes stays in the record's text as ``\\n``.  A record that
-    starts and ends on one line -- nearly all -- needs no grouping; only the
-    lines of multi-line records are grouped by their first line.
+    break inside quotes stays in the record's text as ``\\n``.  The lines with
+    quotes are worked out when this is called, by a job of its own.
     """
-    patterns = {"{opens}": OPENS_PATTERN, "{stays_open}": STAYS_OPEN_PATTERN}
-    statement = RECORDS_SQL
-    for name, pattern in patterns.items():
-        statement = statement.replace(name, pattern)
-    return lines.sparkSession.sql(
-        statement, args={"chunk_lines": int(chunk_lines)},
-        lines=lines.select("file_name", "line_no", "line"))
+    lines = lines.select("file_name", "line_no", "line")
+    spark, args = lines.sparkSession, {"chunk_lines": int(chunk_lines)}
+    statement = CHUNKS_SQL.replace("{opens}", OPENS_PATTERN).replace("{stays_open}", STAYS_OPEN_PATTERN)
+    parts = saved(spark.sql(PARTS_SQL, args=args, chunks=saved(spark.sql(statement, args=args, lines=lines))))
+    inner = F.sequence(F.col("line_no") + 1, F.col("gap_end") - 1)
+    gaps = parts.where("gap_end - line_no > 1")
+    size = parts.agg(
+        F.sum(F.expr("CASE WHEN part = 'header' THEN octet_length(line) + octet_length(file_name) + 64 END")).alias("headers"),
+        F.max(F.expr("CASE WHEN part = 'header' THEN length(line) - length(replace(line, ',')) + 1 END")).alias("fields"),
+        F.sum(F.expr("(gap_end - line_no - 1) * (octet_length(file_name) + 64)")).alias("gaps")).first()
+
+    def small(frame, measured):
+        return F.broadcast(frame) if measured <= MAX_BROADCAST_BYTES else frame
+    plain = lines.where("line <> '' AND NOT contains(line, '\"')")
+    pieces = parts.where("part IN ('open', 'end')").select("file_name", "record_line", "line_no", "line")
+    if size.gaps:
+        inside = small(gaps.select("file_name", "record_line", F.explode(inner).alias("line_no")), size.gaps)
+        pieces = pieces.union(saved(lines.join(inside, ["file_name", "line_no"]).select(pieces.columns)))
+        plain = plain.join(inside, ["file_name", "line_no"], "left_anti")
+    joined = pieces.groupBy("file_name", "record_line").agg(F.array_join(F.transform(
+        F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda piece: piece["line"]), "\n").alias("record"))
+    headers = parts.where("part = 'header'").select(
+        "file_name", F.col("line_no").alias("header_line"), F.col("line").alias("header_text"))
+    records = (plain.select("file_name", F.col("line_no").alias("record_line"), F.col("line").alias("record"))
+               .union(parts.where("part = 'record'").select("file_name", "record_line", "line")).union(joined))
+    return records.join(small(headers, size.headers or 0), "file_name"), size.fields or 1
 
 
 def parsed_records(lines: DataFrame, prefix: str | None = None,
@@ -202,13 +164,13 @@ def parsed_records(lines: DataFrame, prefix: str | None = None,
     """
     if prefix:
         lines = lines.where(F.col("file_name").startswith(prefix))
-    header_names = (f"CASE WHEN {quote_count_sql('header_text')} % 2 = 0 "
-                    f"THEN {fields_sql(strip_bom_sql('header_text'))} END")
-    return (landed_records(lines, chunk_lines)
-            .where(F.col("record_line") != F.col("header_line"))
-            .select("file_name", F.col("record_line").alias("line_no"),
-                    F.expr(fields_sql("record")).alias("values"),
-                    F.expr(header_names).alias("header_names")))
+    records, width = landed_records(lines, chunk_lines)
+    # One field more than any header has shows which records are too long.
+    split = records.where("record_line <> header_line").select(
+        "file_name", F.col("record_line").alias("line_no"), F.expr(split_sql("record", width + 1)).alias("fields"),
+        F.expr(split_sql(strip_bom_sql("header_text"), width)).alias("names"))
+    return split.select("file_name", "line_no", F.expr(fields_sql("fields", width + 1)).alias("values"),
+                        F.expr(fields_sql("names", width)).alias("header_names"))
 
 
 def _literal(text: str) -> str:
@@ -282,17 +244,15 @@ def _expected_sql(kind: str) -> str:
 def header_report(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Per file: kind, header names of line 1, whether all expected names are
     there and in the expected order, and the number of data records."""
-    first_lines = lines.where(F.col("line_no") == 1).select(
-        "file_name", F.expr(f"split({strip_bom_sql('line')}, ',')").alias("header_columns"))
+    first_lines = lines.groupBy("file_name").agg(F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("line"))
     counts = (parsed_records(lines, None, chunk_lines)
               .groupBy("file_name").agg(F.count(F.lit(1)).alias("data_records")))
-    files = lines.select("file_name").distinct()
     kind = "substring_index(file_name, '/', 1)"
     expected = _expected_sql(kind)
     has_all = f"coalesce(forall({expected}, c -> array_contains(header_columns, c)), false)"
     in_order = f"coalesce(header_columns = {expected}, false)"
-    return (files.join(first_lines, "file_name", "left").join(counts, "file_name", "left")
-            .selectExpr("file_name", f"{kind} AS kind", "header_columns",
+    return (first_lines.join(counts, "file_name", "left")
+            .withColumn("header_columns", F.expr(f"split({strip_bom_sql('line')}, ',')")).selectExpr("file_name", f"{kind} AS kind", "header_columns",
                         f"{has_all} AS has_all", f"{in_order} AS in_order",
                         "CAST(coalesce(data_records, 0) AS BIGINT) AS data_records"))
 

@@ -109,7 +109,7 @@ def test_parser_matches_csv_module(spark, chunk_lines):
 
 def test_multi_line_record_keeps_line_breaks(spark):
     lines = _lines_frame(spark, FILES)
-    records = {(r.file_name, r.record_line): r.record for r in landed_records(lines, 2).collect()}
+    records = {(r.file_name, r.record_line): r.record for r in landed_records(lines, 2)[0].collect()}
     assert records[("clients/a.csv", 5)] == 'n/a,"multi\n\nline",Cruz,c@example.com,France'
     assert ("clients/a.csv", 3) not in records
 
@@ -240,3 +240,31 @@ def test_quotes_follow_the_csv_rule(spark, chunk_lines):
                                   "file_name string, line_no long, line string")
     found = [row["values"] for row in parsed_records(lines, chunk_lines=chunk_lines).orderBy("line_no").collect()]
     assert found == list(csv.reader(text.splitlines(keepends=True)))[1:]
+
+
+def test_lines_without_quotes_are_read_once_and_never_shuffled(spark, data_root):
+    from ledgerweave.plans import jobs
+
+    found = jobs.read_client_files(spark, os.path.join(data_root, "sf0.01"))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan parquet") == 1
+    # The scan's branch of the union, up to the next branch, has no exchange.
+    branch = plan[:plan.index("FileScan parquet")].splitlines()
+    union = max(number for number, line in enumerate(branch) if "Union" in line)
+    assert not [line for line in branch[union:] if "Exchange" in line or "ShuffleQueryStage" in line]
+
+
+def test_fields_that_run_over_chunks_and_to_the_end(spark):
+    """Made-up files: a quoted field over several chunks with blank lines in it,
+    and one that is never closed."""
+    texts = {"clients/a.csv": 'id,first_name\n1,"a\n\nb\nc,""d""\n\n\n"\n2,b\n\n3,"x\ny"\n4,z',
+             "clients/b.csv": 'id,first_name\n1,a\n2,"b\nc\n\nd,e'}
+    rows = [(name, n, line) for name, text in texts.items() for n, line in enumerate(text.split("\n"), 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    for chunk_lines in (1, 2, 3, 100):
+        found = {(row.file_name, row.record_line): row.record for row in landed_records(lines, chunk_lines)[0].collect()}
+        assert found == {
+            ("clients/a.csv", 1): "id,first_name", ("clients/a.csv", 2): '1,"a\n\nb\nc,""d""\n\n\n"',
+            ("clients/a.csv", 9): "2,b", ("clients/a.csv", 11): '3,"x\ny"', ("clients/a.csv", 13): "4,z",
+            ("clients/b.csv", 1): "id,first_name", ("clients/b.csv", 2): "1,a", ("clients/b.csv", 3): '2,"b\nc\n\nd,e'}
