@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from .graph import saved
 from .textarrays import column_types, mix, span_hashes, text_slices, word_spans
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 #: The filter takes 16 bits for each repeated run up to this size (128 MB).
 #: Beyond that it lets more unrepeated windows through; results don't change.
 MOST_FILTER_BITS = 1 << 30
@@ -91,11 +91,11 @@ def _repeated_runs(texts: DataFrame, length: int) -> np.ndarray:
 
 def _window_batches(length: int, repeated, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The first window of each hash in a slice, and the intervals of the others."""
-    def out(hashes, text, starts, stops, settled):
+    def out(hashes, text, starts, sizes, settled):
         return pa.RecordBatch.from_arrays(
-            [pa.array(hashes.view(np.int64)), pa.array(owners[text]), pa.array(twins[text]), pa.array(starts),
-             pa.array(stops), pa.array(np.full(len(text), settled))],
-            names=["hash", "owner", "twin", "start", "stop", "settled"])
+            [pa.array(hashes.view(np.int64)), pa.array(owners[text]), pa.array(twins[text]),
+             pa.array(starts.astype(np.int32)), pa.array(sizes.astype(np.int32)), pa.array(np.full(len(text), settled))],
+            names=["hash", "owner", "twin", "start", "size", "settled"])
 
     bits = repeated.value
     for rows, data, offsets in text_slices(batches, max_bytes=SLICE_BYTES):
@@ -119,24 +119,24 @@ def _window_batches(length: int, repeated, batches: Iterator[pa.RecordBatch]) ->
         later = np.zeros(len(order), dtype=bool)
         later[order] = ((place[order] != place[first]) | (owners[text[order]] != owners[text[first]])
                         | (twins[text[order]] != twins[text[first]]))
-        yield out(hashes[~later], text[~later], place[~later], place[~later] + length, False)
+        yield out(hashes[~later], text[~later], place[~later], np.full(np.count_nonzero(~later), length), False)
         text, place = text[later], place[later]
         if len(text):
             apart = (text[1:] != text[:-1]) | (place[1:] - place[:-1] > length)
             heads, tails = np.flatnonzero(np.r_[True, apart]), np.flatnonzero(np.r_[apart, True])
             yield out(hashes[later][heads] + heads.astype(np.uint64), text[heads], place[heads],
-                      place[tails] + length, True)
+                      place[tails] + length - place[heads], True)
 
 
 def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts, removed, kept = [], [], []
-        for text, spans in zip(batch.column("text").cast(pa.binary()), batch.column("spans")):
+        for text, starts, sizes in zip(batch.column("text").cast(pa.binary()), *map(batch.column, ("starts", "sizes"))):
             words, merged, left, at = (text.as_py() or b"").split(), [], [], 0
-            if spans.is_valid:
-                starts, stops = (spans.values.field(name).to_numpy() for name in ("start", "stop"))
+            if starts.is_valid:
+                starts, sizes = starts.values.to_numpy(), sizes.values.to_numpy()
                 order = np.argsort(starts)
-                starts, stops = starts[order], np.maximum.accumulate(stops[order])
+                starts, stops = starts[order], np.maximum.accumulate((starts + sizes)[order])
                 apart = starts[1:] > stops[:-1]
                 merged = list(zip(starts[np.r_[True, apart]].tolist(), stops[np.r_[apart, True]].tolist()))
             for start, stop in merged:
@@ -163,14 +163,14 @@ def without_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     both keep or lose alike.  Other columns are ignored.
     """
     texts = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(_LEAST_LONG)).alias("owner"),
-                        F.xxhash64("text").alias("twin"))
+                        F.hash("text").alias("twin"))
     repeated = docs.sparkSession.sparkContext.broadcast(_repeated_runs(texts, length))
     windows = texts.select("text", "owner", "twin").mapInArrow(
         partial(_window_batches, length, repeated),
-        "hash long, owner long, twin long, start long, stop long, settled boolean")
+        "hash long, owner long, twin int, start int, size int, settled boolean")
     order = Window.partitionBy("hash", "settled").orderBy("owner", "twin", "start")
-    spans = (windows.withColumn("place", F.rank().over(order)).where("settled or place > 1")
-             .groupBy("owner", "twin").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
-    return texts.join(spans, ["owner", "twin"], "left").select("doc_id", "text", "spans").mapInArrow(
+    removed = (windows.withColumn("place", F.rank().over(order)).where("settled or place > 1")
+               .groupBy("owner", "twin").agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes")))
+    return texts.join(removed, ["owner", "twin"], "left").select("doc_id", "text", "starts", "sizes").mapInArrow(
         _cut_batches, column_types(docs, ["doc_id"])
         + ", n_words long, removed array<struct<start: long, stop: long>>, kept string")

@@ -30,7 +30,7 @@ def docs(spark):
 @pytest.mark.parametrize("length, slice_bytes", [(20, 1 << 23), (20, 2000), (3, 1 << 23)])
 def test_removed_passages(docs, length, slice_bytes, monkeypatch):
     monkeypatch.setattr(passages, "SLICE_BYTES", slice_bytes)
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("twin")).collect()
+    rows = docs.select("doc_id", "text", F.hash("text").alias("twin")).collect()
     seen, expected = {}, Counter()
     results = {}
     for doc, text, twin in sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, row[2])):
