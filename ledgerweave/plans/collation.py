@@ -15,11 +15,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ..functions.columns import drop_columns, rename_columns, select_columns
-from ..functions.names import col, require
+from ..functions.columns import drop_columns, rename_columns, renamed_names, select_columns
+from ..functions.names import col, require, resolve
 from ..operators.audit import collation_counts, preview
 from ..operators.filters import filter_in
 from ..operators.joins import broadcast_if_small, find_hot_keys, join_on
@@ -33,6 +33,9 @@ COLLATED_COLUMNS = ("client_identifier", "email", "country", "bitcoin_address",
 # Without adaptive skew handling, a key is joined apart from so many average
 # shuffle partitions on.
 HOT_KEY_PARTITIONS = 4
+# Client rows that a preview joins at first, and at most before it joins all.
+PREVIEW_CLIENTS = 256
+MOST_PREVIEW_CLIENTS = 1 << 16
 
 
 def fallback_hot_key_share(df: DataFrame) -> float:
@@ -88,15 +91,31 @@ def preview_collation(clients: DataFrame, financials: DataFrame, countries: Iter
     """Up to ``n`` rows of the collation; with ``ordered`` the first ones by all
     columns, which needs the join key to be the first column kept.
 
-    Each matching key gives at least one row, so the ``n`` lowest keys hold
-    the rows wanted.  They are found from distinct keys alone, and only their
-    records are joined.
+    A few matching clients are joined first, and more only while rows are
+    lacking.  Spark reads the splits of a table a few at a time until a limit
+    is met, so an unordered preview touches a small part of both inputs.  An
+    ordered one takes the lowest keys, each with all its client rows.
     """
-    ckey, fkey = require(clients, spec.join_key, "join key"), require(financials, spec.join_key, "join key")
-    keys = filter_in(clients, spec.filter_column, countries).select(col(ckey).alias("k")).distinct().join(
-        financials.select(col(fkey).alias("k")).distinct(), "k", "left_semi")
-    few = [row.k for row in (keys.orderBy("k") if ordered else keys).limit(n).collect()]
-    rows = collate(clients.where(col(ckey).isin(few)), financials.where(col(fkey).isin(few)), countries, spec)
+    check_spec(spec, clients, financials)
+    audience = filter_in(select_columns(clients, spec.clients_columns), spec.filter_column, countries)
+    key = require(audience, spec.join_key, "join key")
+    audience = audience.where(col(key).isNotNull())
+    right = col(require(financials, spec.join_key, "join key"))
+    wanted = PREVIEW_CLIENTS
+    while wanted <= MOST_PREVIEW_CLIENTS:
+        some = (audience.orderBy(col(key)) if ordered else audience).limit(wanted).collect()
+        every = len(some) < wanted
+        if ordered and not every:  # the last key may have more rows
+            some = [row for row in some if row[key] != some[-1][key]]
+        if some or every:
+            few = clients.sparkSession.createDataFrame(some, audience.schema)
+            records = financials.where(right.isin(list({row[key] for row in some})))
+            joined = collate(F.broadcast(few), records, countries, spec)
+            rows = preview(joined, n, order_by=joined.columns if ordered else None).collect()
+            if every or len(rows) == n:
+                return clients.sparkSession.createDataFrame(rows, joined.schema)
+        wanted *= 16
+    rows = collate(clients, financials, countries, spec)
     return preview(rows, n, order_by=rows.columns if ordered else None)
 
 
@@ -189,6 +208,52 @@ def collate_campaigns(clients: DataFrame, financials: DataFrame, campaigns: Data
     return drop_columns(rename_columns(joined, spec.renames), spec.drop_columns)
 
 
+def _packed_row(spec: CollationSpec, clients: DataFrame, financials: DataFrame) -> Column:
+    """The row that ``spec`` makes of the structs ``client`` and ``record``, as JSON."""
+    kept_clients, kept_records = spec.kept(clients.columns, financials.columns)
+    sources = [("client", resolve(clients.columns, name)) for name in kept_clients]
+    sources += [("record", resolve(financials.columns, name)) for name in kept_records
+                if name.lower() != spec.join_key.lower()]
+    names = renamed_names([name for _, name in sources], spec.renames)
+    dropped = {name.lower() for name in spec.drop_columns}
+    return F.to_json(F.struct(*(F.col(side)[source].alias(name) for (side, source), name in zip(sources, names)
+                                if name.lower() not in dropped)), {"ignoreNullFields": "false"})
+
+
+def collate_specs(clients: DataFrame, financials: DataFrame, campaigns: DataFrame,
+                  specs: Iterable[CollationSpec]) -> DataFrame:
+    """``(spec_id, campaign_id, row)``: every spec run for every campaign.
+
+    Specs with the same join key, usually all, share one join, so both inputs
+    are read once however many specs there are; each joined pair is then packed
+    into a JSON object for every spec that wants it, nulls kept.  Filter columns
+    are compared as text.  Invalid specs are skipped.
+    """
+    by_key: dict[str, list[CollationSpec]] = {}
+    for spec in specs:
+        if not spec.problems(clients.columns, financials.columns):
+            by_key.setdefault(spec.join_key.lower(), []).append(spec)
+    out = clients.sparkSession.createDataFrame([], "spec_id bigint, campaign_id bigint, row string")
+    for key, mine in by_key.items():
+        filters = list(dict.fromkeys(spec.filter_column.lower() for spec in mine))
+        choices = F.array(*(F.struct(F.lit(place).alias("filter"), col(require(clients, name)).cast("string").alias("value"))
+                            for place, name in enumerate(filters)))
+        audience = (clients.select(col(require(clients, key)).alias("__key"), F.struct("*").alias("client"),
+                                   F.explode(choices).alias("choice"))
+                    .join(small_campaign_pairs(campaigns), F.col("choice.value") == F.col("__value"))
+                    .select("__key", "client", "campaign_id", "choice.filter"))
+        records = financials.select(col(require(financials, key)).alias("__key"), F.struct("*").alias("record"))
+        hot = None
+        if not adaptive_skew_join_enabled(financials):
+            hot = find_hot_keys(records, "__key", fallback_hot_key_share(financials))
+        packed = F.array(*(F.when(F.col("filter") == filters.index(spec.filter_column.lower()), F.struct(
+            F.lit(spec.spec_id).cast("bigint").alias("spec_id"), _packed_row(spec, clients, financials).alias("row")))
+            for spec in mine))
+        rows = join_on(audience, records, "__key", hot_keys=hot).select("campaign_id", F.explode(packed).alias("made"))
+        out = out.union(rows.where("made IS NOT NULL").select("made.spec_id", "campaign_id", "made.row"))
+    return out
+
+
 def campaign_counts(clients: DataFrame, financials: DataFrame, campaigns: DataFrame,
                     spec: CollationSpec = STANDARD_SPEC) -> DataFrame:
     """``filtered`` and ``joined`` row counts of every campaign.

@@ -3,7 +3,8 @@
 Each job takes a ``SparkSession`` and the folder holding the tables
 (``client_profiles``, ``client_financials``, ``campaign_targets``,
 ``collation_specs``, ``landing_lines``; one ``NAME.parquet`` each) and
-returns a DataFrame.  Jobs that write CSV use a fresh folder under the
+returns a DataFrame.  Jobs that write take an ``out_path``, whose earlier
+content each run replaces; without one they use a fresh folder under the
 cluster's shared checkpoint folder.  The export jobs return their files read
 back, which proves the files hold the rows; the collation jobs return the
 rows themselves, since reading CSV back turns empty strings into nulls.
@@ -17,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import drop_columns, rename_by_mapping, rename_columns, select_columns
-from ..functions.names import col as quoted
 from ..operators.audit import collation_counts, join_fanout, key_profile, unmatched_keys
 from ..operators.filters import filter_in, filter_where
 from ..operators.joins import find_hot_keys, join_on
@@ -87,13 +87,13 @@ def marketing_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.collate(clients, financials, MARKETING_COUNTRIES, hot_keys=_hot_keys_if_needed(financials))
 
 
-def collate_marketing_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def collate_marketing_export(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """The marketing extract as a job: reads only the kept columns, logs the
     four stage counts, writes the rows as CSV into a fresh folder under the
     shared checkpoint folder (refusing a folder that holds an input), and
     returns the rows themselves."""
     clients, financials = _inputs(spark, tables_dir)
-    out = work_folder(spark, "collate_marketing_export")
+    out = out_path or work_folder(spark, "collate_marketing_export")
     return C.collate_to_csv(clients, financials, out, MARKETING_COUNTRIES)
 
 
@@ -113,7 +113,7 @@ def preview_any(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.preview_collation(*_inputs(spark, tables_dir), MARKETING_COUNTRIES, ordered=False)
 
 
-def collate_standard_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
+def collate_standard_spec(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """The marketing collation driven by stored spec 1, exported as CSV.
 
     The spec is read and checked against the input schemas before any data
@@ -122,7 +122,7 @@ def collate_standard_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     clients, financials = _inputs(spark, tables_dir)
     spec = load_spec(table(spark, tables_dir, "collation_specs"), 1)
-    out = work_folder(spark, "collate_standard_spec")
+    out = out_path or work_folder(spark, "collate_standard_spec")
     return C.collate_to_csv(clients, financials, out, MARKETING_COUNTRIES, spec)
 
 
@@ -135,23 +135,14 @@ def collate_by_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
     keeps its nulls.  Invalid specs are skipped (``validate_collation_specs``
     says why); without a valid one there are no rows.
     """
-    clients, financials = _inputs(spark, tables_dir)
-    campaigns = table(spark, tables_dir, "campaign_targets")
-    out = spark.createDataFrame([], "spec_id bigint, campaign_id bigint, row string")
-    for row in table(spark, tables_dir, "collation_specs").orderBy("spec_id").collect():
-        spec = C.CollationSpec.from_dict(row.asDict(recursive=True))
-        if spec.problems(clients.columns, financials.columns):
-            continue
-        result = C.collate_campaigns(clients, financials, campaigns, spec)
-        packed = F.struct(*[quoted(name) for name in result.columns if name != "campaign_id"])
-        out = out.union(result.select(F.lit(spec.spec_id).cast("bigint"), "campaign_id",
-                                      F.to_json(packed, {"ignoreNullFields": "false"})))
-    return out
+    specs = table(spark, tables_dir, "collation_specs").orderBy("spec_id").collect()
+    return C.collate_specs(*_inputs(spark, tables_dir), table(spark, tables_dir, "campaign_targets"),
+                           [C.CollationSpec.from_dict(row.asDict(recursive=True)) for row in specs])
 
 
 # -- campaigns ----------------------------------------------------------------
 
-def collate_all_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+def collate_all_campaigns(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """The marketing collation for every campaign request, in one plan.
 
     Each campaign's rows are also written as CSV into its own folder
@@ -162,17 +153,17 @@ def collate_all_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
     clients, financials = _inputs(spark, tables_dir)
     campaigns = table(spark, tables_dir, "campaign_targets")
     return C.write_campaign_extracts(clients, financials, campaigns,
-                                     work_folder(spark, "collate_all_campaigns"))
+                                     out_path or work_folder(spark, "collate_all_campaigns"))
 
 
 def campaign_extract_folders(spark: SparkSession, tables_dir: str,
-                             out_root: str | None = None) -> DataFrame:
+                             out_path: str | None = None) -> DataFrame:
     """Every campaign's extract written to a CSV folder of its own under
-    ``out_root`` (a fresh folder if omitted), and all folders read back."""
-    out_root = out_root or work_folder(spark, "campaign_extract_folders")
+    ``out_path`` (a fresh folder if omitted), and all folders read back."""
+    out_path = out_path or work_folder(spark, "campaign_extract_folders")
     clients, financials = _inputs(spark, tables_dir)
-    C.write_campaign_extracts(clients, financials, table(spark, tables_dir, "campaign_targets"), out_root)
-    rows = read_csv(spark, out_root, schema=f"{COLLATED_SCHEMA}, campaign_id BIGINT", multi_line=True)
+    C.write_campaign_extracts(clients, financials, table(spark, tables_dir, "campaign_targets"), out_path)
+    rows = read_csv(spark, out_path, schema=f"{COLLATED_SCHEMA}, campaign_id BIGINT", multi_line=True)
     return rows.select("campaign_id", *C.COLLATED_COLUMNS)
 
 
@@ -301,28 +292,28 @@ def validate_collation_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- exports ------------------------------------------------------------------
 
-def export_collated_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_collated_csv(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """The marketing extract written as CSV by the executors, read back."""
     clients, financials = _inputs(spark, tables_dir)
-    out = work_folder(spark, "export_collated_csv")
+    out = out_path or work_folder(spark, "export_collated_csv")
     result = marketing_extract(spark, tables_dir)
     write_csv(result, out, guard_inputs=[clients, financials])
     return read_csv(spark, out, schema=COLLATED_SCHEMA, multi_line=True)
 
 
-def export_collated_single_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_collated_single_file(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """The marketing extract as exactly one CSV file with one header, read back."""
     clients, financials = _inputs(spark, tables_dir)
-    out = work_folder(spark, "export_collated_single_file")
+    out = out_path or work_folder(spark, "export_collated_single_file")
     result = marketing_extract(spark, tables_dir)
     write_csv(result, out, single_file=True, guard_inputs=[clients, financials])
     return read_csv(spark, out, schema=COLLATED_SCHEMA, multi_line=True)
 
 
-def export_profiles_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_profiles_csv(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """The whole client table exported as CSV for hand-off, read back."""
     clients, _ = _inputs(spark, tables_dir)
-    out = work_folder(spark, "export_profiles_csv")
+    out = out_path or work_folder(spark, "export_profiles_csv")
     write_csv(clients, out)
     return read_csv(spark, out, schema=CLIENT_SCHEMA, multi_line=True)
 
@@ -359,10 +350,10 @@ def malformed_landed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return malformed_report(_lines(spark, tables_dir))
 
 
-def collate_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def collate_landed_files(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """The file-to-file job over the landed files: parse, collate for the
     Netherlands and the United Kingdom, write CSV, and read it back."""
-    out = work_folder(spark, "collate_landed_files")
+    out = out_path or work_folder(spark, "collate_landed_files")
     collate_landed(_lines(spark, tables_dir), out, MARKETING_COUNTRIES)
     return read_csv(spark, out, schema=COLLATED_SCHEMA, multi_line=True)
 
@@ -376,14 +367,14 @@ def landed_collation_stage_counts(spark: SparkSession, tables_dir: str) -> DataF
     return collation_counts(parts["clients"], parts["financials"], MARKETING_COUNTRIES)
 
 
-def refresh_client_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refresh_client_table(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """The current record of every client, from the client table and the landed
     client files.  Quarantined records stay out; their report is written as
-    Parquet to a fresh folder, which is logged."""
+    Parquet to ``out_path`` or a fresh folder, which is logged."""
     clients, _ = _inputs(spark, tables_dir)
     lines = _lines(spark, tables_dir)
-    report = work_folder(spark, "refresh_client_table")
-    malformed_report(lines.where(F.col("file_name").startswith("clients/"))).write.parquet(report)
+    report = out_path or work_folder(spark, "refresh_client_table")
+    malformed_report(lines.where(F.col("file_name").startswith("clients/"))).write.mode("overwrite").parquet(report)
     log.info("quarantined client records are listed in %s", report)
     return refresh_clients(clients, lines)
 

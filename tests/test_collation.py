@@ -1,14 +1,16 @@
 """The collation plan end to end on small built tables, and its counts."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.testing import assertDataFrameEqual
 
 from ledgerweave.operators.audit import collation_counts, preview
+from ledgerweave.plans import collation
 from ledgerweave.plans.collation import (campaign_counts, campaign_reach, collate,
-                                         collate_campaigns, collate_to_csv)
+                                         collate_campaigns, collate_to_csv, preview_collation)
 from ledgerweave.sources.csv import read_csv
 
 COUNTRIES = ["Netherlands", "United Kingdom"]
@@ -179,3 +181,55 @@ def test_campaigns_without_adaptive_skew_handling(spark, clients, financials, ca
     finally:
         spark.conf.set("spark.sql.adaptive.skewJoin.enabled", saved)
     assert got == expected
+
+
+def test_a_preview_reads_only_part_of_the_input(spark, sf001, scratch):
+    """Both tables in 60 files each: an unordered preview starts few tasks."""
+    clients = spark.read.parquet(os.path.join(sf001, "client_profiles.parquet"))
+    financials = spark.read.parquet(os.path.join(sf001, "client_financials.parquet"))
+    clients.repartition(60).write.parquet(os.path.join(scratch, "clients"))
+    financials.repartition(60).write.parquet(os.path.join(scratch, "financials"))
+    opened = [spark.read.schema(frame.schema).parquet(os.path.join(scratch, name))
+              for name, frame in (("clients", clients), ("financials", financials))]
+    bytes_of_splits = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    spark.sparkContext.setJobGroup("glance", "preview")
+    try:
+        rows = preview_collation(*opened, ["Netherlands", "United Kingdom"], ordered=False).collect()
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+        spark.conf.set("spark.sql.files.openCostInBytes", bytes_of_splits)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("glance") for stage in tracker.getJobInfo(job).stageIds}
+    assert len(rows) == 20
+    assert sum(tracker.getStageInfo(stage).numCompletedTasks for stage in stages if tracker.getStageInfo(stage)) < 60
+
+
+@pytest.mark.parametrize("first", [1, 2, 5])
+def test_previews_widen_until_they_have_their_rows(spark, monkeypatch, first):
+    """Made-up clients: most have no record, and one id repeats."""
+    monkeypatch.setattr(collation, "PREVIEW_CLIENTS", first)
+    clients = spark.createDataFrame([(n // 3, f"{n}@x.test", "Spain") for n in range(120)] + [(None, "n", "Spain")],
+                                    "id long, email string, country string")
+    records = spark.createDataFrame([(n, f"w{k}", None) for n in (None, 7, 30, 39, 50) for k in range(3)],
+                                    "id long, btc_a string, cc_t string")
+    every = collate(clients, records, ["Spain"]).collect()
+    assert len(every) == 27
+    order = sorted(tuple("" if value is None else value for value in row) for row in every)
+    for n in (5, 27, 40):
+        found = preview_collation(clients, records, ["Spain"], n).collect()
+        assert sorted(tuple("" if value is None else value for value in row) for row in found) == order[:n]
+        glance = preview_collation(clients, records, ["Spain"], n, ordered=False).collect()
+        assert len(glance) == min(n, 27) and not Counter(glance) - Counter(every)
+    assert preview_collation(clients, records, []).count() == 0
+
+
+def test_a_second_run_replaces_the_output(spark, sf001, scratch):
+    from ledgerweave.plans import jobs
+
+    for job in (jobs.collate_marketing_export, jobs.export_profiles_csv, jobs.campaign_extract_folders):
+        out = os.path.join(scratch, job.__name__)
+        first = job(spark, sf001, out).count()
+        files = set(os.listdir(out))
+        assert job(spark, sf001, out).count() == first
+        assert len(os.listdir(out)) == len(files)

@@ -99,3 +99,32 @@ def test_spec_runs_match_sql(spark, sf001):
 def test_a_null_column_name_is_a_reported_problem():
     spec = CollationSpec(clients_columns=("id", None, "country"))
     assert "unknown_client_column" in spec.problems(["id", "country"], ["id", "btc_a", "cc_t"])
+
+
+def test_specs_share_one_join(spark, sf001):
+    """All specs of one key run over one scan of each input, and give the rows
+    that each spec gives on its own."""
+    import json
+    import os
+    from collections import Counter
+
+    from ledgerweave.plans import collation, jobs
+
+    tables = [spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
+              for name in ("client_profiles", "client_financials", "campaign_targets", "collation_specs")]
+    specs = [CollationSpec.from_dict(row.asDict(recursive=True)) for row in tables[3].collect()]
+    # Made-up spec with another filter column: no last name is a country.
+    specs.append(CollationSpec(("id", "last_name"), ("id", "cc_t"), "last_name", "ID", (), (), spec_id=99))
+    rows = collation.collate_specs(*tables[:3], specs)
+    found = Counter((row.spec_id, row.campaign_id, *json.loads(row.row)) for row in rows.collect())
+    expected = Counter()
+    for spec in specs:
+        if not spec.problems(tables[0].columns, tables[1].columns):
+            alone = collation.collate_campaigns(*tables[:3], spec)
+            for campaign, count in alone.groupBy("campaign_id").count().collect():
+                expected[spec.spec_id, campaign, *alone.columns[1:]] += count
+    assert found == expected
+    shared = jobs.collate_by_spec(spark, sf001)
+    shared.collect()
+    plan = shared._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan parquet") == 3  # both inputs and the campaigns
