@@ -15,8 +15,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.columns import drop_columns, rename_columns, renamed_names, select_columns
 from ..functions.names import col, require, resolve
@@ -34,7 +36,7 @@ COLLATED_COLUMNS = ("client_identifier", "email", "country", "bitcoin_address",
 # shuffle partitions on.
 HOT_KEY_PARTITIONS = 4
 # Client rows that a preview joins at first, and at most before it joins all.
-PREVIEW_CLIENTS = 256
+PREVIEW_CLIENTS = 128
 MOST_PREVIEW_CLIENTS = 1 << 16
 
 
@@ -86,6 +88,12 @@ def collate_evenly(clients: DataFrame, financials: DataFrame, countries: Iterabl
     return collate(clients, financials, countries, spec, hot_keys=hot)
 
 
+def _few_rows(spark: SparkSession, rows: list[Row], schema: StructType) -> DataFrame:
+    """Collected rows as a table that Spark keeps in the plan, without a job."""
+    columns = zip(*rows) if rows else ([] for _ in schema)
+    return spark.createDataFrame(pa.table([pa.array(column) for column in columns], names=schema.names), schema)
+
+
 def preview_collation(clients: DataFrame, financials: DataFrame, countries: Iterable | None,
                       n: int = 20, ordered: bool = True, spec: CollationSpec = STANDARD_SPEC) -> DataFrame:
     """Up to ``n`` rows of the collation; with ``ordered`` the first ones by all
@@ -108,12 +116,13 @@ def preview_collation(clients: DataFrame, financials: DataFrame, countries: Iter
         if ordered and not every:  # the last key may have more rows
             some = [row for row in some if row[key] != some[-1][key]]
         if some or every:
-            few = clients.sparkSession.createDataFrame(some, audience.schema)
-            records = financials.where(right.isin(list({row[key] for row in some})))
+            few = _few_rows(clients.sparkSession, some, audience.schema)
+            # The lowest keys lie close together, which Parquet's statistics can use.
+            records = financials.where(right.between(some[0][key], some[-1][key])) if ordered and some else financials
             joined = collate(F.broadcast(few), records, countries, spec)
             rows = preview(joined, n, order_by=joined.columns if ordered else None).collect()
             if every or len(rows) == n:
-                return clients.sparkSession.createDataFrame(rows, joined.schema)
+                return _few_rows(clients.sparkSession, rows, joined.schema)
         wanted *= 16
     rows = collate(clients, financials, countries, spec)
     return preview(rows, n, order_by=rows.columns if ordered else None)
