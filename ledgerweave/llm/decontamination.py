@@ -97,8 +97,9 @@ class ItemIndex:
         self.least = np.zeros(len(every))
         essential = spread <= max(1, len(every) // 20)
         need = np.zeros(len(every))
+        bounds = np.searchsorted(owner, np.arange(len(every) + 1))
         for item, (_, words, _) in enumerate(self.items):
-            mine = np.flatnonzero(owner == item)
+            mine = np.arange(bounds[item], bounds[item + 1])
             missing = int((1 - LEAST_OVERLAP) * len(shingles(words)) + 1e-9)
             self.least[item] = np.sort(impact[mine])[:max(len(mine) - missing, 1)].sum() - 1e-9
             need[item] = self.least[item] - impact[mine][~essential[term[mine]]].sum()
@@ -141,7 +142,8 @@ class ItemIndex:
         open_blocks = self.block_impact[terms].sum(axis=0) >= self.block_least - 1e-3
         if not open_blocks.any():
             return
-        postings = np.concatenate([np.arange(self.first[t], self.first[t + 1]) for t in terms])
+        sizes = self.first[terms + 1] - self.first[terms]
+        postings = np.arange(sizes.sum()) + np.repeat(self.first[terms] - np.cumsum(sizes) + sizes, sizes)
         postings = postings[open_blocks[self.owner[postings] // BLOCK_ITEMS]]
         scores = np.bincount(self.owner[postings], self.impact[postings], minlength=len(self.items))
         for place in np.flatnonzero((scores >= self.least) & (scores > 0)):
@@ -151,15 +153,20 @@ class ItemIndex:
                 yield item, float(scores[place]), overlap
 
 
+def _found_items(index: ItemIndex, data: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], tuple[float, float]]:
+    """Greatest overlap and score of every item in every text."""
+    words, bounds = word_hashes(data, offsets)
+    best: dict[tuple[int, int], tuple[float, float]] = {}
+    for text, first in zip(*(column.tolist() for column in index.passages(words, bounds))):
+        passage = words[first:min(first + 2 * index.longest, bounds[text + 1])]
+        for item, score, overlap in index.search(passage):
+            best[text, item] = max(best.get((text, item), (0.0, 0.0)), (overlap, score))
+    return best
+
+
 def _search_batches(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index = shared.value
     for rows, data, offsets in text_slices(batches):
-        words, bounds = word_hashes(data, offsets)
-        best: dict[tuple[int, int], tuple[float, float]] = {}
-        for text, first in zip(*(column.tolist() for column in index.passages(words, bounds))):
-            passage = words[first:min(first + 2 * index.longest, bounds[text + 1])]
-            for item, score, overlap in index.search(passage):
-                best[text, item] = max(best.get((text, item), (0.0, 0.0)), (overlap, score))
+        best = _found_items(shared.value, data, offsets)
         if best:
             texts = pa.array([text for text, _ in best])
             yield pa.RecordBatch.from_arrays(
@@ -168,24 +175,44 @@ def _search_batches(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
                 names=["doc_id", "item_id", "score", "overlap"])
 
 
-def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``(doc_id, item_id, score, overlap)`` for every row of ``docs(doc_id,
-    text)`` and each of ``items(item_id, text)`` that it contains.
+def _clean_batches(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, data, offsets in text_slices(batches):
+        clean = np.ones(rows.num_rows, dtype=bool)
+        clean[[text for text, _ in _found_items(shared.value, data, offsets)]] = False
+        yield rows.filter(pa.array(clean))
 
-    The index is built and broadcast in shards of about ``SHARD_BYTES`` of item
-    text, so its size is bounded whatever the number of items.  Null texts and
-    texts without words match nothing; rows that repeat are reported each.
-    """
-    spark = docs.sparkSession
+
+def _shared_indexes(items: DataFrame) -> Iterator:
+    """Broadcast indexes of about ``SHARD_BYTES`` of item text each, so that
+    their size is bounded whatever the number of items."""
     items = items.where("item_id is not null and text is not null").select("item_id", "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = -(-size // SHARD_BYTES)
-    schema = column_types(docs, ["doc_id"]) + ", item_id long, score double, overlap double"
-    found = spark.createDataFrame([], schema)
     for shard in range(shards):
         mine = items.where(F.pmod(F.xxhash64("item_id"), F.lit(shards)) == shard).orderBy("item_id", "text").collect()
         index = ItemIndex([row.item_id for row in mine], [row.text for row in mine])
         if index.longest:
-            found = found.union(docs.select("doc_id", "text").mapInArrow(
-                partial(_search_batches, spark.sparkContext.broadcast(index)), schema))
+            yield items.sparkSession.sparkContext.broadcast(index)
+
+
+def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``(doc_id, item_id, score, overlap)`` for every row of ``docs(doc_id,
+    text)`` and each of ``items(item_id, text)`` that it contains.
+
+    Null texts and texts without words match nothing; rows that repeat are
+    reported each.
+    """
+    schema = column_types(docs, ["doc_id"]) + ", item_id long, score double, overlap double"
+    found = docs.sparkSession.createDataFrame([], schema)
+    for shared in _shared_indexes(items):
+        found = found.union(docs.select("doc_id", "text").mapInArrow(partial(_search_batches, shared), schema))
     return found
+
+
+def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` contains none of ``items(item_id,
+    text)``, with all their columns.  Each row is judged by its own text, so ids
+    may be null or repeat; null and empty texts stay."""
+    for shared in _shared_indexes(items):
+        docs = docs.mapInArrow(partial(_clean_batches, shared), docs.schema)
+    return docs
