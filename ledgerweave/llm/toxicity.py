@@ -34,7 +34,8 @@ GRAM_LENGTHS = (3, 4, 5)
 PASSAGE_WORDS = 24
 EMBEDDING_SIZE = 8
 TRAINING_DOCUMENTS = 20_000
-TRAINING_PASSAGE_BYTES = 1_000
+#: Longer words are read as several, so that no passage grows beyond a kilobyte.
+LONGEST_WORD = 40
 PRIOR_DOCUMENTS = 10
 #: A passage with fewer character runs is averaged as if it had so many, the
 #: rest neutral; else one odd word could decide a short passage.
@@ -45,22 +46,32 @@ def passages(data: np.ndarray, offsets: np.ndarray, words: int = PASSAGE_WORDS):
     """Folded bytes with a space around every text; each passage's first byte
     (with the end of the last one), and how many passages lie before each text.
 
-    A text has at least one passage, also when it has no words.  A word that
-    only repeats the one before it is blanked.
+    A text has at least one passage, also when it has no words.  Words that
+    only repeat the one before them and white space beyond one byte are left out.
     """
     count = len(offsets) - 1
     text_of = np.repeat(np.arange(count), np.diff(offsets))
     folded = np.full(len(data) + count + 1, 0x20, dtype=np.uint8)
     folded[np.arange(len(data)) + text_of + 1] = FOLD[data]
     heads = offsets + np.arange(count + 1)
-    opens, closes, _ = word_spans(folded, np.array([0, len(folded)]))
+    whole = np.array([0, len(folded)])
+    opens, closes, _ = word_spans(folded, whole)
+    cuts = (closes - opens - 1) // LONGEST_WORD
+    if cuts.any():
+        at = np.arange(1, cuts.sum() + 1) - np.repeat(np.cumsum(cuts) - cuts, cuts)
+        folded[np.repeat(opens, cuts) + at * LONGEST_WORD] = 0x20
+        opens, closes, _ = word_spans(folded, whole)
     codes = span_hashes(folded, opens, closes)
     again = np.zeros(len(opens), dtype=bool)
     again[1:] = (codes[1:] == codes[:-1]) & (np.searchsorted(heads, opens[1:]) == np.searchsorted(heads, opens[:-1]))
     if again.any():
         sizes = closes[again] - opens[again]
         folded[np.repeat(opens[again] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())] = 0x20
-        opens = opens[~again]
+    kept = folded != 0x20
+    kept[1:] |= folded[:-1] != 0x20
+    kept[heads] = True
+    heads, opens = (np.cumsum(kept) - 1)[heads], (np.cumsum(kept) - 1)[opens[~again]]
+    folded = folded[kept]
     first = np.searchsorted(opens, heads[:-1])
     rank = np.arange(len(opens)) - np.repeat(first, np.diff(np.append(first, len(opens))))
     later = opens[(rank % words == 0) & (rank > 0)] - 1
@@ -124,8 +135,7 @@ def _telling_passages(weights, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         folded, starts, first = passages(data, offsets)
         margins = passage_margins(folded, starts, weights.value)
         best = [a + int(np.argmax(margins[a:b])) for a, b in zip(first[:-1], first[1:])]
-        texts = [folded[starts[p]:min(starts[p + 1] + 1, starts[p] + TRAINING_PASSAGE_BYTES)].tobytes()
-                 for p in best]
+        texts = [folded[starts[p]:starts[p + 1] + 1].tobytes() for p in best]
         yield pa.RecordBatch.from_arrays([rows.column("label"), pa.array(texts, pa.binary())],
                                          names=["label", "passage"])
 
