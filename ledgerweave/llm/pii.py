@@ -92,16 +92,17 @@ def estimate(patterns: Iterable[tuple[tuple[int | None, ...], int]], rounds: int
     return truth
 
 
-def _votes(spans: DataFrame) -> DataFrame:
-    """The labelers' votes on ``span``, and the features of the classifier."""
-    value, kind = F.col("span.value"), F.col("span.kind")
+def _features(span: Column, left: Column, right: Column) -> list[Column]:
+    """The classifier's features of a span and the labelers' votes on it, from
+    the span and the text on either side."""
+    value, kind = span["value"], span["kind"]
     digits = digits_of(value)
-    return spans.select(
-        "*", kind.alias("kind"), F.least(F.length(digits), F.lit(20)).alias("digits"),
-        F.when(F.col("left") == "", "edge").when(F.col("left").rlike(r"\s$"), "space")
-        .when(F.col("left").rlike("[0-9]$"), "digit").otherwise("other").alias("before"),
-        F.when(F.col("right") == "", "edge").when(F.col("right").rlike(r"^\s"), "space")
-        .when(F.col("right").rlike("^[0-9]"), "digit").otherwise("other").alias("after"),
+    return [
+        kind.alias("kind"), F.least(F.length(digits), F.lit(20)).alias("digits"),
+        F.when(left == "", "edge").when(left.rlike(r"\s$"), "space")
+        .when(left.rlike("[0-9]$"), "digit").otherwise("other").alias("before"),
+        F.when(right == "", "edge").when(right.rlike(r"^\s"), "space")
+        .when(right.rlike("^[0-9]"), "digit").otherwise("other").alias("after"),
         F.when(kind == "card", value.rlike(f"^{STRICT_CARD}$") & luhn_valid(digits))
         .when(kind == "phone", value.rlike(f"^{STRICT_PHONE}$") | F.length(digits).between(10, 13))
         .when(kind == "email", value.rlike(r"\.[A-Za-z]{2,}$"))
@@ -110,13 +111,12 @@ def _votes(spans: DataFrame) -> DataFrame:
         .when(kind == "phone", ~digits.rlike("^1?[01]"))
         .when(kind == "ip", ~value.rlike(r"^(?:0|127|255)\."))
         .cast("int").alias("gazetteer_vote"),
-        F.when(F.col("left").rlike(CUES), 1).when(F.col("left").rlike("(?i)(?:version|order|item|no\\.|#)\\s*$"), 0)
-        .alias("context_vote"))
+        F.when(left.rlike(CUES), 1).when(left.rlike("(?i)(?:version|order|item|no\\.|#)\\s*$"), 0).alias("context_vote")]
 
 
 def _classified(spans: DataFrame) -> DataFrame:
     """Adds ``chance``, the final classifier's probability of each span."""
-    voted = saved(_votes(spans))
+    voted = saved(spans.select("*", *_features(F.col("span"), F.col("left"), F.col("right"))))
     patterns = [(tuple(row[name] for name in VOTES), row["count"])
                 for row in voted.groupBy(*VOTES).count().collect()]  # 27 rows at most
     truth = estimate(sorted(patterns, key=str))
@@ -145,29 +145,41 @@ def _classified(spans: DataFrame) -> DataFrame:
     return soft.withColumn("chance", 1 / (1 + F.exp(-(odds + votes) / 2)))
 
 
-def find_personal_data(docs: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
-    """``(doc_id, *keep, base, added)`` for every row of ``docs(doc_id, text)``:
-    the spans of the four patterns, and the candidates the classifier accepts.
-
-    Null texts count as empty; repeated rows are reported each.
-    """
-    text = F.coalesce("text", F.lit(""))
-    strict = F.concat(
+def _strict_spans(text: Column, base: Column) -> Column:
+    """Candidates: stricter forms where the general patterns found nothing."""
+    return apart(F.concat(
         pattern_spans(text, "card", 2, STRICT_CARD, STRICT_CARD, lambda value: luhn_valid(digits_of(value))),
-        pattern_spans(text, "phone", 3, STRICT_PHONE, r"\([2-9][0-9]{2}\)\x20?[0-9]{3}-"))
-    found = (docs.select("doc_id", "text", *keep, base_spans(text).alias("base"), strict.alias("strict"))
-             .withColumn("strict", apart(F.col("strict"), F.col("base"))))
-    around = lambda span: F.struct(
+        pattern_spans(text, "phone", 3, STRICT_PHONE, r"\([2-9][0-9]{2}\)\x20?[0-9]{3}-")), base)
+
+
+def _surrounded(text: Column, spans: Column) -> Column:
+    """Each span with the text on either side of it."""
+    return F.transform(spans, lambda span: F.struct(
         span.alias("span"),
         F.substring(text, F.greatest(span["start"] - 19, F.lit(1)), F.least(span["start"], F.lit(20))).alias("left"),
-        F.substring(text, span["end"] + 1, F.lit(1)).alias("right"))
+        F.substring(text, span["end"] + 1, F.lit(1)).alias("right")))
+
+
+def _matches(docs: DataFrame, keep: Iterable[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Base spans and candidates of every row, and one row for each of them."""
+    text = F.coalesce("text", F.lit(""))
+    found = docs.select("doc_id", "text", *keep, base_spans(text).alias("base"))
+    found = found.withColumn("strict", _strict_spans(text, F.col("base")))
     found = saved(found.select(
         "doc_id", *keep, "base", F.size("strict").alias("open"),
-        F.transform(F.concat("base", "strict"), around).alias("near"),
-        F.monotonically_increasing_id().alias("row")))
-    spans = found.where("size(near) > 0").select(
+        _surrounded(text, F.concat("base", "strict")).alias("near"), F.monotonically_increasing_id().alias("row")))
+    return found, found.where("size(near) > 0").select(
         "row", (F.col("open") > 0).alias("open"), F.size("base").alias("n_base"),
         F.posexplode("near").alias("place", "near")).select("row", "open", "n_base", "place", "near.*")
+
+
+def find_personal_data(docs: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """``(doc_id, *keep, base, added)`` for every row of ``docs(doc_id, text)``:
+    the spans of the four patterns, and the candidates the classifier accepts.
+
+    Null texts count as empty; repeated rows are reported each.
+    """
+    found, spans = _matches(docs, keep)
     added = (_classified(spans).where("open and place >= n_base and chance >= 0.5")
              .groupBy("row").agg(F.collect_list("span").alias("added")))
     settled = found.where("open = 0").select("doc_id", *keep, "base", no_spans().alias("added"))
@@ -197,20 +209,30 @@ def redacted(text: Column, spans: Column) -> Column:
         lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.char_length(text)))))
 
 
+def _form(features: list[Column]) -> Column:
+    """All that the classifier sees of a span, as one text."""
+    return F.concat_ws("|", *(F.coalesce(feature.cast("string"), F.lit("-")) for feature in features))
+
+
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind in brackets.
 
-    ``n_chars``, where the frame has it, is counted anew for changed texts.
-    Only spans that the classifier added are looked up by id: rows that repeat
-    an id are taken for the same document, and in rows without an id only what
-    the patterns find is replaced.  Null texts stay null.
+    The classifier learns from all rows first.  What it accepts is then a short
+    list of forms, so every row is redacted by itself: ids may be null, repeat
+    or be missing.  ``n_chars``, where the frame has it, is counted anew for
+    changed texts.  Null texts stay null.
     """
-    found = find_personal_data(docs.where("doc_id is not null"))
-    added = (found.where("size(added) > 0").groupBy("doc_id").agg(F.first("added").alias("_added")))
-    spans = F.concat(base_spans(F.coalesce("text", F.lit(""))), F.coalesce("_added", no_spans()))
-    changed = (docs.join(added, "doc_id", "left").withColumn("_spans", spans)
-               .withColumn("text", redacted(F.col("text"), F.col("_spans"))))
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.size("_spans") == 0, F.col("n_chars")).otherwise(
-            F.char_length("text")).cast(docs.schema["n_chars"].dataType))
-    return changed.select(*docs.columns)
+    _, spans = _matches(docs.select(F.lit(None).alias("doc_id"), "text"))
+    # A few thousand forms exist: kinds, digits, surroundings and votes.
+    forms = [row.form for row in _classified(spans).where("open and place >= n_base and chance >= 0.5").select(
+        _form([F.col(name) for name in FEATURES + VOTES]).alias("form")).distinct().collect()]
+    text, base, found = F.coalesce("text", F.lit("")), *(f"{name}_of_{'_'.join(docs.columns)}" for name in ("base", "found"))
+    accepted = F.filter(_surrounded(text, _strict_spans(text, F.col(base))), lambda near: _form(
+        _features(near["span"], near["left"], near["right"])).isin(forms))
+    spans = F.concat(base, F.transform(accepted, lambda near: near["span"])) if forms else F.col(base)
+    rows = docs.withColumn(base, base_spans(text)).withColumn(found, spans)
+    clean = redacted(F.col("text"), F.col(found)).alias("text")
+    counted = F.when(F.size(found) == 0, F.col("n_chars")).otherwise(F.char_length("text"))
+    rows = rows.select(*(clean if name == "text" else name for name in docs.columns), found)
+    return rows.select(*(counted.cast(docs.schema[name].dataType).alias(name) if name == "n_chars" else name
+                         for name in docs.columns))
