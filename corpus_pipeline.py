@@ -18,24 +18,25 @@ from ledgerweave.session import work_folder
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents scored below the toxicity threshold.  Texts that are null or
-    empty hold no toxic words and stay; so do rows without an id, if clean."""
+    empty hold no toxic words and stay."""
     model = queries.toxicity_model(spark, tables_dir, docs)
     return toxicity.keep_below(docs, model, queries.TOXIC_SCORE)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group.  Rows
-    without an id aren't in a group and stay, and so do rows that repeat the
-    id that stays."""
-    groups = simhash.near_duplicates(docs, words=4, max_distance=4)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    """The first row of each group of near duplicates.  Rows are numbered and
+    written first, so that ids may be null or repeat."""
+    number, folder = f"row_of_{'_'.join(docs.columns)}", work_folder(spark, "numbered")
+    docs.withColumn(number, F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = simhash.near_duplicates(rows.select(F.col(number).alias("doc_id"), "text"), words=4, max_distance=4)
+    later = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(number))
+    return rows.join(later, number, "left_anti").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without a benchmark item.  Rows without an id stay."""
-    items = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
-    leaks = decontamination.find_leaks(docs, items)
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Documents without a benchmark item."""
+    return decontamination.without_leaks(docs, spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
