@@ -27,18 +27,18 @@ STAYS_OPEN_PATTERN = rf'^[^"]*+(?:""[^"]*+)*+(?:"[^,]*+,{_OPEN_FIELD})?+$'
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def split_sql(record: str, width: int) -> str:
-    """The record's first ``width`` fields and a mark behind the last one."""
-    schema = ", ".join(f"f{place} STRING" for place in range(width + 1))
-    return f"from_csv(concat({record}, ',{END_MARK}'), '{schema}', map('escape', '\"'))"
-
+def fields_sql(record: str, width: int) -> str:
+    """The record's field values as an array, its first ``width`` ones if there
+    are more.
 
-def fields_sql(split: str, width: int) -> str:
-    """The field values, as an array, from a column of ``split_sql``; a longer
-    record gives its first ``width`` ones."""
-    values = ", ".join(f"coalesce({split}.f{place}, '')" for place in range(width + 1))
-    return (f"slice(array({values}), 1, CASE WHEN array_contains(array({values}), '{END_MARK}') "
-            f"THEN CAST(array_position(array({values}), '{END_MARK}') AS INT) - 1 ELSE {width} END)")
+    Lambdas hold what is used more than once, so the record is split once
+    wherever Spark moves the expression.
+    """
+    schema = ", ".join(f"f{place} STRING" for place in range(width + 1))
+    split = f"from_csv(concat({record}, ',{END_MARK}'), '{schema}', map('escape', '\"'))"
+    values = ", ".join(f"coalesce(s.f{place}, '')" for place in range(width + 1))
+    return (f"transform(transform(array({split}), s -> array({values})), v -> slice(v, 1, "
+            f"CAST(if(array_contains(v, '{END_MARK}'), array_position(v, '{END_MARK}') - 1, {width}) AS INT)))[0]")
 
 
 def strip_bom_sql(text: str) -> str:

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.csvtext import (OPENS_PATTERN, STAYS_OPEN_PATTERN, fields_sql, is_long_sql, parse_long_sql,
-                                 split_sql, strip_bom_sql)
+                                 strip_bom_sql)
 from ..operators.joins import MAX_BROADCAST_BYTES
 from ..session import saved
 
@@ -166,11 +166,9 @@ def parsed_records(lines: DataFrame, prefix: str | None = None,
         lines = lines.where(F.col("file_name").startswith(prefix))
     records, width = landed_records(lines, chunk_lines)
     # One field more than any header has shows which records are too long.
-    split = records.where("record_line <> header_line").select(
-        "file_name", F.col("record_line").alias("line_no"), F.expr(split_sql("record", width + 1)).alias("fields"),
-        F.expr(split_sql(strip_bom_sql("header_text"), width)).alias("names"))
-    return split.select("file_name", "line_no", F.expr(fields_sql("fields", width + 1)).alias("values"),
-                        F.expr(fields_sql("names", width)).alias("header_names"))
+    return records.where("record_line <> header_line").select(
+        "file_name", F.col("record_line").alias("line_no"), F.expr(fields_sql("record", width + 1)).alias("values"),
+        F.expr(fields_sql(strip_bom_sql("header_text"), width)).alias("header_names"))
 
 
 def _literal(text: str) -> str:

@@ -20,7 +20,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from ..functions.names import col
+from ..operators.filters import filter_in
 from ..operators.joins import broadcast_if_small
 from ..plans.collation import collate_evenly
 from ..plans.spec import STANDARD_SPEC, CollationSpec
@@ -77,11 +80,18 @@ def read_loaded(spark: SparkSession, out_dir: str, kind: str = "clients") -> Dat
     return spark.read.parquet(out_dir).select(*columns)
 
 
+def _store(rows: DataFrame, key: str, buckets: int, folder: str) -> None:
+    """Write a batch's records in buckets of their key.  Rebalancing gives each
+    bucket a file of its own, and a hot key several."""
+    (rows.withColumn("bucket", F.pmod(F.hash(col(key)), F.lit(buckets))).hint("rebalance", "bucket")
+     .write.mode("overwrite").partitionBy("bucket").parquet(folder))
+
+
 def start_landed_collation(spark: SparkSession, source_dir: str, state_dir: str, out_dir: str,
                            checkpoint_dir: str, countries: Iterable | None,
                            spec: CollationSpec = STANDARD_SPEC,
                            max_files_per_trigger: int | None = None,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, buckets: int = 64) -> StreamingQuery:
     """Keep the landed-file collation current as client and financial files arrive.
 
     Every batch parses its new client and financial files and stores them
@@ -94,6 +104,11 @@ def start_landed_collation(spark: SparkSession, source_dir: str, state_dir: str,
 
     so each client-financial pair is emitted exactly once, by the batch in
     which its later half arrived, whichever kind arrives first.
+
+    Stored records lie in ``buckets`` folders by a hash of the join key, and a
+    batch opens only the buckets of its own keys.  The number must stay the
+    same for as long as the state is used; about the number of keys in a
+    usual batch keeps most buckets closed.
     """
     countries = list(countries or [])
     client_cols = list(spec.clients_columns or EXPECTED_COLUMNS["clients"])
@@ -104,23 +119,30 @@ def start_landed_collation(spark: SparkSession, source_dir: str, state_dir: str,
     def step(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         parts = read_landed_kinds(batch, {"clients": client_cols, "financials": financial_cols})
-        new_clients = parts["clients"].where(F.col(spec.filter_column).isin(countries)) \
-            if countries else parts["clients"].limit(0)
-        new_financials = parts["financials"].where(F.col(spec.join_key).isNotNull())
-        new_clients.write.mode("overwrite").parquet(batch_folder(clients_state, batch_id))
-        new_financials.write.mode("overwrite").parquet(batch_folder(financials_state, batch_id))
-        clients_so_far = session.read.parquet(clients_state)
-        financials_so_far = session.read.parquet(financials_state)
+        clients = filter_in(parts["clients"], spec.filter_column, countries).where(col(spec.join_key).isNotNull())
+        financials = parts["financials"].where(col(spec.join_key).isNotNull())
+        _store(clients, spec.join_key, buckets, batch_folder(clients_state, batch_id))
+        _store(financials, spec.join_key, buckets, batch_folder(financials_state, batch_id))
+
+        def stored(root: str, like: DataFrame) -> DataFrame:
+            schema = StructType([*like.schema, StructField("batch_id", IntegerType()), StructField("bucket", IntegerType())])
+            return session.read.schema(schema).parquet(root)
+        all_c, all_f = stored(clients_state, clients), stored(financials_state, financials)
+        new_c, new_f = (rows.where(F.col("batch_id") == batch_id) for rows in (all_c, all_f))
+
+        def met_by(new: DataFrame, rows: DataFrame) -> DataFrame:
+            """The rows in the buckets of a batch's own records."""
+            found = [row.bucket for row in new.select("bucket").distinct().collect()]
+            return rows.where(F.col("bucket").isin(found))
+
+        def plain(rows: DataFrame) -> DataFrame:
+            return rows.drop("batch_id", "bucket")
+        upto_f = met_by(new_c, all_f.where(F.col("batch_id") <= batch_id))
+        old_c = met_by(new_f, all_c.where(F.col("batch_id") < batch_id))
         # A batch's own records are few: broadcast them (after measuring) so
-        # the stored state is scanned but never shuffled.
-        new_c = broadcast_if_small(
-            clients_so_far.where(F.col("batch_id") == batch_id).drop("batch_id"))
-        old_c = clients_so_far.where(F.col("batch_id") < batch_id).drop("batch_id")
-        new_f = broadcast_if_small(
-            financials_so_far.where(F.col("batch_id") == batch_id).drop("batch_id"))
-        upto_f = financials_so_far.where(F.col("batch_id") <= batch_id).drop("batch_id")
-        delta = collate_evenly(new_c, upto_f, countries, spec).unionByName(
-            collate_evenly(old_c, new_f, countries, spec))
+        # the stored buckets are scanned but never shuffled.
+        delta = collate_evenly(broadcast_if_small(plain(new_c)), plain(upto_f), countries, spec).unionByName(
+            collate_evenly(plain(old_c), broadcast_if_small(plain(new_f)), countries, spec))
         delta.write.mode("overwrite").options(**WRITE_OPTIONS).csv(batch_folder(out_dir, batch_id))
 
     stream = landed_line_stream(spark, source_dir, max_files_per_trigger)

@@ -121,3 +121,24 @@ def test_landed_loader_reads_each_file_once(spark, scratch):
     expected = read_landed_files(spark.read.parquet(source), "clients")
     assert _multiset(read_loaded(spark, out)) == _multiset(expected)
     assert sum(_multiset(expected).values()) == 5
+
+
+def test_landed_collation_opens_only_the_buckets_it_needs(spark, scratch):
+    """Stored files of other buckets are spoiled on purpose: nobody may read them."""
+    source, state, out, checkpoint = (os.path.join(scratch, n) for n in ("in", "st", "out", "cp"))
+    os.makedirs(source)
+    _lines_file(source, "0.parquet", {"clients/1.csv": CLIENT_FILE, "financials/1.csv": FINANCIAL_FILE})
+    start_landed_collation(spark, source, state, out, checkpoint, COUNTRIES).awaitTermination()
+    needed = spark.sql("SELECT pmod(hash(1L), 64) AS b").first().b
+    spoiled = 0
+    for folder, _, names in os.walk(state):
+        for name in names:
+            if name.endswith(".parquet") and f"bucket={needed}" not in folder.split(os.sep):
+                os.remove(os.path.join(folder, f".{name}.crc"))
+                with open(os.path.join(folder, name), "w") as file:
+                    file.write("not a Parquet file")
+                spoiled += 1
+    assert spoiled > 2
+    _lines_file(source, "1.parquet", {"financials/2.csv": LATE_FINANCIAL_FILE[:2]})
+    start_landed_collation(spark, source, state, out, checkpoint, COUNTRIES).awaitTermination()
+    assert sorted(row.bitcoin_address for row in read_collated_batches(spark, out).collect()) == ["w1", "w2", "w7", "w9"]
