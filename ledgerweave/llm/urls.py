@@ -7,8 +7,9 @@ vary almost as much as the paths do, like titles, they become wildcards; where
 paths share them, like languages or sections, they stay.  Runs of digits are
 always wildcards.  Sibling branches whose labelled purity doesn't differ
 significantly from their pooled purity are merged.  A branch without labels
-takes the purity of its merged siblings, if there are at least two: one
-labelled branch says nothing about those beside it.  A template is rejected
+takes the purity of its merged siblings, if there are at least two and its host
+has both allowed and blocked paths: where only some sections are labelled, all
+alike, they say nothing about those beside them.  A template is rejected
 when its share of blocked paths, smoothed towards a half, is at least
 ``REJECT_SHARE``, so templates without any evidence are kept.
 
@@ -87,11 +88,12 @@ def _templates(shapes: DataFrame) -> DataFrame:
     own = leaves.groupBy("site", "branch", "template").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("k"))
     pooled = own.groupBy("site", "branch").agg((F.sum("k") / F.greatest(F.sum("n"), F.lit(1))).alias("rate"))
     n, k, rate = F.col("n"), F.col("k"), F.col("rate")
-    compared = own.join(pooled, ["site", "branch"]).withColumn(
+    mixed = own.groupBy("site").agg((F.sum("k").between(1, F.sum("n") - 1)).alias("mixed"))
+    compared = own.join(pooled, ["site", "branch"]).join(mixed, "site").withColumn(
         "similar", (n > 0) & (F.abs(k - n * rate) <= 2 * F.sqrt(n * rate * (1 - rate))))
     merged = compared.where("similar").groupBy("site", "branch").agg(
         F.count("*").alias("siblings"), F.sum("n").alias("merged_n"), F.sum("k").alias("merged_k"))
-    joins = F.coalesce(F.col("similar") | ((n == 0) & (F.col("siblings") > 1)), F.lit(False))
+    joins = F.coalesce(F.col("similar") | ((n == 0) & F.col("mixed") & (F.col("siblings") > 1)), F.lit(False))
     n, k = F.when(joins, F.col("merged_n")).otherwise(n), F.when(joins, F.col("merged_k")).otherwise(k)
     judged = compared.join(merged, ["site", "branch"], "left").select(
         "site", "template", "branch", ((k + SMOOTHING / 2) / (n + SMOOTHING) >= REJECT_SHARE).alias("reject"))
