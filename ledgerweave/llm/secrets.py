@@ -3,8 +3,9 @@
 Three patterns always count: values assigned to a password-like name, access
 key ids and long hexadecimal strings.  Other long tokens that mix letters and
 digits are candidates only.  How many distinct repositories and owners hold a
-value decides about it: a credential that lives with one owner looks live,
-one that many owners share is a published example.  Candidate tokens that
+value decides about it: a credential that lives in a few places of one owner
+looks live; one that many owners share, or that its owners copied into many
+repositories each, is a published example.  Candidate tokens that
 look live are added to the spans.
 """
 
@@ -27,6 +28,8 @@ TOKEN_HINT = "gh[a-z]_|glpat-|xox[a-z]-|sk_live_|sk-|eyJ"
 
 #: From so many distinct owners on, a value is a published example.
 EXAMPLE_OWNERS = 3
+#: And from so many distinct repositories for each owner on.
+EXAMPLE_REPOSITORIES = 20
 
 
 def _long_value(match: Column) -> Column:
@@ -39,7 +42,8 @@ def _secret_of(span: Column) -> Column:
 
 
 def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source",
-                 example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
+                 example_owners: int = EXAMPLE_OWNERS, example_repositories: int = EXAMPLE_REPOSITORIES
+                 ) -> DataFrame:
     """One row per row of ``docs(doc_id, text, <repository>, <owner>)``.
 
     ``base`` and ``added`` are arrays of spans, ``n_live`` and ``n_examples``
@@ -62,7 +66,8 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     spread = (values.groupBy("secret", "owner", "repository").agg(F.lit(1).alias("one"))
               .groupBy("secret", "owner").agg(F.count("repository").alias("repositories"))
               .groupBy("secret").agg(F.count("owner").alias("owners"), F.sum("repositories").alias("repositories")))
-    live = F.col("owners") < example_owners
+    live = (F.col("owners") < example_owners) & (
+        F.col("repositories") < example_repositories * F.greatest("owners", F.lit(1)))
     judged = (values.join(spread, "secret").groupBy("row").agg(
         F.count_if(live).alias("n_live"), F.count_if(~live).alias("n_examples"),
         F.collect_list(F.when(live & (F.col("span.kind") == "token"), F.col("span"))).alias("added")))
