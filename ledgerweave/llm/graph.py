@@ -1,51 +1,6 @@
-"""Connected components of a link table, computed by Spark alone."""
+"""Graph helpers of the training-data operators."""
 
-from __future__ import annotations
+from ..operators.components import components, join_evenly
+from ..session import saved
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from ..session import checkpoint_root
-
-
-def saved(frame: DataFrame) -> DataFrame:
-    """The frame written to the shared checkpoint folder, so that later steps
-    neither recompute it nor depend on the executors that made it."""
-    spark = frame.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return frame.checkpoint()
-
-
-def components(links: DataFrame) -> DataFrame:
-    """``(node, root)`` for every node of ``links(a, b)``; the root is the
-    smallest node that can be reached.
-
-    Alternates two regroupings until nothing changes: each node's larger
-    neighbours are linked to its smallest neighbour, then its smaller ones
-    are.  Links only ever point to smaller nodes, so every component ends as
-    a star, after about log(n) rounds.  Neither step gathers a node's
-    neighbours: the smallest one is a partial aggregate, joined back.
-    """
-    def checksum(frame):
-        return frame.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-
-    links = saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"),
-                                               F.least("a", "b").alias("b")).distinct())
-    state = checksum(links)
-    while state[0]:
-        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = (both.where("b > a").join(least, "a")
-                 .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
-        large = saved(large)
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (large.join(least, "a")
-                 .select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"),
-                         F.col("m").alias("b")).distinct())
-        links = saved(small)
-        previous, state = state, checksum(links)
-        if state == previous:
-            break
-    roots = links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
-    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)
+__all__ = ["components", "join_evenly", "saved"]

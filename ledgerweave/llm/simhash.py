@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .graph import components, saved
+from .graph import components, join_evenly, saved
 from .textarrays import LOWER, WHITE, column_types, text_slices, word_spans
 
 HASH_SEED = 42
@@ -223,11 +223,14 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_distance: int = 4) -> D
     other; repeated rows stay, in one component; other columns are ignored.
     """
     prints = saved(fingerprints(docs, words))
-    distinct = saved(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
+    distinct = saved(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")))
     roots = components(near_links(distinct.select("bits"), max_distance))
-    member = distinct.join(roots.withColumnRenamed("node", "bits"), "bits", "left").select(
-        "bits", "first_id", F.coalesce("root", "bits").alias("root"))
-    smallest = member.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return (prints.join(member.join(smallest, "root").select("bits", "component_id"), "bits")
+    member = saved(distinct.join(roots.withColumnRenamed("node", "bits"), "bits", "left").select(
+        "bits", "first_id", F.col("n").alias("copies"), F.coalesce("root", "bits").alias("root")))
+    size = member.agg(F.count("*").alias("prints"), F.sum("copies").alias("rows")).first()
+    smallest = member.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("n"))
+    groups = join_evenly(member, smallest, "root", size.prints).select(
+        "bits", "component_id", F.col("copies").alias("n"))
+    return (join_evenly(prints, groups, "bits", size.rows or 0)
             .select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
                     "component_id"))
