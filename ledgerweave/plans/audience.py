@@ -13,6 +13,8 @@ from .collation import campaign_pairs, small_campaign_pairs
 
 #: Structs of ages sort latest exports first.
 AGE = "TIMESTAMP_NTZ'9999-01-01' - exported_at"
+#: A text that holds more than white space.
+HAS_TEXT = r"(?U)\S"
 
 MAILING_LIST_SQL = r"""
 WITH latest AS (
@@ -51,7 +53,7 @@ def mailing_list(clients: DataFrame, financials: DataFrame, campaigns: DataFrame
     latest = clients.where("id IS NOT NULL").groupBy("id").agg(F.min(F.struct(
         F.expr(AGE).alias("age"), F.isnull("email").alias("no_email"), "email",
         F.isnull("country").alias("no_country"), "country")).alias("record"))
-    audience = (latest.select("id", "record.email", "record.country").where(F.col("email").rlike(r"(?U)\S"))
+    audience = (latest.select("id", "record.email", "record.country").where(F.col("email").rlike(HAS_TEXT))
                 .join(small_campaign_pairs(campaigns), F.col("country") == F.col("__value")))
     money = financials.where("id IS NOT NULL").groupBy("id").agg(
         F.count_distinct("btc_a").alias("wallet_count"), F.array_sort(F.collect_set("cc_t")).alias("card_types"))

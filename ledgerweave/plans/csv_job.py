@@ -15,6 +15,7 @@ could never have matched it to a numeric key anyway.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,11 @@ from pyspark.sql import types as T
 
 from ..functions.names import col, require
 from ..sources.csv import read_csv
-from .collation import collate_to_csv
+from .collation import campaign_counts, collate_to_csv, write_campaign_extracts
 from .spec import STANDARD_SPEC, CollationSpec
 
+log = logging.getLogger("ledgerweave.collation")
+
 
 def _align_keys(clients: DataFrame, financials: DataFrame, key: str
                 ) -> tuple[DataFrame, DataFrame]:
@@ -67,3 +70,20 @@ def collate_csv_files(spark: SparkSession, clients_path: str, financials_path: s
     clients, financials = _align_keys(clients, financials, spec.join_key)
     return collate_to_csv(clients, financials, out_path, list(countries or []), spec,
                           single_file=single_file, hot_key_share=hot_key_share)
+
+
+def collate_campaign_files(spark: SparkSession, clients_path: str, financials_path: str, campaigns: DataFrame,
+                           out_path: str, spec: CollationSpec = STANDARD_SPEC, multi_line: bool = False) -> DataFrame:
+    """Collate two CSV inputs for every campaign, each into a CSV folder of its own.
+
+    ``campaigns(campaign_id, countries)`` are the requests.  Columns are read as
+    text, and empty fields as nulls, so an empty country matches nothing.  Logs
+    the rows of both inputs and each campaign's filtered and joined rows.
+    """
+    clients = read_csv(spark, clients_path, multi_line=multi_line)
+    financials = read_csv(spark, financials_path, multi_line=multi_line)
+    rows = write_campaign_extracts(clients, financials, campaigns, out_path, spec)
+    log.info("campaign inputs: %d clients, %d financials", clients.count(), financials.count())
+    for row in campaign_counts(clients, financials, campaigns, spec).orderBy("campaign_id", "stage").collect():
+        log.info("campaign %s %s: %d rows", row.campaign_id, row.stage, row.row_count)
+    return rows

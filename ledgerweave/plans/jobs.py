@@ -26,9 +26,12 @@ from ..sources.csv import read_csv, write_csv
 from ..sources.landed import (header_report, load_reconciliation, malformed_report,
                                read_landed_files, read_landed_kinds)
 from . import collation as C
+from . import history
 from .audience import mailing_list, missed_spellings
 from .client_table import refresh_clients
 from .landed_job import collate_landed
+from .nightly import nightly_run
+from .persons import link_client_ids as link_ids
 from .spec import MARKETING_COUNTRIES, STANDARD_SPEC, load_spec
 from .validation import validate_specs
 
@@ -189,6 +192,35 @@ def missed_country_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return missed_spellings(*_inputs(spark, tables_dir), table(spark, tables_dir, "campaign_targets"))
 
 
+def collate_as_recorded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The marketing extract with each financial record once, and its client as
+    of when it was made."""
+    return history.collate_as_recorded(*_inputs(spark, tables_dir), MARKETING_COUNTRIES)
+
+
+def campaign_list_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who joined, left or changed on each mailing list since its request."""
+    return history.mailing_list_changes(*_inputs(spark, tables_dir), table(spark, tables_dir, "campaign_targets"))
+
+
+def campaign_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many clients of each campaign traded before and after it."""
+    return history.campaign_response(*_inputs(spark, tables_dir), table(spark, tables_dir, "campaign_targets"))
+
+
+def link_client_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The person that every client id belongs to."""
+    return link_ids(*_inputs(spark, tables_dir))
+
+
+def nightly_campaign_run(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """The whole nightly run: landed files taken in, tables refreshed, bad records
+    set aside and every campaign's mailing list written, then read back."""
+    out = out_path or work_folder(spark, "nightly_campaign_run")
+    return nightly_run(*_inputs(spark, tables_dir), _lines(spark, tables_dir),
+                       table(spark, tables_dir, "campaign_targets"), f"{out}/tables", f"{out}/lists")
+
+
 # -- single operators ---------------------------------------------------------
 
 def select_client_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
