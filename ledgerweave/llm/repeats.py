@@ -7,7 +7,9 @@ in it, neighbouring windows mostly share it, and a run of windows with the same
 hash is sent as one string.  Equal windows have equal hashes wherever they lie.
 
 1. Count how many different runs each hash has.  Hashes with one can't hold a
-   repeated window; the others are noted in a filter of fixed size.
+   repeated window; the others are noted in a filter of fixed size.  Hashes that
+   would fill more than a task are hot: their runs are cut further by a second
+   hash of the windows, which deals them to many tasks.
 2. Send the runs whose hash may repeat to the task of their hash.  Of runs that
    are equal within a batch only the first goes; the rest is settled there.
 3. In each task, order the windows and keep the first of each.  A group that
@@ -28,13 +30,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .graph import saved
-from .textarrays import column_types, gram_hashes, span_hashes, text_slices
+from .textarrays import column_types, gram_hashes, mix, span_hashes, text_slices
 
 WINDOW = 100
 GRAM = 32
 RUN_WINDOWS = 4096
 FILTER_BITS = 1 << 28
 GROUP_BYTES = 1_000_000
+NO_KEYS = np.zeros(0, dtype=np.uint64)
 
 
 def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -47,15 +50,21 @@ def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(values[:-rest], values[rest:]) if rest else values
 
 
-def window_runs(data: np.ndarray, offsets: np.ndarray
-                ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first byte and end of every run of windows, and the hashes that
-    occur twice within a run, whose windows may repeat each other."""
+def window_runs(data: np.ndarray, offsets: np.ndarray, hot: np.ndarray = NO_KEYS
+                ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, key to deal by, first byte and end of every run of windows, and the
+    hashes that occur twice within a run, whose windows may repeat each other.
+    The key is the hash, unless that is ``hot``: then a second one joins in."""
     if len(data) < WINDOW:
-        return (np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 2, np.zeros(0, np.uint64))
+        return (NO_KEYS, NO_KEYS, *(np.zeros(0, np.int64),) * 2, NO_KEYS)
     width = WINDOW - GRAM + 1
     grams = gram_hashes(data, GRAM)
     least = _slide(grams, width, np.minimum)
+    keys = least
+    if len(hot):
+        crowded = hot[np.minimum(np.searchsorted(hot, least), len(hot) - 1)] == least
+        if crowded.any():
+            keys = np.where(crowded, mix(least + _slide(mix(grams), width, np.minimum)), least)
     long = np.flatnonzero(np.diff(offsets) >= WINDOW)
     edges = np.zeros(len(least) + 1, dtype=np.int8)
     edges[offsets[long]] += 1
@@ -63,7 +72,7 @@ def window_runs(data: np.ndarray, offsets: np.ndarray
     # Texts of just WINDOW bytes in a row end one window where the next begins.
     inside = np.cumsum(edges[:-1]) > 0
     heads = np.ones(len(least), dtype=bool)
-    heads[1:] = least[1:] != least[:-1]
+    heads[1:] = keys[1:] != keys[:-1]
     heads[offsets[long]] = True
     heads[::RUN_WINDOWS] = True
     starts = np.flatnonzero(heads & inside)
@@ -72,22 +81,22 @@ def window_runs(data: np.ndarray, offsets: np.ndarray
     padded = np.concatenate((np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)))
     lowest = np.flatnonzero(grams == _slide(padded, width, np.maximum))
     twice = grams[lowest[1:]][grams[lowest[1:]] == grams[lowest[:-1]]]
-    return least[starts], starts, np.flatnonzero(last) + WINDOW, np.unique(twice)
+    return least[starts], keys[starts], starts, np.flatnonzero(last) + WINDOW, np.unique(twice)
 
 
-def _batch_runs(batch: pa.RecordBatch):
-    """The runs of a batch: hash, content hash, text row, first byte and end
-    within the text, which are first of their kind, and the doubled hashes."""
+def _batch_runs(batch: pa.RecordBatch, hot: np.ndarray = NO_KEYS):
+    """The runs of a batch: hash, key, text row, id, first byte and end within the
+    text, whether an equal one came before, the doubled hashes, and the texts."""
     columns, doubled, texts, row = [], [], [], 0
     for rows, data, offsets in text_slices(iter([batch])):
-        keys, starts, ends, twice = window_runs(data, offsets)
+        least, keys, starts, ends, twice = window_runs(data, offsets, hot)
         text = np.searchsorted(offsets, starts, side="right") - 1
-        columns.append((keys, span_hashes(data, starts, ends), row + text,
+        columns.append((least, keys, span_hashes(data, starts, ends), row + text,
                         starts - offsets[text], ends - offsets[text]))
         doubled.append(twice)
         texts += [data[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
         row += rows.num_rows
-    keys, contents, text, starts, ends = (np.concatenate(column) for column in zip(*columns))
+    least, keys, contents, text, starts, ends = (np.concatenate(column) for column in zip(*columns))
     ids = batch.column("doc_id").to_numpy()[text]
     order = np.lexsort((starts, ids, contents, keys))
     same = np.zeros(len(order), dtype=bool)
@@ -95,7 +104,7 @@ def _batch_runs(batch: pa.RecordBatch):
     first = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
     again = np.zeros(len(order), dtype=bool)
     again[order] = (ids[order] != ids[order[first]]) | (starts[order] != starts[order[first]])
-    return keys, text, ids, starts, ends, again, np.concatenate(doubled), texts
+    return least, keys, text, ids, starts, ends, again, np.concatenate(doubled), texts
 
 
 def _key_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,13 +116,13 @@ def _key_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["key", "n"])
 
 
-def _run_batches(repeated, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _run_batches(repeated, hot, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs to compare, with their bytes, and settled ones without."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        keys, text, ids, starts, ends, again, _, texts = _batch_runs(batch)
-        slot = (keys % np.uint64(FILTER_BITS)).astype(np.int64)
+        least, keys, text, ids, starts, ends, again, _, texts = _batch_runs(batch, hot.value)
+        slot = (least % np.uint64(FILTER_BITS)).astype(np.int64)
         used = np.flatnonzero(again | (repeated.value[slot >> 3] >> (slot & 7) & 1).astype(bool))
         for at in range(0, len(used), 50_000):
             part = used[at:at + 50_000]
@@ -214,15 +223,17 @@ def repeated_spans(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame
     with an earlier start cover.  Spans of a document may overlap."""
     spark = docs.sparkSession
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    slot = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1))
-    slots = (texts.mapInArrow(_key_batches, "key long, n int").groupBy("key").agg(F.sum("n").alias("n"))
-             .where("n > 1").select(slot.alias("slot")))
+    keys = saved(texts.mapInArrow(_key_batches, "key long, n int").groupBy("key").agg(F.sum("n").alias("n")).where("n > 1"))
+    slots = keys.select(F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("slot"))
+    # Fewer keys than shuffle partitions hold more than an even share of the runs.
+    share = (keys.agg(F.sum("n")).first()[0] or 0) / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot = np.sort(np.array([row.key for row in keys.where(F.col("n") > share / 2).collect()], np.int64).view(np.uint64))
     # Spark's bitmaps hold 32,768 bits each, so there are 8,192 at most.
     bitmap = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
     for row in slots.groupBy(F.expr("slot div 32768").alias("part")).agg(
             F.expr("bitmap_construct_agg(slot % 32768)").alias("bits")).toLocalIterator():
         bitmap[row.part * 4096:(row.part + 1) * 4096] = np.frombuffer(row.bits, np.uint8)
-    runs = texts.mapInArrow(partial(_run_batches, spark.sparkContext.broadcast(bitmap)),
+    runs = texts.mapInArrow(partial(_run_batches, spark.sparkContext.broadcast(bitmap), spark.sparkContext.broadcast(hot)),
                             "key long, doc_id long, start long, stop long, run binary")
     found = saved(runs.repartition("key").sortWithinPartitions("key").mapInArrow(
         partial(_settle_batches, group_bytes), "doc_id long, start long, stop long, window long"))
