@@ -6,12 +6,18 @@ class before that (skipping one), and both together.  Within its class
 a token has its smoothed share of the class's count.  The most frequent words
 have a class each; other words are classed by their last letters.
 
+Pairs of neighbouring words are features too.  Their table grows with the
+corpus: every pair that training saw twice or more takes its discounted share of
+what followed its first word, and what is left there goes by the classes, so the
+chances after a word still add up to one.
+
 Counts cover every training text.  The weights are fitted to the counts of
 class triples, a table bounded by the number of classes, by gradient updates:
 each round Spark's tasks return the gradient of their share of the contexts.
-Scores of words with at least ``HEAD_SHARE`` of all tokens come from a table
-that each task holds (at most ``1 / HEAD_SHARE`` entries); the other words, no
-one of which is frequent, are joined with their counts.
+Words and pairs with at least ``HEAD_SHARE`` of all tokens come from tables
+that each task holds (at most ``1 / HEAD_SHARE`` entries); the other ones, none
+of which is frequent, are joined with their counts.  Pairs are those of words
+that the task's table holds.
 """
 
 from __future__ import annotations
@@ -26,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .graph import saved
+from .passages import bit_filter, maybe_in
 from .textarrays import LOWER, column_types, mix, span_hashes, text_slices, word_spans
 
 CLASSES = 128
@@ -35,6 +42,10 @@ END = np.uint64(0x656E64)
 #: Rows of the weight table: bias, last class, skipped class, pair of both.
 FEATURES = 1 + 2 * CLASSES + CLASSES ** 2
 HEAD_SHARE = 5e-7
+#: What each counted pair gives up for the pairs that training never saw.
+DISCOUNT = 0.75
+#: Pairs are numbered by their words' places in the table of frequent words.
+PAIR_BITS = 21
 ROUNDS = 8
 #: The table of class triples is bounded, and so is the number of its parts.
 GRADIENT_PARTS = 8
@@ -197,18 +208,88 @@ def train_classes(triples: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
     return weights
 
 
+def pair_numbers(places: np.ndarray, bounds: np.ndarray, start: int) -> np.ndarray:
+    """The number of each token's pair with the one before it, or -1 where either
+    isn't frequent.  ``start`` stands before a text's first token."""
+    before = np.roll(places, 1)
+    before[bounds[:-1]] = start
+    return np.where((places >= 0) & (before >= 0), before << PAIR_BITS | places, -1)
+
+
+def _pair_batches(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    words = shared.value
+    for _, data, offsets in text_slices(batches, max_bytes=4 << 20):
+        hashes, _, bounds = tokens(data, offsets)
+        pairs = pair_numbers(lookup(words, hashes), bounds, len(words))
+        found, counts = np.unique(pairs[pairs >= 0], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], names=["pair", "n"])
+
+
+class Pairs(NamedTuple):
+    """What a task knows of word pairs: the frequent ones with their counts, a
+    filter of the others, and for every first word how often it occurs and the
+    share of its followers that goes by the classes (log10)."""
+    numbers: np.ndarray
+    counts: np.ndarray
+    others: np.ndarray
+    firsts: np.ndarray
+    rest: np.ndarray
+
+
+def learn_pairs(texts: DataFrame, words: np.ndarray, counts: np.ndarray, total: int) -> tuple[Pairs, DataFrame]:
+    """Pairs of the sorted ``words`` in ``texts(text)``, and the table
+    ``(word, n)`` of those that tasks don't hold, with spread keys."""
+    spark = texts.sparkSession
+    pairs = saved(texts.mapInArrow(partial(_pair_batches, spark.sparkContext.broadcast(words)), "pair long, n long")
+                  .groupBy("pair").agg(F.sum("n").alias("n")).where("n > 1"))
+    firsts = np.append(counts, counts[lookup(words, np.array([END]))] if len(words) else 1).astype(np.float64)
+    taken = pairs.groupBy(F.shiftright("pair", PAIR_BITS).alias("first")).agg(
+        F.sum(F.col("n") - DISCOUNT).alias("taken")).toPandas()
+    rest = np.ones(len(firsts))
+    rest[taken["first"].to_numpy(np.int64)] -= taken.taken.to_numpy() / firsts[taken["first"].to_numpy(np.int64)]
+    frequent = F.col("n") >= F.lit(max(total * HEAD_SHARE, 2))
+    head = pairs.where(frequent).toPandas().sort_values("pair")
+    others = pairs.where(~frequent).select(F.xxhash64("pair").alias("word"), "n", "pair")
+    return Pairs(head.pair.to_numpy(np.int64), head.n.to_numpy(np.float64), bit_filter(others.select("pair")),
+                 firsts, np.log10(rest)), others.select("word", "n")
+
+
 class Model(NamedTuple):
-    """Everything a task needs but the counts of the rarer words."""
+    """Everything a task needs but the counts of the rarer words and pairs."""
     classes: Classes
     chances: np.ndarray
     sizes: np.ndarray
     words: np.ndarray
     counts: np.ndarray
+    pairs: Pairs
+
+
+def pair_steps(model: Model, places: np.ndarray, bounds: np.ndarray, own: np.ndarray, steps: np.ndarray
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The steps with what pairs add to them; then the tokens whose pair is still
+    to be looked up, these pairs, and the number that joins their count."""
+    pairs = model.pairs
+    numbers = pair_numbers(places, bounds, len(model.words))
+    first = np.roll(places, 1)
+    first[bounds[:-1]] = len(model.words)
+    steps = steps + np.where(first >= 0, pairs.rest[first], 0.0)
+    at = lookup(pairs.numbers, numbers)
+    held = np.flatnonzero(at >= 0)
+    share = (pairs.counts[at[held]] - DISCOUNT) / pairs.firsts[first[held]]
+    steps[held] = np.log10(share + 10 ** (own[held] + steps[held])) - own[held]
+    open_ = np.flatnonzero((numbers >= 0) & (at < 0) & maybe_in(pairs.others, numbers.astype(np.uint64)))
+    floor = pairs.firsts[first[open_]] * 10 ** (own[open_] + steps[open_])
+    steps[open_] = -own[open_] - np.log10(pairs.firsts[first[open_]])
+    return steps, open_, numbers[open_], floor
+
+
+COLUMNS = ["row", "doc_id", "word", "rare", "n_tokens", "n_known", "own", "steps", "floor"]
 
 
 def _score_batches(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per text with the sums over its frequent words, and one for each
-    of its rarer words (``rare``), whose counts are still to be looked up."""
+    """One row per text with the sums over its frequent words and pairs, and one for
+    each of its rarer words (``rare``) and pairs (``floor``), whose counts are still
+    to be looked up."""
     model = shared.value
     for rows, data, offsets in text_slices(batches):
         hashes, classes, bounds = tokens(data, offsets)
@@ -217,6 +298,7 @@ def _score_batches(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         found = lookup(model.words, hashes)
         known = found >= 0
         own = np.where(known, model.counts[found], 0.0) if len(model.words) else np.zeros(len(hashes))
+        steps, paired, pairs, floor = pair_steps(model, np.where(known, found, -1), bounds, own, steps)
         ids = rows.column("row").to_numpy()
         sums = lambda values: np.add.reduceat(values.astype(np.float64), bounds[:-1])
         text_of = np.repeat(np.arange(len(ids)), np.diff(bounds))[~known]
@@ -226,6 +308,13 @@ def _score_batches(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         times = np.diff(np.r_[heads, len(word)])
         docs = rows.column("doc_id")
         zeros = np.zeros(len(heads))
+        text_of = np.repeat(np.arange(len(ids)), np.diff(bounds))[paired]
+        for first in range(0, len(paired), 100_000):
+            part = slice(first, first + 100_000)
+            none = pa.array(np.zeros(len(paired[part]), np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[text_of[part]]), docs.take(pa.array(text_of[part])), pa.array(pairs[part]), none, none, none,
+                 none.cast(pa.float64()), none.cast(pa.float64()), pa.array(floor[part].astype(np.float32))], names=COLUMNS)
         yield pa.RecordBatch.from_arrays([
             pa.array(np.concatenate((ids, ids[text[heads]]))),
             pa.concat_arrays([docs, docs.take(pa.array(text[heads]))]),
@@ -234,8 +323,8 @@ def _score_batches(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             pa.array(np.concatenate((np.zeros(len(ids), np.int64), times))),
             pa.array(np.concatenate((np.diff(bounds), np.zeros(len(heads), np.int64)))),
             pa.array(np.concatenate((sums(known).astype(np.int64), np.zeros(len(heads), np.int64)))),
-            pa.array(np.concatenate((sums(own), zeros))), pa.array(np.concatenate((sums(steps), zeros)))],
-            names=["row", "doc_id", "word", "rare", "n_tokens", "n_known", "own", "steps"])
+            pa.array(np.concatenate((sums(own), zeros))), pa.array(np.concatenate((sums(steps), zeros))),
+            pa.nulls(len(ids) + len(heads), pa.float32())], names=COLUMNS)
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -273,19 +362,22 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     order = np.argsort(head_words)
     chances = np.concatenate([(class_chances(weights, part) / np.log(10)).astype(np.float32)
                               for part in np.split(np.arange(CLASSES ** 2), CLASSES)])
+    head_words, head_counts = head_words[order], head.n.to_numpy(np.float64)[order]
+    pairs, rare_pairs = learn_pairs(learned, head_words, head_counts, total["n"])
     model = spark.sparkContext.broadcast(Model(
-        classes, chances,
-        np.log10(members + 0.5 * (words + 1)), head_words[order],
-        np.log10(head.n.to_numpy(np.float64) + 0.5)[order]))
+        classes, chances, np.log10(members + 0.5 * (words + 1)), head_words, np.log10(head_counts + 0.5), pairs))
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     found = texts.mapInArrow(partial(_score_batches, model), "row long, " + column_types(docs, ["doc_id"])
-                             + ", word long, rare long, n_tokens long, n_known long, own double, steps double")
+                             + ", word long, rare long, n_tokens long, n_known long, own double, steps double, floor float")
+    # Pairs share the join with the words; their numbers are hashed to spread.
+    found = found.withColumn("word", F.when(F.isnull("floor"), F.col("word")).otherwise(F.xxhash64("word")))
     count = F.coalesce("n", F.lit(0))
+    pair = F.log10(F.col("floor") + F.when(count > 0, count - DISCOUNT).otherwise(0.0))
     base = float(np.log10(total["n"] + 0.5 * (total["v"] + 1)))
-    return (found.join(counts.select("word", "n"), "word", "left").groupBy("row").agg(
+    return (found.join(counts.select("word", "n").union(rare_pairs), "word", "left").groupBy("row").agg(
         F.first("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + F.when(count > 0, F.col("rare")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("own") + F.col("rare") * F.log10(count + 0.5)).alias("own"), F.sum("steps").alias("steps"))
+        F.sum(F.col("own") + F.col("rare") * F.log10(count + 0.5)).alias("own"), F.sum(F.col("steps") + F.coalesce(pair, F.lit(0.0))).alias("steps"))
         .select("doc_id", "n_tokens", "n_known", F.lit(total["n"]).cast("long").alias("train_tokens"),
                 (F.col("own") - F.col("n_tokens") * base).alias("base_score"),
                 (F.col("own") + F.col("steps")).alias("score")))

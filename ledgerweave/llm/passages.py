@@ -75,12 +75,10 @@ def _run_batches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["run", "n"])
 
 
-def _repeated_runs(texts: DataFrame, length: int) -> np.ndarray:
-    """A bit filter of the runs that are the smallest of two windows or more."""
-    runs = saved(texts.select("text").mapInArrow(partial(_run_batches, length), "run long, n long")
-                 .groupBy("run").agg(F.sum("n").alias("n")).where("n > 1").select("run"))
-    bits = min(max(1 << (16 * runs.count()).bit_length(), 1 << 16), MOST_FILTER_BITS)
-    slots = runs.select(F.col("run").bitwiseAND(F.lit(bits - 1)).alias("slot"))
+def bit_filter(keys: DataFrame) -> np.ndarray:
+    """A bit filter of the one column of ``keys``: the lowest bits of a key name its bit."""
+    bits = min(max(1 << (16 * keys.count()).bit_length(), 1 << 16), MOST_FILTER_BITS)
+    slots = keys.select(F.col(keys.columns[0]).bitwiseAND(F.lit(bits - 1)).alias("slot"))
     found = np.zeros(bits // 8, dtype=np.uint8)
     # Spark's bitmaps hold 32,768 bits each.
     for row in slots.groupBy(F.expr("slot div 32768").alias("part")).agg(
@@ -89,6 +87,18 @@ def _repeated_runs(texts: DataFrame, length: int) -> np.ndarray:
     return found
 
 
+def maybe_in(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the filter has each key's bit: always so for the keys it was made of."""
+    slot = (keys & np.uint64(8 * len(bits) - 1)).astype(np.int64)
+    return (bits[slot >> 3] >> (slot & 7) & 1).astype(bool)
+
+
+def _repeated_runs(texts: DataFrame, length: int) -> np.ndarray:
+    """A filter of the runs that are the smallest of two windows or more."""
+    return bit_filter(saved(texts.select("text").mapInArrow(partial(_run_batches, length), "run long, n long")
+                            .groupBy("run").agg(F.sum("n").alias("n")).where("n > 1").select("run")))
+
+
 def _window_batches(length: int, repeated, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The first window of each hash in a slice, and the intervals of the others."""
     def out(hashes, text, starts, sizes, settled):
@@ -97,17 +107,16 @@ def _window_batches(length: int, repeated, batches: Iterator[pa.RecordBatch]) ->
              pa.array(starts.astype(np.int32)), pa.array(sizes.astype(np.int32)), pa.array(np.full(len(text), settled))],
             names=["hash", "owner", "twin", "start", "size", "settled"])
 
-    bits = repeated.value
     for rows, data, offsets in text_slices(batches, max_bytes=SLICE_BYTES):
         words, bounds = _hashed_words(data, offsets)
         runs = window_hashes(words, _run_length(length))
         width = length - _run_length(length) + 1
         if len(runs) < width:
             continue
-        slot = (_of_neighbours(np.minimum, runs, width) & np.uint64(8 * len(bits) - 1)).astype(np.int64)
-        text = np.repeat(np.arange(rows.num_rows), np.diff(bounds))[:len(slot)]
-        near = np.flatnonzero((bits[slot >> 3] >> (slot & 7) & 1).astype(bool)
-                              & (np.arange(length, length + len(slot)) <= bounds[text + 1]))
+        least = _of_neighbours(np.minimum, runs, width)
+        text = np.repeat(np.arange(rows.num_rows), np.diff(bounds))[:len(least)]
+        near = np.flatnonzero(maybe_in(repeated.value, least)
+                              & (np.arange(length, length + len(least)) <= bounds[text + 1]))
         if not len(near):
             continue
         owners, twins = (rows.column(name).to_numpy() for name in ("owner", "twin"))
