@@ -54,16 +54,6 @@ def collation_counts(clients: DataFrame, financials: DataFrame, countries: Itera
         "'filtered', filtered, 'joined', joined) AS (stage, row_count)"))
 
 
-def stage_counts(frames: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """``(stage, row_count)`` for any named DataFrames, as one union job."""
-    parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-             .select(F.lit(name).alias("stage"), "row_count") for name, df in frames]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -> DataFrame:
     """Up to ``n`` rows as a DataFrame; nothing is printed.
 

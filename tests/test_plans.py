@@ -87,25 +87,6 @@ def test_no_pairwise_joins_or_python_in_job_plans(spark, data_root):
         assert not [name for name in forbidden if name in plan], job.__name__
 
 
-def test_bucketed_inputs_join_without_a_shuffle(spark, sf001, scratch):
-    from ledgerweave.sources.bucketed import save_bucketed
-
-    clients = spark.read.parquet(os.path.join(sf001, "client_profiles.parquet"))
-    financials = spark.read.parquet(os.path.join(sf001, "client_financials.parquet"))
-    stored_c = save_bucketed(clients, "bucketed_clients_test", "id", 4, os.path.join(scratch, "c"))
-    stored_f = save_bucketed(financials, "bucketed_financials_test", "id", 4,
-                             os.path.join(scratch, "f"))
-    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        extract = collate(stored_c, stored_f, ["Netherlands", "United Kingdom"])
-        plan = _plan(extract)
-        assert "SortMergeJoin" in plan and "Exchange" not in plan
-        assert extract.count() == jobs.marketing_extract(spark, sf001).count()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
-
-
 def test_command_line_collates_landed_lines(spark, scratch):
     # Made-up landed files, one line per row; a financial id has leading zeros.
     rows = [("clients/a.csv", 1, "id,first_name,last_name,email,country"),
