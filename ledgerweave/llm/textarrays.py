@@ -107,12 +107,6 @@ def gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return mix((sums[length:] - sums[:-length]) * powers(_INVERSE, len(data) + 1)[:len(data) - length + 1])
 
 
-def segment_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Sums of ``values[bounds[i]:bounds[i + 1]]``; empty segments give zero."""
-    sums = np.concatenate((np.zeros(1, dtype=np.float64), np.cumsum(values, dtype=np.float64)))
-    return sums[bounds[1:]] - sums[bounds[:-1]]
-
-
 def column_types(frame, names) -> str:
     """DDL of the named columns of a frame, for the schema of a batch function."""
     fields = {field.name: field.dataType.simpleString() for field in frame.schema.fields}
