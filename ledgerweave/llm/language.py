@@ -14,10 +14,10 @@ chances after a word still add up to one.
 Counts cover every training text.  The weights are fitted to the counts of
 class triples, a table bounded by the number of classes, by gradient updates:
 each round Spark's tasks return the gradient of their share of the contexts.
-Words and pairs with at least ``HEAD_SHARE`` of all tokens come from tables
-that each task holds (at most ``1 / HEAD_SHARE`` entries); the other ones, none
-of which is frequent, are joined with their counts.  Pairs are those of words
-that the task's table holds.
+Words with at least ``HEAD_SHARE`` of all tokens come from a table that each
+task holds (at most ``1 / HEAD_SHARE`` entries), and so do pairs of such words
+with at least ``PAIR_SHARE``; the other ones, none of which is frequent, are
+joined with their counts.
 """
 
 from __future__ import annotations
@@ -42,6 +42,7 @@ END = np.uint64(0x656E64)
 #: Rows of the weight table: bias, last class, skipped class, pair of both.
 FEATURES = 1 + 2 * CLASSES + CLASSES ** 2
 HEAD_SHARE = 5e-7
+PAIR_SHARE = 2e-7
 #: What each counted pair gives up for the pairs that training never saw.
 DISCOUNT = 0.75
 #: Pairs are numbered by their words' places in the table of frequent words.
@@ -225,6 +226,13 @@ def _pair_batches(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], names=["pair", "n"])
 
 
+def filter_keys(numbers):
+    """Pair numbers with both words in their lowest bits, for numpy and Spark alike."""
+    if isinstance(numbers, Column):
+        return numbers.bitwiseXOR(F.shiftright(numbers, 11))
+    return (numbers ^ (numbers >> 11)).astype(np.uint64)
+
+
 class Pairs(NamedTuple):
     """What a task knows of word pairs: the frequent ones with their counts, a
     filter of the others, and for every first word how often it occurs and the
@@ -247,10 +255,10 @@ def learn_pairs(texts: DataFrame, words: np.ndarray, counts: np.ndarray, total:
         F.sum(F.col("n") - DISCOUNT).alias("taken")).toPandas()
     rest = np.ones(len(firsts))
     rest[taken["first"].to_numpy(np.int64)] -= taken.taken.to_numpy() / firsts[taken["first"].to_numpy(np.int64)]
-    frequent = F.col("n") >= F.lit(max(total * HEAD_SHARE, 2))
+    frequent = F.col("n") >= F.lit(max(total * PAIR_SHARE, 2))
     head = pairs.where(frequent).toPandas().sort_values("pair")
     others = pairs.where(~frequent).select(F.xxhash64("pair").alias("word"), "n", "pair")
-    return Pairs(head.pair.to_numpy(np.int64), head.n.to_numpy(np.float64), bit_filter(others.select("pair")),
+    return Pairs(head.pair.to_numpy(np.int64), head.n.to_numpy(np.float64), bit_filter(others.select(filter_keys(F.col("pair")))),
                  firsts, np.log10(rest)), others.select("word", "n")
 
 
@@ -277,7 +285,7 @@ def pair_steps(model: Model, places: np.ndarray, bounds: np.ndarray, own: np.nda
     held = np.flatnonzero(at >= 0)
     share = (pairs.counts[at[held]] - DISCOUNT) / pairs.firsts[first[held]]
     steps[held] = np.log10(share + 10 ** (own[held] + steps[held])) - own[held]
-    open_ = np.flatnonzero((numbers >= 0) & (at < 0) & maybe_in(pairs.others, numbers.astype(np.uint64)))
+    open_ = np.flatnonzero((numbers >= 0) & (at < 0) & maybe_in(pairs.others, filter_keys(numbers)))
     floor = pairs.firsts[first[open_]] * 10 ** (own[open_] + steps[open_])
     steps[open_] = -own[open_] - np.log10(pairs.firsts[first[open_]])
     return steps, open_, numbers[open_], floor
@@ -287,8 +295,8 @@ COLUMNS = ["row", "doc_id", "word", "rare", "n_tokens", "n_known", "own", "steps
 
 
 def _score_batches(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per text with the sums over its frequent words and pairs, and one for
-    each of its rarer words (``rare``) and pairs (``floor``), whose counts are still
+    """One row per text with its id and the sums over its frequent words and pairs,
+    and one for each of its rarer words (``rare``) and pairs (``floor``), whose counts are still
     to be looked up."""
     model = shared.value
     for rows, data, offsets in text_slices(batches):
@@ -313,11 +321,11 @@ def _score_batches(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             part = slice(first, first + 100_000)
             none = pa.array(np.zeros(len(paired[part]), np.int64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[text_of[part]]), docs.take(pa.array(text_of[part])), pa.array(pairs[part]), none, none, none,
+                [pa.array(ids[text_of[part]]), pa.nulls(len(none), docs.type), pa.array(pairs[part]), none, none, none,
                  none.cast(pa.float64()), none.cast(pa.float64()), pa.array(floor[part].astype(np.float32))], names=COLUMNS)
         yield pa.RecordBatch.from_arrays([
             pa.array(np.concatenate((ids, ids[text[heads]]))),
-            pa.concat_arrays([docs, docs.take(pa.array(text[heads]))]),
+            pa.concat_arrays([docs, pa.nulls(len(heads), docs.type)]),
             # A text's own row needs no count; its key only spreads the rows.
             pa.array(np.concatenate((mix(ids.astype(np.uint64)), word[heads])).view(np.int64)),
             pa.array(np.concatenate((np.zeros(len(ids), np.int64), times))),
@@ -368,14 +376,15 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         classes, chances, np.log10(members + 0.5 * (words + 1)), head_words, np.log10(head_counts + 0.5), pairs))
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     found = texts.mapInArrow(partial(_score_batches, model), "row long, " + column_types(docs, ["doc_id"])
-                             + ", word long, rare long, n_tokens long, n_known long, own double, steps double, floor float")
+                             + ", word long, rare long, n_tokens long, n_known long, own double, steps double, "
+                             "floor float")
     # Pairs share the join with the words; their numbers are hashed to spread.
     found = found.withColumn("word", F.when(F.isnull("floor"), F.col("word")).otherwise(F.xxhash64("word")))
     count = F.coalesce("n", F.lit(0))
     pair = F.log10(F.col("floor") + F.when(count > 0, count - DISCOUNT).otherwise(0.0))
     base = float(np.log10(total["n"] + 0.5 * (total["v"] + 1)))
     return (found.join(counts.select("word", "n").union(rare_pairs), "word", "left").groupBy("row").agg(
-        F.first("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
+        F.first("doc_id", ignorenulls=True).alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + F.when(count > 0, F.col("rare")).otherwise(0)).alias("n_known"),
         F.sum(F.col("own") + F.col("rare") * F.log10(count + 0.5)).alias("own"), F.sum(F.col("steps") + F.coalesce(pair, F.lit(0.0))).alias("steps"))
         .select("doc_id", "n_tokens", "n_known", F.lit(total["n"]).cast("long").alias("train_tokens"),

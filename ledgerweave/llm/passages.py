@@ -78,7 +78,7 @@ def _run_batches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 def bit_filter(keys: DataFrame) -> np.ndarray:
     """A bit filter of the one column of ``keys``: the lowest bits of a key name its bit."""
     bits = min(max(1 << (16 * keys.count()).bit_length(), 1 << 16), MOST_FILTER_BITS)
-    slots = keys.select(F.col(keys.columns[0]).bitwiseAND(F.lit(bits - 1)).alias("slot"))
+    slots = keys.toDF("key").select(F.col("key").bitwiseAND(F.lit(bits - 1)).alias("slot"))
     found = np.zeros(bits // 8, dtype=np.uint8)
     # Spark's bitmaps hold 32,768 bits each.
     for row in slots.groupBy(F.expr("slot div 32768").alias("part")).agg(

@@ -24,7 +24,7 @@ def test_chances_after_a_word_add_up(spark, monkeypatch):
     counts = np.array([tokens.count(name[word]) for word in words.tolist()], np.float64)
     own = np.log10(counts / counts.sum())
     for share in (5e-7, 0.03, 1.0):
-        monkeypatch.setattr(language, "HEAD_SHARE", share)
+        monkeypatch.setattr(language, "PAIR_SHARE", share)
         pairs, others = language.learn_pairs(frame, words, counts, len(tokens))
         joined = {row.word: row.n for row in others.collect()}
         assert bool(joined) == (share > 5e-7) and bool(len(pairs.numbers)) == (share < 1)
