@@ -48,8 +48,8 @@ def collate_as_recorded(clients: DataFrame, financials: DataFrame, countries: It
     clients who ever lived in one of them are joined.
     """
     listed = in_values(F.col("country"), countries)
-    versions = (client_versions(clients).withColumn("ever", F.max(F.coalesce(listed, F.lit(False))).over(Window.partitionBy("id")))
-                .where("ever"))
+    ever = F.max(F.coalesce(listed, F.lit(False))).over(Window.partitionBy("id"))
+    versions = client_versions(clients).withColumn("ever", ever).where("ever")
     records = financials.where("id IS NOT NULL").select("id", "btc_a", "cc_t", "recorded_at")
     held = _held_at("recorded_at") | (F.col("first") & (F.col("recorded_at") < F.col("since")))
     return records.join(versions, "id").where(held & listed).select(

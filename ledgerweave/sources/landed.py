@@ -250,7 +250,8 @@ def header_report(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> D
     has_all = f"coalesce(forall({expected}, c -> array_contains(header_columns, c)), false)"
     in_order = f"coalesce(header_columns = {expected}, false)"
     return (first_lines.join(counts, "file_name", "left")
-            .withColumn("header_columns", F.expr(f"split({strip_bom_sql('line')}, ',')")).selectExpr("file_name", f"{kind} AS kind", "header_columns",
+            .withColumn("header_columns", F.expr(f"split({strip_bom_sql('line')}, ',')"))
+            .selectExpr("file_name", f"{kind} AS kind", "header_columns",
                         f"{has_all} AS has_all", f"{in_order} AS in_order",
                         "CAST(coalesce(data_records, 0) AS BIGINT) AS data_records"))
 
