@@ -71,17 +71,21 @@ def test_url_verdicts(spark):
 
 
 def test_url_verdicts_do_not_depend_on_table_size(spark):
-    rules = [("block", "net/es/"), ("block", "net/fr/"), ("block", "org/spam/")]
+    """Sections without a rule are blocked like those beside them only on hosts
+    that have allowed paths too (d.net)."""
+    rules = [("block", "net/es/"), ("block", "net/fr/"), ("block", "org/spam/"),
+             ("block", "d.net/news/es/"), ("block", "d.net/news/fr/"), ("allow", "d.net/blog/")]
     def verdicts(numbers, times):
         rng = random.Random(4)
         title = lambda: "".join(rng.choice("abcdefgh") for _ in range(12))
         pages = [f"http://a.net/{part}/{n}{end}" for part in ("es", "fr", "en") for n in numbers for end in ("", ".html")]
         pages += [f"http://b.net/{part}/{title()}" for part in ("es", "fr", "en") for _ in numbers]
         pages += [f"http://c.org/{part}/{n}" for part in ("spam", "fine") for n in numbers]
+        pages += [f"http://d.net/{part}/{n}" for part in ("news/es", "news/fr", "news/en", "blog") for n in numbers]
         frame = spark.createDataFrame(list(enumerate(pages * times)), "page_id long, url string")
         found = urls.judge_urls(frame, rules).where("rule is null")
         return {(row.host, row.path.split("/")[1], row.verdict) for row in found.collect()}
-    expected = {("a.net", "en", "block"), ("b.net", "en", "block"), ("c.org", "fine", "allow")}
+    expected = {("a.net", "en", "allow"), ("b.net", "en", "allow"), ("c.org", "fine", "allow"), ("d.net", "news", "block")}
     assert verdicts(range(12), 1) == verdicts(range(12), 10) == verdicts(range(120), 1) == expected
 
 
