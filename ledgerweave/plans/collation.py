@@ -361,5 +361,5 @@ def write_campaign_extracts(clients: DataFrame, financials: DataFrame, campaigns
                    .select("campaign_id").collect()}
     header_only = rows.drop("campaign_id").limit(0)
     for campaign_id in sorted(requested - written):
-        write_csv(header_only, f"{out_root.rstrip('/')}/campaign_id={campaign_id}", single_file=True)
+        write_csv(header_only, f"{out_root.rstrip('/')}/campaign_id={campaign_id}")
     return rows

@@ -61,7 +61,7 @@ def collate_csv_files(spark: SparkSession, clients_path: str, financials_path: s
     better parsed from their lines, see ``sources.landed``).
     ``hot_key_share`` joins the keys holding at least that share of the
     financial records apart from the rest (see ``collate_to_csv``).
-    ``single_file=True`` writes one part file for hand-off, through one task.
+    ``single_file=True`` writes one part file for hand-off (see ``write_csv``).
     """
     clients = read_csv(spark, clients_path, schema=clients_schema,
                        infer_schema=infer_schema, multi_line=multi_line)

@@ -25,6 +25,7 @@ from ..session import work_folder
 from ..sources.csv import read_csv, write_csv
 from ..sources.landed import (header_report, load_reconciliation, malformed_report,
                                read_landed_files, read_landed_kinds)
+from ..sources.largecsv import read_large_csv
 from . import collation as C
 from . import history
 from .audience import mailing_list, missed_spellings
@@ -339,7 +340,7 @@ def export_collated_single_file(spark: SparkSession, tables_dir: str, out_path:
     out = out_path or work_folder(spark, "export_collated_single_file")
     result = marketing_extract(spark, tables_dir)
     write_csv(result, out, single_file=True, guard_inputs=[clients, financials])
-    return read_csv(spark, out, schema=COLLATED_SCHEMA, multi_line=True)
+    return read_large_csv(spark, out, COLLATED_SCHEMA)
 
 
 def export_profiles_csv(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:

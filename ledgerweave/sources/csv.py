@@ -9,13 +9,16 @@ options are added.
 
 Writes are distributed: every task writes its own part file and Spark's
 commit protocol publishes them together, so nothing passes through the
-driver.  ``single_file=True`` moves the rows into one task first to make one
-part file with one header.
+driver.  With ``single_file=True`` many tasks write one file with one header.
+Reading with ``multi_line=True`` takes every file in one task;
+``sources.largecsv`` reads a large file with many.
 """
 
 from __future__ import annotations
 
 import os
+import shutil
+import uuid
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote, urlparse
 
@@ -46,6 +49,8 @@ WRITE_OPTIONS = {**DIALECT, "header": "true", "emptyValue": ""}
 # and read back so, since no value equals the marker that stands for null.
 KEEP_EMPTY_WRITE = {"emptyValue": '""'}
 KEEP_EMPTY_READ = {"emptyValue": "", "nullValue": "\0"}
+# Bytes that one task copies into a single file.
+COPY_BYTES = 64 << 20
 
 
 def read_csv(spark: SparkSession, path: str | Sequence[str],
@@ -126,6 +131,55 @@ def check_output_path(out_path: str, inputs: Iterable[DataFrame | str],
                 raise ValueError(f"output folder {out_path} holds the input {name}")
 
 
+def _write_single_file(df: DataFrame, folder: str, out_path: str, mode: str, options: dict) -> None:
+    """One CSV file in ``out_path``, a folder that driver and executors reach as
+    ``folder``.
+
+    The rows are written as part files beside it.  Tasks then copy these, a
+    bounded piece each, to their places behind the header of one file, which
+    is moved into ``out_path`` when it is complete.
+    """
+    beside = f"{folder}.parts-{uuid.uuid4().hex}"
+
+    def parts(of: str) -> list[str]:
+        return sorted(entry.path for entry in os.scandir(of) if entry.name.startswith("part-"))
+
+    def copy(piece: tuple[str, int, int, str, int]) -> None:
+        source, start, left, target, place = piece
+        with open(source, "rb") as rows, open(target, "r+b") as whole:
+            rows.seek(start)
+            whole.seek(place)
+            while left:
+                block = rows.read(min(left, 1 << 20))
+                if not block:
+                    raise EOFError(f"{source} is shorter than when it was written")
+                whole.write(block)
+                left -= len(block)
+
+    header = df.limit(0)
+    try:
+        df.write.options(**options).option("header", "false").csv(f"file://{beside}/rows")
+        header.write.options(**options).csv(f"file://{beside}/whole")
+        [whole] = parts(f"{beside}/whole")
+        pieces, place = [], os.path.getsize(whole)
+        for source in parts(f"{beside}/rows"):
+            size = os.path.getsize(source)
+            pieces += [(source, start, min(COPY_BYTES, size - start), whole, place + start)
+                       for start in range(0, size, COPY_BYTES)]
+            place += size
+        if pieces:
+            df.sparkSession.sparkContext.parallelize(pieces, len(pieces)).foreach(copy)
+        earlier = parts(folder) if os.path.isdir(folder) else []
+        header.write.mode(mode).options(**options).csv(out_path)
+        for made in set(parts(folder)).difference(earlier):
+            checksum = os.path.join(folder, f".{os.path.basename(made)}.crc")
+            if os.path.exists(checksum):  # of the header alone
+                os.remove(checksum)
+            os.replace(whole, made)
+    finally:
+        shutil.rmtree(beside, ignore_errors=True)
+
+
 def write_csv(df: DataFrame, out_path: str, single_file: bool = False,
               mode: str = "overwrite", guard_inputs: Iterable[DataFrame] | None = None,
               **options) -> None:
@@ -134,17 +188,22 @@ def write_csv(df: DataFrame, out_path: str, single_file: bool = False,
     ``mode='overwrite'`` replaces earlier content.  ``guard_inputs`` are the
     DataFrames whose files must not live under ``out_path``; the write's own
     input is always guarded.  ``single_file=True`` writes exactly one part
-    file (one header line, header only when there are no rows); it moves
-    all rows through one task, so keep it for hand-off sized results.
+    file (one header line, header only when there are no rows).  Many tasks
+    write it where the folder is in a mounted file system; other stores can't
+    take a file in pieces, so there, and with an encoding or compression of its
+    own, all rows go through one task.
     """
     check_output_path(out_path, [df, *(guard_inputs or [])])
-    if single_file:
-        # repartition, not coalesce: coalesce(1) would also run the upstream
-        # join in a single task.
-        df = df.repartition(1)
     if len(df.columns) == 1:
         # A null alone on its line would be an empty line, which readers skip;
         # a quoted empty field reads back as null.
         df = df.select(F.coalesce(col(df.columns[0]).cast("string"), F.lit("")).alias(df.columns[0]))
         options = {"emptyValue": '""', **options}
+    if single_file:
+        scheme, _, folder = _place(_qualified(df.sparkSession, out_path))
+        if scheme == "file" and not {"encoding", "charset", "compression", "codec"}.intersection(map(str.lower, options)):
+            return _write_single_file(df, folder, out_path, mode, {**WRITE_OPTIONS, **options})
+        # repartition, not coalesce: coalesce(1) would also run the upstream
+        # join in a single task.
+        df = df.repartition(1)
     df.write.mode(mode).options(**WRITE_OPTIONS).options(**options).csv(out_path)

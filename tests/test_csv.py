@@ -5,9 +5,12 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.testing import assertDataFrameEqual
 
+from ledgerweave.sources import csv
 from ledgerweave.sources.csv import read_csv, write_csv
+from ledgerweave.sources.largecsv import read_large_csv
 
 SCHEMA = "id long, text string, at timestamp_ntz"
 # Made-up values with a quote, a comma, a line break, padding and accents.
@@ -92,3 +95,35 @@ def test_reordered_headers_fail_with_inference_too(spark, scratch):
         handle.write("b,a\n3,4\n")
     with pytest.raises(Exception):
         read_csv(spark, path, infer_schema=True).collect()
+
+
+def test_single_file_is_written_and_read_by_many_tasks(spark, scratch, monkeypatch):
+    """The file is the parts in order, made of pieces smaller than a part."""
+    monkeypatch.setattr(csv, "COPY_BYTES", 1000)
+    # Made-up values: some with a quote, a comma, and line breaks between plain lines.
+    text = F.expr("CASE id % 7 WHEN 0 THEN 'a \"b\", \n\nplain, line\n' WHEN 1 THEN NULL WHEN 2 THEN ' é\r\n' "
+                  "WHEN 3 THEN '\"' ELSE concat('x', id) END")
+    df = spark.range(0, 3000, 1, 5).select("id", text.alias("text"), F.lit(None).cast("double").alias("none"))
+    out = os.path.join(scratch, "one")
+    write_csv(spark.range(3), out)
+    context, group = spark.sparkContext, "one file in pieces"
+    context.setJobGroup(group, group)
+    write_csv(df, out, single_file=True)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(group)
+              for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages) > 5
+    assert len(glob.glob(os.path.join(out, "part-*"))) == 1
+    assert os.listdir(scratch) == ["one"]
+    assertDataFrameEqual(read_csv(spark, out, schema=df.schema, multi_line=True), df)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        rows = read_large_csv(spark, out, "id long, text string, none double")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assertDataFrameEqual(rows, df)
+    assert rows.rdd.getNumPartitions() > 1
+    with pytest.raises(ValueError):
+        read_large_csv(spark, out, "text string, id long, none double")
