@@ -44,7 +44,10 @@ DIALECT = {
     "dateFormat": "yyyy-MM-dd",
 }
 
-WRITE_OPTIONS = {**DIALECT, "header": "true", "emptyValue": ""}
+# A file whose values may hold line breaks is read by one task, so a task with many
+# rows to write makes several files.
+MOST_FILE_ROWS = 1 << 19
+WRITE_OPTIONS = {**DIALECT, "header": "true", "emptyValue": "", "maxRecordsPerFile": str(MOST_FILE_ROWS)}
 # Added to both, these keep empty strings apart from nulls: written as ``""``,
 # and read back so, since no value equals the marker that stands for null.
 KEEP_EMPTY_WRITE = {"emptyValue": '""'}
@@ -206,4 +209,5 @@ def write_csv(df: DataFrame, out_path: str, single_file: bool = False,
         # repartition, not coalesce: coalesce(1) would also run the upstream
         # join in a single task.
         df = df.repartition(1)
+        options = {**options, "maxRecordsPerFile": "0"}
     df.write.mode(mode).options(**WRITE_OPTIONS).options(**options).csv(out_path)

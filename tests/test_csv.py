@@ -127,3 +127,17 @@ def test_single_file_is_written_and_read_by_many_tasks(spark, scratch, monkeypat
     assert rows.rdd.getNumPartitions() > 1
     with pytest.raises(ValueError):
         read_large_csv(spark, out, "text string, id long, none double")
+
+
+def test_one_task_with_many_rows_makes_several_files(spark, scratch):
+    """So that no task has to read them all again."""
+    out = os.path.join(scratch, "many")
+    df = spark.range(0, 1_200_000, 1, 1)
+    write_csv(df, out)
+    assert len(glob.glob(os.path.join(out, "part-*"))) == 3
+    back = read_csv(spark, out, schema="id long", multi_line=True)
+    assert back.agg(F.count("id"), F.countDistinct("id"), F.max("id")).first()[:] == (1_200_000, 1_200_000, 1_199_999)
+    write_csv(df, out, single_file=True)
+    assert len(glob.glob(os.path.join(out, "part-*"))) == 1
+    write_csv(df, out, single_file=True, encoding="UTF-8")
+    assert len(glob.glob(os.path.join(out, "part-*"))) == 1
